@@ -33,7 +33,8 @@ def _quoted(text: Column) -> Column:
 
 
 def _normalise_token(token: Column) -> Column:
-    inner_string = F.regexp_extract(token, "(" + _STRING + ")", 1)
+    inner_string = F.regexp_extract(
+        token, r'^\{\s*"\$(?:oid|date)"\s*:\s*(' + _STRING + r")\s*\}$", 1)
     digits = F.regexp_extract(token, r"(-?\d+)", 1)
     date_text = F.from_json(F.concat(F.lit("["), inner_string, F.lit("]")), "array<string>")[0]
     from_text = plain_datetime_text(F.try_to_timestamp(date_text))
