@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import events, facts
+from ordertide.operators.upserts import fact_upsert_changes as merge_changes
 from ordertide.sources.tables import read_table
 from ordertide.sources.topic import DEFAULT_TOPIC, topic_messages
 
@@ -91,3 +92,8 @@ def progress_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = topic_side.unionByName(landed_side, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in
                          ["events_captured", "events_decoded", "batches_processed", "rows_landed"]])
+
+
+def fact_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current fact rows: inserts merged with their later updates and deletes."""
+    return merge_changes(_messages(spark, data_dir))

@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> Dat
 
 
 def read_landed_folder(spark: SparkSession, folder: str, merge_schema: bool = False,
-                       ignore_corrupt: bool = True) -> DataFrame:
+                       ignore_corrupt: bool = True, recursive: bool = False) -> DataFrame:
     """Landed order lines with the file that holds each row; unreadable files are skipped.
 
     With ``merge_schema`` the files may carry different column sets over time; the
@@ -36,7 +36,8 @@ def read_landed_folder(spark: SparkSession, folder: str, merge_schema: bool = Fa
     """
     reader = (spark.read.option("mergeSchema", str(merge_schema).lower())
               .option("ignoreCorruptFiles", str(ignore_corrupt).lower())
-              .option("pathGlobFilter", "*.parquet"))
+              .option("pathGlobFilter", "*.parquet")
+              .option("recursiveFileLookup", str(recursive).lower()))
     if not merge_schema:
         reader = reader.schema(LANDED_DDL.replace("file_path STRING, ", ""))
     frame = reader.parquet(folder)
