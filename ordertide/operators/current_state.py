@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ordertide.operators.capture import (DEFAULT_COLLECTION, DEFAULT_DATABASE, change_feed_source,
                                          document_key_text, insert_data, updated_fields_text)
@@ -87,7 +88,7 @@ def fold_changes(base: str, changes) -> str:
     return json.dumps(doc, ensure_ascii=False)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_udf(base: pd.Series, changes: pd.Series) -> pd.Series:
     return pd.Series([None if b is None else fold_changes(b, c) for b, c in zip(base, changes)])
 

@@ -17,7 +17,10 @@ from ordertide.functions.timestamps import run_time
 from ordertide.operators.ranking import with_position
 from ordertide.schemas import FACT_COLUMNS
 
-SPEND_ORDER = [F.col("total_amount").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
+
+def spend_order() -> list[Column]:
+    """Total amount descending with nulls last, then user id ascending with null last."""
+    return [F.col("total_amount").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
 
 
 def user_summary(fact: DataFrame, now: Column | None = None) -> DataFrame:
@@ -28,7 +31,7 @@ def user_summary(fact: DataFrame, now: Column | None = None) -> DataFrame:
                  F.sum("quantity").cast("bigint").alias("total_items"),
                  F.max("created_at").alias("last_order_date"))
             .withColumn("computed_at", run_time(now))
-            .orderBy(*SPEND_ORDER))
+            .orderBy(*spend_order()))
 
 
 def orders_by_user(fact: DataFrame) -> DataFrame:
@@ -54,16 +57,16 @@ def spend_ranking(fact: DataFrame) -> DataFrame:
 
 def top_users(summary: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` users of a summary by spend, with their rank."""
-    top = summary.orderBy(*SPEND_ORDER).limit(k)
+    top = summary.orderBy(*spend_order()).limit(k)
     # At most k rows reach this window, so one task is enough.
     return top.select(
-        F.row_number().over(Window.orderBy(*SPEND_ORDER)).alias("rank"),
+        F.row_number().over(Window.orderBy(*spend_order())).alias("rank"),
         "user_id", "total_orders", "total_amount").orderBy("rank")
 
 
 def summary_preview(summary: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` rows of a summary in its order, all columns."""
-    return summary.orderBy(*SPEND_ORDER).limit(k)
+    return summary.orderBy(*spend_order()).limit(k)
 
 
 SAMPLE_COLUMNS = ["order_id", "user_id", "product_name", "quantity", "price", "line_total"]

@@ -110,3 +110,44 @@ def service_rule_match(logs: DataFrame, rules: tuple[TriageRule, ...] = DEFAULT_
     """The rule chosen for each distinct service name, with its line count."""
     return (logs.groupBy("service").agg(F.count(F.lit(1)).alias("lines"))
             .select("service", rule_for(F.col("service"), rules).alias("rule"), "lines"))
+
+
+def _sql_rule_case(rules: tuple[TriageRule, ...]) -> str:
+    parts = []
+    for rule in rules:
+        if not rule.service_contains:
+            parts.append(f"ELSE '{rule.name}'")
+            break
+        test = " OR ".join(f"contains(service, '{s}')" for s in rule.service_contains)
+        parts.append(f"WHEN {test} THEN '{rule.name}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def _sql_kept_case(rules: tuple[TriageRule, ...]) -> str:
+    parts = []
+    for rule in rules:
+        kept = f"regexp_matches(line, '{_any_of(rule.includes)}')"
+        if rule.excludes:
+            kept += f" AND NOT regexp_matches(line, '{_any_of(rule.excludes)}')"
+        parts.append(f"WHEN rule = '{rule.name}' THEN {kept}")
+    return "CASE " + " ".join(parts) + " ELSE false END"
+
+
+# Reference SQL (DuckDB dialect) for triage with the default rules, over service_logs.
+LOG_TRIAGE_SQL = f"""
+SELECT service, rule, logged_at, line FROM (
+  SELECT service, logged_at, line, {_sql_rule_case(DEFAULT_RULES)} AS rule FROM service_logs)
+WHERE {_sql_kept_case(DEFAULT_RULES)}
+"""
+
+LOG_REPORT_SQL = f"""
+SELECT service, rule, count(*) AS total_lines, count(*) FILTER (WHERE kept) AS kept_lines,
+       count(*) FILTER (WHERE kept) > 0 AS has_lines
+FROM (SELECT service, rule, coalesce({_sql_kept_case(DEFAULT_RULES)}, false) AS kept FROM (
+        SELECT service, line, {_sql_rule_case(DEFAULT_RULES)} AS rule FROM service_logs))
+GROUP BY service, rule
+"""
+
+SERVICE_RULE_MATCH_SQL = f"""
+SELECT service, {_sql_rule_case(DEFAULT_RULES)} AS rule, count(*) AS lines FROM service_logs GROUP BY service
+"""

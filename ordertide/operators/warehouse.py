@@ -187,8 +187,8 @@ class Warehouse:
         return self.summary()
 
     def summary(self) -> DataFrame:
-        from ordertide.operators.facts import SPEND_ORDER
-        return self.spark.table(f"{self.database}.orders_summary").orderBy(*SPEND_ORDER)
+        from ordertide.operators.facts import spend_order
+        return self.spark.table(f"{self.database}.orders_summary").orderBy(*spend_order())
 
 
 _FACT_TYPES = ["STRING", "BIGINT", "BIGINT", "DOUBLE", "STRING", "BIGINT", "STRING", "INT", "DOUBLE",

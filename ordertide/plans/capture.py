@@ -59,3 +59,22 @@ def change_feed_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_current_state(_records(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view of the change_records table.
+CHANGE_FEED_SOURCE_SQL = """
+SELECT * FROM change_records WHERE ns.db = 'etl_db' AND ns.coll = 'orders'
+"""
+
+OPERATION_FILTER_SQL = """
+SELECT * FROM change_records
+WHERE ns.db = 'etl_db' AND ns.coll = 'orders' AND operationType IN ('insert', 'update', 'delete')
+"""
+
+CHANGE_OPERATION_COUNTS_SQL = """
+SELECT ns.db AS db, ns.coll AS coll, operationType AS operation_type, count(*) AS records,
+       count(DISTINCT documentKey._id) AS documents,
+       coalesce(ns.db = 'etl_db' AND ns.coll = 'orders' AND operationType IN ('insert', 'update', 'delete'),
+                false) AS kept
+FROM change_records GROUP BY ALL
+"""

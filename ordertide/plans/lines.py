@@ -155,3 +155,106 @@ def staged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each pending landed file under the staging root's orders/ prefix."""
     root = new_run_dir(spark, "staged_export")
     return warehouse.stage_pending(_landed(spark, data_dir), _ledger(spark, data_dir), f"{root}/staging")
+
+
+# Reference SQL (DuckDB dialect) for the questions above, over a view per table.
+ORDERS_BY_USER_SQL = """
+SELECT user_id, count(DISTINCT order_id) AS num_orders, sum(line_total) AS total_spent
+FROM order_lines GROUP BY user_id
+ORDER BY total_spent DESC NULLS LAST, user_id ASC NULLS LAST
+"""
+
+FACT_ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM order_lines"
+
+SPEND_RANKING_SQL = """
+SELECT row_number() OVER (ORDER BY total_spent DESC NULLS LAST, user_id ASC NULLS LAST) AS position,
+       user_id, num_orders, total_spent
+FROM (SELECT user_id, count(DISTINCT order_id) AS num_orders, sum(line_total) AS total_spent
+      FROM order_lines GROUP BY user_id)
+ORDER BY position
+"""
+
+TOP_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC NULLS LAST, user_id ASC NULLS LAST) AS INTEGER) AS rank,
+       user_id, total_orders, total_amount
+FROM (SELECT user_id, count(DISTINCT order_id) AS total_orders, sum(line_total) AS total_amount
+      FROM order_lines GROUP BY user_id)
+ORDER BY rank LIMIT 10
+"""
+
+SAMPLE_ORDERS_SQL = """
+SELECT order_id, user_id, product_name, quantity, price, line_total FROM order_lines
+ORDER BY order_id NULLS FIRST, user_id NULLS FIRST, product_name NULLS FIRST, quantity NULLS FIRST,
+         price NULLS FIRST, line_total NULLS FIRST
+LIMIT 10
+"""
+
+REPLAYED_LINES_SQL = """
+SELECT mongodb_id, order_id, user_id, amount, status, product_id, product_name, quantity, price, line_total,
+       created_at, updated_at, processed_at, count(*) AS copies, count(DISTINCT file_path) AS file_count
+FROM order_lines
+GROUP BY ALL
+HAVING count(DISTINCT file_path) > 1
+"""
+
+AMOUNT_MISMATCH_SQL = """
+WITH first_file AS (
+  SELECT mongodb_id, min(file_path) AS file_path FROM order_lines WHERE mongodb_id IS NOT NULL GROUP BY mongodb_id
+), per_order AS (
+  SELECT l.mongodb_id, max(l.order_id) AS order_id, max(l.amount) AS amount, sum(l.line_total) AS line_sum
+  FROM order_lines l JOIN first_file f ON l.mongodb_id = f.mongodb_id AND l.file_path = f.file_path
+  GROUP BY l.mongodb_id
+)
+SELECT mongodb_id, order_id, amount, line_sum, amount - line_sum AS difference FROM per_order
+WHERE amount IS NULL OR line_sum IS NULL OR abs(amount - line_sum) > 0.005
+"""
+
+PRODUCT_NAME_VARIANTS_SQL = """
+SELECT product_id, list_sort(list(DISTINCT product_name) FILTER (WHERE product_name IS NOT NULL)) AS names,
+       CAST(count(DISTINCT product_name) AS INTEGER) AS name_count, count(*) AS lines
+FROM order_lines WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING count(DISTINCT product_name) >= 2
+"""
+
+BATCH_STATS_SQL = """
+SELECT processed_at, count(*) AS row_count, count(DISTINCT order_id) AS order_count,
+       count(DISTINCT product_id) AS product_count, sum(line_total) AS total_amount, avg(line_total) AS avg_amount
+FROM order_lines GROUP BY processed_at
+"""
+
+NEW_FILE_SCAN_SQL = """
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, count(*) AS rows
+FROM order_lines WHERE suffix(file_path, '.parquet') GROUP BY file_path
+"""
+
+PENDING_FILES_SQL = """
+SELECT file_path, count(*) AS rows FROM order_lines
+WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM load_ledger)
+GROUP BY file_path
+"""
+
+ROWS_PER_FILE_SQL = """
+SELECT f.file_path, f.rows, f.processed_at, coalesce(l.loads, 0) > 0 AS loaded, coalesce(l.loads, 0) AS loads
+FROM (SELECT file_path, count(*) AS rows, max(processed_at) AS processed_at FROM order_lines GROUP BY file_path) f
+LEFT JOIN (SELECT file_path, count(*) AS loads FROM load_ledger GROUP BY file_path) l USING (file_path)
+"""
+
+LOAD_REPORT_SQL = """
+WITH f AS (
+  SELECT file_path, count(*) AS rows,
+         file_path IN (SELECT file_path FROM load_ledger) AS loaded
+  FROM order_lines GROUP BY file_path
+)
+SELECT count(*) AS files_found, count(*) FILTER (WHERE loaded) AS files_loaded,
+       CAST(sum(rows) AS BIGINT) AS rows_found,
+       CAST(coalesce(sum(rows) FILTER (WHERE loaded), 0) AS BIGINT) AS rows_loaded,
+       CAST(sum(rows) - coalesce(sum(rows) FILTER (WHERE loaded), 0) AS BIGINT) AS rows_pending
+FROM f
+"""
+
+LEDGER_RECONCILE_SQL = """
+SELECT l.load_id, l.file_path, l.row_count AS recorded, coalesce(a.actual, 0) AS actual,
+       coalesce(a.actual, 0) > 0 AS present, l.row_count = coalesce(a.actual, 0) AS matches
+FROM load_ledger l
+LEFT JOIN (SELECT file_path, count(*) AS actual FROM order_lines GROUP BY file_path) a USING (file_path)
+"""

@@ -97,3 +97,19 @@ def progress_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current fact rows: inserts merged with their later updates and deletes."""
     return merge_changes(_messages(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view of the cdc_messages table.
+TOPIC_SOURCE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM cdc_messages
+WHERE topic = 'orders-cdc'
+"""
+
+EVENT_DEDUP_SQL = """
+SELECT "partition", "offset", "timestamp", copies FROM (
+  SELECT "partition", "offset", "timestamp",
+         count(*) OVER (PARTITION BY value) AS copies,
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM cdc_messages)
+WHERE rn = 1
+"""
