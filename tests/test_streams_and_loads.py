@@ -118,3 +118,50 @@ def test_triage_rules_on_made_up_lines(spark):
     got = {(r["service"], r["line"]): r["rule"] for r in logs.log_triage(df).collect()}
     assert got == {("kafka-cdc-bridge", "broker started"): "kafka", ("Spark-History", "job completed"): "default",
                    ("spark-stream", "BATCH 3 done"): "spark", ("bq-loader", "rows loaded"): "bq"}
+
+
+def test_capture_stream_publishes_each_kept_record_once(spark, data_dir, work_dir):
+    from ordertide.operators import capture
+    from ordertide.schemas import CHANGE_RECORD_DDL
+    from ordertide.sources.tables import read_table_stream
+
+    records = read_table_stream(spark, data_dir, "change_records", CHANGE_RECORD_DDL)
+    jobs.await_all([jobs.start_capture(records, work_dir, interval=None)])
+    jobs.await_all([jobs.start_capture(records, work_dir, interval=None)])
+    published = spark.read.parquet(f"{work_dir}/topic")
+    kept = capture.operation_filter(read_table(spark, data_dir, "change_records"))
+    assert sorted(r[0] for r in published.select("resume_token").collect()) == sorted(
+        r[0] for r in kept.select("resume_token").collect())
+    assert published.where("key is not null").count() == 0
+
+
+def test_summary_refresh_switches_to_a_complete_new_version(spark, data_dir, work_dir):
+    fact = facts.fact_table(read_table(spark, data_dir, "order_lines"))
+    wh = Warehouse(spark, f"{work_dir}/wh", database="test_wh_summary")
+    first = wh.refresh_summary(fact).drop("computed_at").collect()
+    second = wh.refresh_summary(fact).drop("computed_at").collect()
+    assert_same(first, second)
+    assert [r["user_id"] for r in first] == [r["user_id"] for r in facts.user_summary(fact).collect()]
+    assert wh.list_tables().where("tableName = 'orders_summary'").count() == 1
+
+
+def test_staged_export_copies_every_pending_row(spark, data_dir, work_dir):
+    landed = read_table(spark, data_dir, "order_lines")
+    ledger = read_table(spark, data_dir, "load_ledger")
+    staged = warehouse.stage_pending(landed, ledger, f"{work_dir}/staging").collect()
+    pending = {r["file_path"]: r["rows"] for r in warehouse.pending_files(landed, ledger).collect()}
+    assert {r["file_path"]: r["rows"] for r in staged} == pending
+    assert all(r["staged_name"] == "orders/" + r["file_path"].rsplit("/", 1)[-1] for r in staged)
+
+
+def test_progress_counters_match_python(spark, data_dir):
+    from ordertide.plans import topic
+    from tests import brute_force
+
+    messages = read_table(spark, data_dir, "cdc_messages").collect()
+    landed = read_table(spark, data_dir, "order_lines").collect()
+    got = topic.progress_counters(spark, data_dir).first()
+    assert got["events_captured"] == len(messages)
+    assert got["events_decoded"] == sum(brute_force.decode(m["value"]) is not None for m in messages)
+    assert got["batches_processed"] == len({r["processed_at"] for r in landed})
+    assert got["rows_landed"] == len(landed)
