@@ -130,7 +130,10 @@ def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
                               F.explode(F.concat(F.coalesce(set_paths, F.array()), remove_paths)).alias("c"))
                .select("document_key", "cluster_time", "resume_token", "fields", "c.kind", "c.pos", "c.path")
                .where(F.col("path").isNotNull())
-               .withColumn("seq", F.struct("cluster_time", "resume_token", "kind", "pos")))
+               .withColumn("seq", F.struct("cluster_time", "resume_token", "kind", "pos"))
+               # Three branches read the path changes; write them once to the shared
+               # checkpoint folder rather than re-joining and re-parsing for each.
+               .checkpoint(eager=True))
 
     # A change is dead when a later change touches its path or an ancestor path.
     last_per_path = changes.groupBy("document_key", F.col("path").alias("prefix")).agg(

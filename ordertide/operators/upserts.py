@@ -23,8 +23,20 @@ UPSERT_COLUMNS = ["mongodb_id", "item_index", "order_id", "user_id", "amount", "
 
 def fact_upsert_changes(messages: DataFrame) -> DataFrame:
     """One row per remaining item of each document after its updates and deletes."""
-    events = decoded_view(first_copies(messages)).withColumn(
-        "cap_ts", parse_utc_timestamp(F.col("cdc_timestamp")))
+    # Quantities need the JSON type of each value, so update values are read once more
+    # with variant values and only integer quantities are kept.
+    typed = F.from_json(F.col("value").cast("string"), "updated_fields map<string,variant>")
+    quantities = F.map_filter(
+        F.transform_values(typed.getField("updated_fields"), lambda k, v: F.when(
+            F.schema_of_variant(v).isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))),
+        lambda k, v: k.rlike(_QUANTITY_PATH) & v.isNotNull())
+    # The de-duplicated, decoded events feed three branches below; they are written
+    # once to the shared checkpoint folder instead of being rebuilt for each.
+    events = (decoded_view(first_copies(messages))
+              .select("partition", "offset", "operation", "document_key", "data", "updated_fields",
+                      parse_utc_timestamp(F.col("cdc_timestamp")).alias("cap_ts"),
+                      F.when(F.col("operation") == "update", quantities).alias("quantities"))
+              .checkpoint(eager=True))
     position = F.struct("cap_ts", "partition", "offset")
 
     latest = (events.where(F.col("operation") == "insert")
@@ -47,17 +59,12 @@ def fact_upsert_changes(messages: DataFrame) -> DataFrame:
         F.max_by(F.struct(parse_utc_timestamp(fields["updated_at"]).alias("v")),
                  F.when(has_updated_at, position)).alias("updated_at_set"))
 
-    # Quantities need the JSON type of each value, so update events are read once more
-    # with variant values; only integers count.
-    typed = F.from_json(F.col("value").cast("string"), "updated_fields map<string,variant>")
     quantity_changes = (changes.where(F.col("operation") == "update")
                         .select("document_key", "cap_ts", "partition", "offset",
-                                F.explode(F.map_entries(typed.getField("updated_fields"))).alias("e"))
-                        .where(F.col("e.key").rlike(_QUANTITY_PATH)
-                               & F.schema_of_variant(F.col("e.value")).isin(*_INTEGER_TYPES))
+                                F.explode("quantities").alias("path", "q"))
                         .select(F.col("document_key").alias("mongodb_id"),
-                                F.regexp_extract("e.key", _QUANTITY_PATH, 1).cast("int").alias("item_index"),
-                                F.try_variant_get(F.col("e.value"), "$", "int").alias("q"), position.alias("pos"))
+                                F.regexp_extract("path", _QUANTITY_PATH, 1).cast("int").alias("item_index"),
+                                "q", position.alias("pos"))
                         .groupBy("mongodb_id", "item_index")
                         .agg(F.max_by("q", "pos").alias("new_quantity")))
 
