@@ -41,6 +41,19 @@ def _overwrite_partition(df: DataFrame, key_column: str, key: str, path: str) ->
      .option("partitionOverwriteMode", "dynamic").partitionBy(key_column).parquet(path))
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, off the JVM heap, unless a provider is already chosen.
+
+    Per-user totals grow with the number of users; RocksDB keeps that state on local
+    disk with changelog checkpoints instead of in executor memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -136,6 +149,7 @@ def start_distinct_estimates(messages: DataFrame, job_dir: str, rsd: float = 0.0
     The sketches are merged map-side and kept in the state store, so the state is a
     few kilobytes whatever the stream size.  Each batch overwrites the one-row result.
     """
+    use_rocksdb_state(messages.sparkSession)
     rows = events.fact_lines(messages)
     estimate = rows.agg(
         F.count(F.lit(1)).alias("fact_rows"),
@@ -160,6 +174,7 @@ def start_user_totals(messages: DataFrame, job_dir: str,
     Each batch appends only the users it changed (update mode) to a changelog
     partitioned by batch; :func:`user_totals_view` reads the latest row per user.
     """
+    use_rocksdb_state(messages.sparkSession)
     rows = events.fact_lines(messages)
     totals = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("line_count"),
