@@ -186,6 +186,23 @@ def first_copies(messages: DataFrame) -> DataFrame:
                     "first.timestamp", "first.timestampType", "copies"))
 
 
+def value_digest(value: Column) -> Column:
+    """A compact stand-in for a message value: its SHA-256 digest and its length in bytes.
+
+    Equal values give equal digests; distinct values colliding in both is not a
+    practical possibility.  Null values give a null digest, one group of their own.
+    """
+    return F.when(value.isNotNull(), F.struct(F.sha2(value, 256).alias("sha256"),
+                                              F.octet_length(value).alias("bytes")))
+
+
 def event_dedup(messages: DataFrame) -> DataFrame:
-    """Position and count of the first copy of every distinct message value."""
-    return first_copies(messages).select("partition", "offset", "timestamp", "copies")
+    """Position and count of the first copy of every distinct message value.
+
+    Only positions are needed, so copies are grouped by the value's digest: the
+    shuffle carries 40 bytes per message group instead of the message body.
+    """
+    first = F.min(F.struct("timestamp", "partition", "offset"))
+    return (messages.groupBy(value_digest(F.col("value")).alias("digest"))
+            .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select("first.partition", "first.offset", "first.timestamp", "copies"))

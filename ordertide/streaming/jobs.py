@@ -142,27 +142,29 @@ class OrderLinesJob:
 
 # -- running aggregates over the fact-row stream ----------------------------------------------
 
-def start_distinct_estimates(messages: DataFrame, job_dir: str, rsd: float = 0.01,
+DISTINCT_COLUMNS = {"orders": "order_id", "documents": "mongodb_id", "products": "product_id", "users": "user_id"}
+
+
+def start_distinct_estimates(messages: DataFrame, job_dir: str, lg_config_k: int = 14,
                              interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
-    """Running row count and HyperLogLog++ estimates of distinct orders, documents, products, users.
+    """Running row count and HyperLogLog estimates of distinct orders, documents, products, users.
 
-    The sketches are merged map-side and kept in the state store, so the state is a
-    few kilobytes whatever the stream size.  Each batch overwrites the one-row result.
+    Each column keeps one mergeable DataSketches HLL sketch in the state store
+    (relative standard error about 0.8% at ``lg_config_k`` 14), so the state is a few
+    kilobytes whatever the stream size; nulls are not counted.  Each batch
+    overwrites the one-row result with the estimates of the merged sketches.
     """
     use_rocksdb_state(messages.sparkSession)
     rows = events.fact_lines(messages)
-    estimate = rows.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
-        F.approx_count_distinct("mongodb_id", rsd).alias("documents"),
-        F.approx_count_distinct("product_id", rsd).alias("products"),
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+    sketches = rows.agg(F.count(F.lit(1)).alias("fact_rows"),
+                        *[F.hll_sketch_agg(col, lg_config_k).alias(name) for name, col in DISTINCT_COLUMNS.items()])
     out = f"{job_dir}/distinct_estimates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        (batch.select("fact_rows", *[F.hll_sketch_estimate(name).alias(name) for name in DISTINCT_COLUMNS])
+         .write.mode("overwrite").parquet(out))
 
-    writer = (estimate.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (sketches.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", f"{job_dir}/_checkpoints/distinct_estimates"))
     return _trigger(writer, interval).start()
 
