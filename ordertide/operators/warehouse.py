@@ -206,6 +206,7 @@ def stage_pending(landed: DataFrame, ledger: DataFrame, staging_root: str) -> Da
         F.col("file_path").endswith(".parquet"))
     target = f"{staging_root.rstrip('/')}/orders"
     (pending.select(*FACT_COLUMNS, file_name(F.col("file_path")).alias("file_name"))
+     .hint("rebalance", "file_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(target))
     source_counts = pending.groupBy("file_path").agg(F.count(F.lit(1)).alias("source_rows"))

@@ -37,7 +37,9 @@ def collect_logs(service_logs: DataFrame, out_dir: str,
     triaged = logs.triage(service_logs, rules)
     triaged.write.mode("overwrite").parquet(f"{out_dir}/triaged")
     stored = spark.read.parquet(f"{out_dir}/triaged")
-    (stored.where("kept").select("service", "rule", "logged_at", "line")
+    # Rebalancing by service lets adaptive execution split a service with most of the
+    # lines over several tasks while keeping each service's files together.
+    (stored.where("kept").select("service", "rule", "logged_at", "line").hint("rebalance", "service")
      .write.mode("overwrite").partitionBy("service").parquet(f"{out_dir}/kept"))
     report = (stored.groupBy("service", "rule").agg(
         *logs.report_aggregates()).select("service", "rule", "total_lines", "kept_lines", "has_lines"))

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.operators import capture, events, facts
 from ordertide.operators.warehouse import Warehouse
+from ordertide.schemas import FACT_DDL
 from ordertide.sources.topic import DEFAULT_TOPIC, kafka_sink_options
 
 DEFAULT_LINES_TRIGGER = "10 seconds"
@@ -112,7 +113,7 @@ class OrderLinesJob:
 
     def start_stats(self, spark: SparkSession, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
         checkpoint = f"{self.checkpoints}/batch_stats"
-        landed = spark.readStream.schema(spark.read.parquet(self.lines_dir).schema).parquet(self.lines_dir)
+        landed = spark.readStream.schema(FACT_DDL).parquet(self.lines_dir)
 
         def write_stats(batch: DataFrame, batch_id: int) -> None:
             if batch.isEmpty():
