@@ -168,6 +168,15 @@ class Warehouse:
         return (self.spark.read.parquet(self.fact_dir)
                 .where(F.col("load_batch") == load_batch).select(*FACT_COLUMNS))
 
+    def load_folder(self, folder: str, load_batch: str | None = None) -> DataFrame:
+        """Load the pending files of a landed folder; unreadable files are skipped and stay pending.
+
+        A file that cannot be read gives no rows, so it gets no ledger row and is
+        tried again by the next load.
+        """
+        from ordertide.sources.folders import read_landed_folder
+        return self.load(read_landed_folder(self.spark, folder), load_batch)
+
     def loaded_files(self, load_batch: str) -> DataFrame:
         return (self.spark.read.parquet(self.ledger_dir).where(F.col("load_batch") == load_batch)
                 .select("file_path", F.col("row_count").alias("rows")))

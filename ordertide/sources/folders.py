@@ -13,8 +13,8 @@ def read_order_folder(spark: SparkSession, folder: str, glob: str = "*") -> Data
 
     Each file is one task input; files are never split, so one order stays one row.
     """
-    return (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").text(folder)
+    return (spark.read.option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     F.col("value").alias("content")))
