@@ -113,3 +113,90 @@ SELECT "partition", "offset", "timestamp", copies FROM (
   FROM cdc_messages)
 WHERE rn = 1
 """
+
+# Decodable events: valid UTF-8 text of one JSON object (shared by the SQL below).
+_EVENTS_CTE = """
+WITH texts AS (
+  SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS v FROM cdc_messages
+), events AS (
+  SELECT * FROM texts WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+)
+"""
+
+EXPLODE_ITEMS_SQL = _EVENTS_CTE + """
+, inserts AS (
+  SELECT * FROM events
+  WHERE json_type(v, '$.operation') = 'VARCHAR' AND json_extract_string(v, '$.operation') = 'insert'
+    AND json_type(v, '$.data') = 'OBJECT' AND json_type(v, '$.data.items') = 'ARRAY'
+    AND list_bool_and(list_transform(CAST(json_extract(v, '$.data.items[*]') AS VARCHAR[]),
+                                     lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+), exploded AS (
+  SELECT *, unnest(range(CAST(json_array_length(v, '$.data.items') AS BIGINT))) AS idx FROM inserts
+), items AS (
+  SELECT *, json_extract(v, '$.data.items[' || idx || ']') AS item FROM exploded
+)
+SELECT "partition", "offset", CAST(idx AS INTEGER) AS item_index,
+       CASE WHEN json_type(v, '$.data._id') = 'VARCHAR' THEN json_extract_string(v, '$.data._id') END AS mongodb_id,
+       CASE WHEN json_type(v, '$.data.order_id') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.data.order_id') AS BIGINT) END AS order_id,
+       CASE WHEN json_type(item, '$.product_id') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(item, '$.product_id') AS BIGINT) END AS product_id,
+       CASE WHEN json_type(item, '$.product_name') = 'VARCHAR' THEN json_extract_string(item, '$.product_name') END
+         AS product_name,
+       CASE WHEN json_type(item, '$.quantity') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(item, '$.quantity') AS INTEGER) END AS quantity,
+       CASE WHEN json_type(item, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(item, '$.price') AS DOUBLE) END AS price
+FROM items
+"""
+
+EVENT_DIGEST_SQL = _EVENTS_CTE + """
+SELECT "partition", "offset",
+       upper(json_extract_string(v, '$.operation')) AS operation,
+       json_extract_string(v, '$.document_key') AS document_key,
+       CASE WHEN json_type(v, '$.data.order_id') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.data.order_id') AS BIGINT) END AS order_id,
+       CASE WHEN json_type(v, '$.data.user_id') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.data.user_id') AS BIGINT) END AS user_id,
+       CASE WHEN json_type(v, '$.data.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(v, '$.data.amount') AS DOUBLE) END AS amount,
+       CASE WHEN json_type(v, '$.data.status') = 'VARCHAR' THEN json_extract_string(v, '$.data.status') END AS status,
+       CASE WHEN json_type(v, '$.data') = 'OBJECT' AND json_type(v, '$.data.items') = 'ARRAY'
+            THEN CAST(json_array_length(v, '$.data.items') AS INTEGER) END AS item_count,
+       CASE WHEN json_type(v, '$.updated_fields') = 'OBJECT'
+            THEN list_sort(json_keys(v, '$.updated_fields')) END AS updated_fields,
+       CASE WHEN json_type(v, '$.removed_fields') = 'ARRAY'
+            THEN json_extract_string(v, '$.removed_fields[*]') END AS removed_fields,
+       CAST(octet_length(value) AS INTEGER) AS message_bytes
+FROM events
+"""
+
+OPERATION_COUNTS_SQL = _EVENTS_CTE + """
+SELECT json_extract_string(v, '$.operation') AS operation, count(*) AS events,
+       count(DISTINCT json_extract_string(v, '$.document_key')) AS documents
+FROM events GROUP BY 1
+"""
+
+UPDATED_FIELD_COUNTS_SQL = _EVENTS_CTE + """
+, updates AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_type(v, '$.updated_fields') = 'OBJECT' THEN json_keys(v, '$.updated_fields')
+              ELSE []::VARCHAR[] END AS changed,
+         CASE WHEN json_type(v, '$.removed_fields') = 'ARRAY' THEN json_extract_string(v, '$.removed_fields[*]')
+              ELSE []::VARCHAR[] END AS removed
+  FROM events
+  WHERE json_type(v, '$.operation') = 'VARCHAR' AND json_extract_string(v, '$.operation') = 'update'
+), paths AS (
+  SELECT changed, removed, unnest(list_distinct(list_concat(changed, removed))) AS field FROM updates
+)
+SELECT field, count(*) FILTER (WHERE list_contains(changed, field)) AS updated,
+       count(*) FILTER (WHERE list_contains(removed, field)) AS removed
+FROM paths WHERE field IS NOT NULL GROUP BY field
+"""
+
+MALFORMED_EVENTS_SQL = """
+SELECT "partition", "offset", "timestamp", try(decode(value)) AS raw_value
+FROM cdc_messages
+WHERE value IS NULL OR try(decode(value)) IS NULL OR NOT json_valid(try(decode(value)))
+   OR json_type(try(decode(value))) <> 'OBJECT'
+"""

@@ -28,6 +28,11 @@ CASES = [
     (capture.change_operation_counts, capture.CHANGE_OPERATION_COUNTS_SQL, ["change_records"]),
     (topic.topic_source, topic.TOPIC_SOURCE_SQL, ["cdc_messages"]),
     (topic.event_dedup, topic.EVENT_DEDUP_SQL, ["cdc_messages"]),
+    (topic.explode_items, topic.EXPLODE_ITEMS_SQL, ["cdc_messages"]),
+    (topic.event_digest, topic.EVENT_DIGEST_SQL, ["cdc_messages"]),
+    (topic.operation_counts, topic.OPERATION_COUNTS_SQL, ["cdc_messages"]),
+    (topic.updated_field_counts, topic.UPDATED_FIELD_COUNTS_SQL, ["cdc_messages"]),
+    (topic.malformed_events, topic.MALFORMED_EVENTS_SQL, ["cdc_messages"]),
     (logs.log_triage, log_ops.LOG_TRIAGE_SQL, ["service_logs"]),
     (logs.log_report, log_ops.LOG_REPORT_SQL, ["service_logs"]),
     (logs.service_rule_match, log_ops.SERVICE_RULE_MATCH_SQL, ["service_logs"]),
