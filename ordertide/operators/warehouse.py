@@ -140,7 +140,8 @@ class Warehouse:
         so rerunning after a failure between the two writes replaces the same
         partition.  Returns the rows appended, 13 columns.
         """
-        pending_rows = landed.join(_ledger_paths(self.ledger()), "file_path", "left_anti")
+        pending_rows = (landed.where(F.col("file_path").endswith(".parquet"))
+                        .join(_ledger_paths(self.ledger()), "file_path", "left_anti"))
         # The per-file counts are small (one row per file); checkpointing them cuts the
         # plan off from the ledger folder that is written below.
         files = (pending_rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))

@@ -78,3 +78,16 @@ SELECT ns.db AS db, ns.coll AS coll, operationType AS operation_type, count(*) A
                 false) AS kept
 FROM change_records GROUP BY ALL
 """
+
+DELETE_PAYLOAD_SQL = r"""
+SELECT resume_token,
+       CASE WHEN regexp_full_match(documentKey._id, '\s*\{\s*"\$oid"\s*:\s*"([^"\\]*)"\s*\}\s*')
+            THEN regexp_extract(documentKey._id, '"\$oid"\s*:\s*"([^"\\]*)"', 1)
+            WHEN json_valid('[' || documentKey._id || ']')
+             AND json_type('[' || documentKey._id || ']', '$[0]') = 'VARCHAR'
+            THEN json_extract_string('[' || documentKey._id || ']', '$[0]')
+            ELSE documentKey._id END AS document_key,
+       true AS has_null_data
+FROM change_records
+WHERE ns.db = 'etl_db' AND ns.coll = 'orders' AND operationType = 'delete'
+"""

@@ -258,3 +258,38 @@ SELECT l.load_id, l.file_path, l.row_count AS recorded, coalesce(a.actual, 0) AS
 FROM load_ledger l
 LEFT JOIN (SELECT file_path, count(*) AS actual FROM order_lines GROUP BY file_path) a USING (file_path)
 """
+
+BATCH_PREVIEW_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY processed_at
+                               ORDER BY order_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST,
+                                        price NULLS FIRST, mongodb_id NULLS FIRST, product_name NULLS FIRST,
+                                        file_path NULLS FIRST) AS position,
+         count(*) OVER (PARTITION BY processed_at) AS batch_rows
+  FROM order_lines
+)
+SELECT processed_at, CAST(position AS INTEGER) AS position, order_id, product_name, quantity,
+       CAST(CAST(round(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+         AS price_text,
+       CAST(CAST(round(CAST(CAST(line_total AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+         AS line_total_text,
+       greatest(batch_rows - 5, 0) AS remaining
+FROM ranked WHERE position <= 5
+"""
+
+# Rows appended by a load that starts from the given ledger: every row of a pending file.
+WAREHOUSE_LOAD_SQL = """
+SELECT mongodb_id, order_id, user_id, amount, status, product_id, product_name, quantity, price, line_total,
+       created_at, updated_at, processed_at
+FROM order_lines
+WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM load_ledger)
+"""
+
+WAREHOUSE_BACKFILL_SQL = PENDING_FILES_SQL
+
+STAGED_EXPORT_SQL = """
+SELECT file_path, 'orders/' || regexp_extract(file_path, '[^/]*$') AS staged_name, count(*) AS rows
+FROM order_lines
+WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM load_ledger)
+GROUP BY file_path
+"""

@@ -200,3 +200,38 @@ FROM cdc_messages
 WHERE value IS NULL OR try(decode(value)) IS NULL OR NOT json_valid(try(decode(value)))
    OR json_type(try(decode(value))) <> 'OBJECT'
 """
+
+PROGRESS_COUNTERS_SQL = _EVENTS_CTE + """
+SELECT (SELECT count(*) FROM cdc_messages) AS events_captured,
+       (SELECT count(*) FROM events) AS events_decoded,
+       (SELECT count(DISTINCT processed_at) FROM order_lines) AS batches_processed,
+       (SELECT count(*) FROM order_lines) AS rows_landed
+"""
+
+STREAM_USER_TOTALS_SQL = _EVENTS_CTE + r"""
+, inserts AS (
+  SELECT * FROM events
+  WHERE json_type(v, '$.operation') = 'VARCHAR' AND json_extract_string(v, '$.operation') = 'insert'
+    AND json_type(v, '$.data') = 'OBJECT' AND json_type(v, '$.data.items') = 'ARRAY'
+    AND list_bool_and(list_transform(CAST(json_extract(v, '$.data.items[*]') AS VARCHAR[]),
+                                     lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+), items AS (
+  SELECT v, json_extract(v, '$.data.items[' || idx || ']') AS item
+  FROM (SELECT v, unnest(range(CAST(json_array_length(v, '$.data.items') AS BIGINT))) AS idx FROM inserts)
+), fact AS (
+  SELECT CASE WHEN json_type(v, '$.data.user_id') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(v, '$.data.user_id') AS BIGINT) END AS user_id,
+         CASE WHEN json_type(item, '$.quantity') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(item, '$.quantity') AS INTEGER) END AS quantity,
+         CASE WHEN json_type(item, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(item, '$.price') AS DOUBLE) END AS price,
+         CASE WHEN json_type(v, '$.data.created_at') = 'VARCHAR'
+               AND regexp_full_match(json_extract_string(v, '$.data.created_at'),
+                                     '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+              THEN TRY_CAST(json_extract_string(v, '$.data.created_at') AS TIMESTAMPTZ) END AS created_at
+  FROM items
+)
+SELECT user_id, count(*) AS line_count, sum(quantity * price) AS total_amount,
+       CAST(sum(quantity) AS BIGINT) AS total_items, max(created_at) AS last_created_at
+FROM fact GROUP BY user_id
+"""

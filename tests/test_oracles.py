@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ordertide.operators import logs as log_ops
-from ordertide.plans import capture, lines, logs, topic
+from ordertide.plans import capture, lines, logs, streams, topic
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
@@ -33,12 +33,25 @@ CASES = [
     (topic.operation_counts, topic.OPERATION_COUNTS_SQL, ["cdc_messages"]),
     (topic.updated_field_counts, topic.UPDATED_FIELD_COUNTS_SQL, ["cdc_messages"]),
     (topic.malformed_events, topic.MALFORMED_EVENTS_SQL, ["cdc_messages"]),
+    (topic.progress_counters, topic.PROGRESS_COUNTERS_SQL, ["cdc_messages", "order_lines"]),
+    (lines.batch_preview, lines.BATCH_PREVIEW_SQL, ["order_lines"]),
+    (lines.warehouse_load, lines.WAREHOUSE_LOAD_SQL, ["order_lines", "load_ledger"]),
+    (lines.warehouse_backfill, lines.WAREHOUSE_BACKFILL_SQL, ["order_lines", "load_ledger"]),
+    (lines.staged_export, lines.STAGED_EXPORT_SQL, ["order_lines", "load_ledger"]),
+    (capture.delete_payload, capture.DELETE_PAYLOAD_SQL, ["change_records"]),
     (logs.log_triage, log_ops.LOG_TRIAGE_SQL, ["service_logs"]),
     (logs.log_report, log_ops.LOG_REPORT_SQL, ["service_logs"]),
     (logs.service_rule_match, log_ops.SERVICE_RULE_MATCH_SQL, ["service_logs"]),
 ]
 
 
+STREAM_CASES = [
+    (streams.stream_user_totals, topic.STREAM_USER_TOTALS_SQL, ["cdc_messages"]),
+    (streams.warehouse_monitor_load, lines.WAREHOUSE_LOAD_SQL, ["order_lines", "load_ledger"]),
+]
+CASES = CASES + STREAM_CASES
+
+
 @pytest.mark.parametrize("query,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql(spark, data_dir, query, sql, tables):
     actual = query(spark, data_dir).collect()
