@@ -182,3 +182,114 @@ def _apply(doc, segs, value, remove):
         else:
             node.extend([None] * (i - len(node)))
             node.append(value)
+
+
+def _items_rows(data: dict):
+    """(item_index, item) pairs of an order's items, or none when items is unusable."""
+    items = data.get("items")
+    if not isinstance(items, list) or any(x is not None and not isinstance(x, dict) for x in items):
+        return []
+    return [(i, item or {}) for i, item in enumerate(items)]
+
+
+def typed_line(data: dict, item: dict, created_at, updated_at) -> tuple:
+    q = as_int(item.get("quantity"), 32)
+    p = as_float(item.get("price"))
+    return (as_str(data.get("_id")), as_int(data.get("order_id")), as_int(data.get("user_id")),
+            as_float(data.get("amount")), as_str(data.get("status")), as_int(item.get("product_id")),
+            as_str(item.get("product_name")), q, p, None if q is None or p is None else q * p,
+            created_at, updated_at)
+
+
+def fact_upsert(messages) -> list[tuple]:
+    """Current fact rows: latest insert per document with its later updates and deletes applied."""
+    first = {}
+    for m in messages:
+        key = bytes(m["value"]) if m["value"] is not None else None
+        pos = (m["timestamp"], m["partition"], m["offset"])
+        if key not in first or pos < first[key][0]:
+            first[key] = (pos, m)
+    events = []
+    for _, m in first.values():
+        e = decode(m["value"])
+        if e is not None:
+            ts = parse_ts(e.get("timestamp"))
+            events.append((e, ts, m["partition"], m["offset"]))
+
+    def order(ts, p, o):
+        return (ts is not None, ts or dt.datetime.min, p, o)
+
+    inserts = {}
+    for e, ts, p, o in events:
+        if e.get("operation") == "insert":
+            data = e.get("data") if isinstance(e.get("data"), dict) else None
+            doc_id = as_str(data.get("_id")) if data else None
+            if doc_id not in inserts or order(ts, p, o) > inserts[doc_id][1]:
+                inserts[doc_id] = (data, order(ts, p, o), ts)
+    out = []
+    for doc_id, (data, _, inserted_at) in inserts.items():
+        if data is None:
+            continue
+        later = sorted(((e, ts, p, o) for e, ts, p, o in events
+                        if e.get("operation") in ("update", "delete") and ts is not None and doc_id is not None
+                        and e.get("document_key") == doc_id and inserted_at is not None and ts > inserted_at),
+                       key=lambda x: (x[1], x[2], x[3]))
+        if any(e["operation"] == "delete" for e, *_ in later):
+            continue
+        status, updated_at = as_str(data.get("status")), parse_ts(data.get("updated_at"))
+        quantities = {}
+        for e, *_ in later:
+            fields = e.get("updated_fields")
+            if not isinstance(fields, dict):
+                continue
+            if "status" in fields:
+                v = fields["status"]
+                status = v if v is None or isinstance(v, str) else json.dumps(v)
+            if "updated_at" in fields:
+                updated_at = parse_ts(fields["updated_at"])
+            for key, v in fields.items():
+                m = re.match(r"^items\.([0-9]+)\.quantity$", key)
+                if m and as_int(v, 32) is not None:
+                    quantities[int(m.group(1))] = v
+        for index, item in _items_rows(data):
+            item = dict(item)
+            if index in quantities:
+                item["quantity"] = quantities[index]
+            row = typed_line({**data, "status": status}, item, parse_ts(data.get("created_at")), updated_at)
+            out.append((row[0], index) + row[1:])
+    return out
+
+
+def change_feed_lines(records) -> list[tuple]:
+    """Fact rows (without processed_at) straight from insert change records of etl_db.orders."""
+    out = []
+    for r in records:
+        ns = r["ns"]
+        if not ns or ns["db"] != "etl_db" or ns["coll"] != "orders" or r["operationType"] != "insert":
+            continue
+        if r["fullDocument"] is None:
+            continue
+        data = normalize(json.loads(r["fullDocument"]))
+        for _, item in _items_rows(data):
+            out.append(typed_line(data, item, parse_ts(data.get("created_at")), parse_ts(data.get("updated_at"))))
+    return out
+
+
+def order_file_lines(files, now: dt.datetime) -> list[tuple]:
+    """Fact rows (without processed_at) of every valid order file, absent stamps set to ``now``."""
+    import hashlib
+
+    out = []
+    for f in files:
+        data = strict_object(f["content"])
+        if data is None:
+            continue
+        own_id = as_str(data.get("_id"))
+        if own_id is None:
+            digest = hashlib.sha256((f["file_path"] + "\u0000" + f["content"]).encode("utf-8")).hexdigest()
+            data = {**data, "_id": digest[:24]}
+        created = parse_ts(data["created_at"]) if "created_at" in data else now
+        updated = parse_ts(data["updated_at"]) if "updated_at" in data else now
+        for _, item in _items_rows(data):
+            out.append(typed_line(data, item, created, updated))
+    return out

@@ -178,3 +178,25 @@ def test_fact_lines_plan_is_narrow_and_jvm_only(spark, data_dir):
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
     assert plan.count("from_json") <= 2
+
+
+def test_fact_upsert_matches_python(spark, data_dir):
+    from ordertide.operators.upserts import fact_upsert_changes
+
+    messages = read_table(spark, data_dir, "cdc_messages")
+    expected = brute_force.fact_upsert(messages.collect())
+    assert_same(fact_upsert_changes(messages).collect(), expected)
+
+
+def test_change_feed_to_lines_matches_python(spark, data_dir):
+    records = read_table(spark, data_dir, "change_records")
+    expected = brute_force.change_feed_lines(records.collect())
+    assert_same(capture.change_feed_to_lines(records).drop("processed_at").collect(), expected)
+
+
+def test_order_files_to_lines_matches_python(spark, data_dir):
+    files = read_table(spark, data_dir, "order_files")
+    now = datetime.datetime(2024, 2, 1)
+    expected = brute_force.order_file_lines(files.collect(), now)
+    got = ingest.order_files_to_lines(files, F.lit(now).cast("timestamp")).drop("processed_at").collect()
+    assert_same(got, expected)
