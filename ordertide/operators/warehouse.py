@@ -10,6 +10,7 @@ twice; the ledger gets one row per file in the same way.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.facts import user_summary
-from ordertide.schemas import FACT_COLUMNS, LEDGER_DDL
+from ordertide.schemas import FACT_COLUMNS, FACT_DDL, LEDGER_DDL
 
 
 def file_name(path: Column) -> Column:
@@ -82,12 +83,13 @@ def _stamp() -> str:
 
 
 class Warehouse:
-    """The warehouse tables under one root folder.
+    """The warehouse tables of one catalog database, with their files under one root folder.
 
-    ``orders_fact`` (13 columns, partitioned by load batch), ``load_ledger``
-    (partitioned the same way) and versioned ``orders_summary`` folders.  The
-    summary table of the catalog is pointed at a complete new version at once, so
-    readers never see a mix of old and new rows.
+    ``orders_fact`` (the 13 fact columns) and ``load_ledger`` are catalog tables
+    partitioned by load batch and written with dynamic partition overwrite, so a
+    retried batch replaces its own partition.  ``orders_summary`` points at a
+    complete versioned folder and is switched to a new one at once, so readers
+    never see a mix of old and new rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "etl_warehouse"):
@@ -97,39 +99,47 @@ class Warehouse:
         self.fact_dir = f"{self.root}/orders_fact"
         self.ledger_dir = f"{self.root}/load_ledger"
         self.summary_root = f"{self.root}/orders_summary"
+        self.fact_table = f"{database}.orders_fact"
+        self.ledger_table = f"{database}.load_ledger"
+        self.summary_table = f"{database}.orders_summary"
+        self.create_tables()
 
     # -- tables --------------------------------------------------------------
     def create_tables(self) -> None:
-        """Create the database and the summary table if absent; 'already exists' is fine."""
+        """Create the database, the fact table and the ledger if absent; existing ones are kept."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.fact_table} ({FACT_DDL}, load_batch STRING) "
+                       f"USING parquet PARTITIONED BY (load_batch) LOCATION '{self.fact_dir}'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.ledger_table} ({LEDGER_DDL}, load_batch STRING) "
+                       f"USING parquet PARTITIONED BY (load_batch) LOCATION '{self.ledger_dir}'")
 
     def list_tables(self) -> DataFrame:
         return self.spark.sql(f"SHOW TABLES IN {self.database}")
 
     def fact(self) -> DataFrame:
         """The fact rows loaded so far, 13 columns."""
-        try:
-            return self.spark.read.parquet(self.fact_dir).select(*FACT_COLUMNS)
-        except Exception as err:  # no load yet: an empty table
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            from ordertide.schemas import FACT_DDL
-            return self.spark.createDataFrame([], FACT_DDL)
+        return self.spark.table(self.fact_table).select(*FACT_COLUMNS)
 
     def ledger(self) -> DataFrame:
+        return self.spark.table(self.ledger_table).select("file_path", "load_id", "row_count", "loaded_at")
+
+    def _overwrite_batch(self, df: DataFrame, table: str, load_batch: str) -> None:
+        """Replace one load batch's partition of ``table`` with the rows of ``df``."""
+        # The frame's own session runs the insert: inside a streaming batch it is a
+        # clone whose temporary views the warehouse's session cannot see.
+        session = df.sparkSession
+        view = f"_load_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView(view)
         try:
-            return self.spark.read.parquet(self.ledger_dir).select("file_path", "load_id", "row_count", "loaded_at")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            return self.spark.createDataFrame([], LEDGER_DDL)
+            session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_batch = '{load_batch}') "
+                        f"SELECT * FROM {view}")
+        finally:
+            session.catalog.dropTempView(view)
 
     def seed_ledger(self, ledger: DataFrame) -> None:
         """Start from an existing ledger, such as the one of an earlier loader."""
-        (ledger.select("file_path", "load_id", "row_count", "loaded_at")
-         .withColumn("load_batch", F.lit("seed"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch").parquet(self.ledger_dir))
+        self._overwrite_batch(ledger.select("file_path", "load_id", "row_count", "loaded_at"),
+                              self.ledger_table, "seed")
 
     # -- loading -------------------------------------------------------------
     def load(self, landed: DataFrame, load_batch: str | None = None) -> DataFrame:
@@ -143,30 +153,23 @@ class Warehouse:
         pending_rows = (landed.where(F.col("file_path").endswith(".parquet"))
                         .join(_ledger_paths(self.ledger()), "file_path", "left_anti"))
         # The per-file counts are small (one row per file); checkpointing them cuts the
-        # plan off from the ledger folder that is written below.
+        # plan off from the ledger table that is written below.
         files = (pending_rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
                  .checkpoint(eager=True))
         if load_batch is None:
             ident = files.agg(F.count(F.lit(1)).alias("n"),
                               F.sum(F.xxhash64("file_path").cast("decimal(38,0)")).alias("h")).first()
             if not ident or not ident["n"]:
-                return self.spark.createDataFrame([], ", ".join(
-                    f"{c} {t}" for c, t in zip(FACT_COLUMNS, _FACT_TYPES)))
+                return self.fact().limit(0)
             load_batch = f"b{ident['n']}x{abs(int(ident['h'])) % (10 ** 16):016d}"
-        batch = F.lit(load_batch)
-        (pending_rows.join(files.select("file_path"), "file_path", "left_semi")
-         .select(*FACT_COLUMNS).withColumn("load_batch", batch)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch").parquet(self.fact_dir))
-        (files.select("file_path",
-                      F.concat(F.lit("load-"), batch, F.lit("-"),
-                               F.substring(F.sha2("file_path", 256), 1, 12)).alias("load_id"),
-                      F.col("row_count").cast("bigint").alias("row_count"),
-                      F.current_timestamp().alias("loaded_at"))
-         .withColumn("load_batch", batch)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch").parquet(self.ledger_dir))
-        return (self.spark.read.parquet(self.fact_dir)
+        self._overwrite_batch(pending_rows.join(files.select("file_path"), "file_path", "left_semi")
+                              .select(*FACT_COLUMNS), self.fact_table, load_batch)
+        self._overwrite_batch(files.select("file_path",
+                                           F.concat(F.lit(f"load-{load_batch}-"),
+                                                    F.substring(F.sha2("file_path", 256), 1, 12)),
+                                           F.col("row_count").cast("bigint"), F.current_timestamp()),
+                              self.ledger_table, load_batch)
+        return (self.spark.table(self.fact_table)
                 .where(F.col("load_batch") == load_batch).select(*FACT_COLUMNS))
 
     def load_folder(self, folder: str, load_batch: str | None = None) -> DataFrame:
@@ -178,17 +181,12 @@ class Warehouse:
         from ordertide.sources.folders import read_landed_folder
         return self.load(read_landed_folder(self.spark, folder), load_batch)
 
-    def loaded_files(self, load_batch: str) -> DataFrame:
-        return (self.spark.read.parquet(self.ledger_dir).where(F.col("load_batch") == load_batch)
-                .select("file_path", F.col("row_count").alias("rows")))
-
     # -- summary ---------------------------------------------------------------
     def refresh_summary(self, fact: DataFrame | None = None, now: Column | None = None) -> DataFrame:
         """Rebuild orders_summary in full from orders_fact and switch readers to it at once."""
         version = f"{self.summary_root}/v={_stamp()}-{uuid.uuid4().hex[:6]}"
         user_summary(self.fact() if fact is None else fact, now).write.mode("error").parquet(version)
-        self.create_tables()
-        table = f"{self.database}.orders_summary"
+        table = self.summary_table
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             self.spark.catalog.refreshTable(table)
@@ -198,11 +196,13 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         from ordertide.operators.facts import spend_order
-        return self.spark.table(f"{self.database}.orders_summary").orderBy(*spend_order())
+        return self.spark.table(self.summary_table).orderBy(*spend_order())
 
 
-_FACT_TYPES = ["STRING", "BIGINT", "BIGINT", "DOUBLE", "STRING", "BIGINT", "STRING", "INT", "DOUBLE",
-               "DOUBLE", "TIMESTAMP", "TIMESTAMP", "TIMESTAMP"]
+def new_warehouse(spark: SparkSession, root: str, prefix: str = "etl_warehouse") -> Warehouse:
+    """A warehouse in its own catalog database, named after a digest of its root folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return Warehouse(spark, root, database=f"{prefix}_{digest}")
 
 
 def stage_pending(landed: DataFrame, ledger: DataFrame, staging_root: str) -> DataFrame:

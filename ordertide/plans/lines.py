@@ -117,7 +117,7 @@ def ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warehouse(spark: SparkSession, data_dir: str, job: str) -> warehouse.Warehouse:
     """A warehouse in a new folder, starting from the ledger of the data folder."""
-    wh = warehouse.Warehouse(spark, new_run_dir(spark, job))
+    wh = warehouse.new_warehouse(spark, new_run_dir(spark, job))
     wh.seed_ledger(_ledger(spark, data_dir))
     return wh
 
@@ -147,7 +147,7 @@ def backfill(wh: warehouse.Warehouse, landed: DataFrame) -> DataFrame:
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace orders_summary from the fact table and return it (top ten via top_users)."""
-    wh = warehouse.Warehouse(spark, new_run_dir(spark, "summary_refresh"))
+    wh = warehouse.new_warehouse(spark, new_run_dir(spark, "summary_refresh"))
     return wh.refresh_summary(_fact(spark, data_dir))
 
 

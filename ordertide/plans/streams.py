@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import capture
-from ordertide.operators.warehouse import Warehouse
+from ordertide.operators.warehouse import new_warehouse
 from ordertide.schemas import CHANGE_RECORD_DDL, LANDED_DDL
 from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table, read_table_stream
@@ -89,7 +89,7 @@ def warehouse_monitor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the data folder's ledger.  The summary is rebuilt when the stream stops.
     """
     job_dir = new_run_dir(spark, "warehouse_monitor_load")
-    wh = Warehouse(spark, f"{job_dir}/warehouse")
+    wh = new_warehouse(spark, f"{job_dir}/warehouse")
     wh.seed_ledger(read_table(spark, data_dir, "load_ledger"))
     landed = read_table_stream(spark, data_dir, "order_lines", LANDED_DDL)
     jobs.await_all([jobs.start_monitor_load(landed, wh, job_dir, interval=None)])

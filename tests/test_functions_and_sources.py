@@ -11,7 +11,7 @@ from ordertide.functions.money import money_text
 from ordertide.functions.timestamps import parse_utc_timestamp, plain_datetime_text
 from ordertide.operators import ingest
 from ordertide.operators.capture import document_key_text
-from ordertide.operators.warehouse import Warehouse, pending_files
+from ordertide.operators.warehouse import new_warehouse, pending_files
 from ordertide.schemas import FACT_COLUMNS
 from ordertide.sources.folders import list_files, read_landed_folder, read_order_folder
 from ordertide.sources.tables import read_table
@@ -78,7 +78,7 @@ def test_unreadable_landed_file_stays_pending(spark, data_dir, work_dir):
         out.write(b"this is not parquet")
     listed = list_files(spark, folder)
     assert listed.count() == 4
-    wh = Warehouse(spark, os.path.join(work_dir, "wh"), database="test_wh_folder")
+    wh = new_warehouse(spark, os.path.join(work_dir, "wh"))
     appended = wh.load_folder(folder)
     assert appended.count() == landed.count()
     pending = pending_files(listed.select("file_path").withColumn("processed_at", F.current_timestamp()),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ordertide.operators import events, facts, logs, warehouse
-from ordertide.operators.warehouse import Warehouse
+from ordertide.operators.warehouse import new_warehouse
 from ordertide.plans.lines import backfill
 from ordertide.schemas import FACT_COLUMNS, LANDED_DDL
 from ordertide.sources.tables import read_table
@@ -82,29 +82,29 @@ def test_distinct_estimates_within_five_percent(spark, data_dir, work_dir):
 def test_load_is_idempotent_and_backfill_refreshes_summary(spark, data_dir, work_dir):
     landed = read_table(spark, data_dir, "order_lines")
     ledger = read_table(spark, data_dir, "load_ledger")
-    wh = Warehouse(spark, f"{work_dir}/wh", database="test_wh_load")
+    wh = new_warehouse(spark, f"{work_dir}/wh")
     wh.seed_ledger(ledger)
     pending = warehouse.pending_files(landed, ledger).collect()
     appended = wh.load(landed)
-    expected = landed.join(ledger.select("file_path"), "file_path", "left_anti").select(*FACT_COLUMNS)
+    expected = (landed.where(F.col("file_path").endswith(".parquet"))
+                .join(ledger.select("file_path"), "file_path", "left_anti").select(*FACT_COLUMNS))
     assert_same(appended.collect(), expected.collect())
-    assert wh.ledger().count() == ledger.count() + len({p["file_path"] for p in pending} |
-                                                        {r["file_path"] for r in landed.join(
-                                                            ledger, "file_path", "left_anti").collect()})
+    assert wh.ledger().count() == ledger.count() + len(pending)
     assert wh.load(landed).count() == 0
     assert backfill(wh, landed).count() == 0
 
 
 def test_monitor_load_equals_batch_load(spark, data_dir, work_dir):
-    wh = Warehouse(spark, f"{work_dir}/wh", database="test_wh_monitor")
+    wh = new_warehouse(spark, f"{work_dir}/wh")
     wh.seed_ledger(read_table(spark, data_dir, "load_ledger"))
     stream = (spark.readStream.schema(LANDED_DDL).option("pathGlobFilter", "order_lines*.parquet")
               .parquet(data_dir))
     jobs.await_all([jobs.start_monitor_load(stream, wh, f"{work_dir}/job", interval=None)])
     jobs.await_all([jobs.start_monitor_load(stream, wh, f"{work_dir}/job", interval=None)])
     landed = read_table(spark, data_dir, "order_lines")
-    expected = landed.join(read_table(spark, data_dir, "load_ledger").select("file_path"), "file_path",
-                           "left_anti").select(*FACT_COLUMNS)
+    expected = (landed.where(F.col("file_path").endswith(".parquet"))
+                .join(read_table(spark, data_dir, "load_ledger").select("file_path"), "file_path", "left_anti")
+                .select(*FACT_COLUMNS))
     assert_same(wh.fact().collect(), expected.collect())
 
 
@@ -137,7 +137,7 @@ def test_capture_stream_publishes_each_kept_record_once(spark, data_dir, work_di
 
 def test_summary_refresh_switches_to_a_complete_new_version(spark, data_dir, work_dir):
     fact = facts.fact_table(read_table(spark, data_dir, "order_lines"))
-    wh = Warehouse(spark, f"{work_dir}/wh", database="test_wh_summary")
+    wh = new_warehouse(spark, f"{work_dir}/wh")
     first = wh.refresh_summary(fact).drop("computed_at").collect()
     second = wh.refresh_summary(fact).drop("computed_at").collect()
     assert_same(first, second)
