@@ -293,3 +293,10 @@ FROM order_lines
 WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM load_ledger)
 GROUP BY file_path
 """
+
+
+def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the warehouse tables if absent, load and summarise, then list the database's tables."""
+    wh = _warehouse(spark, data_dir, "list_tables")
+    backfill(wh, _landed(spark, data_dir))
+    return wh.list_tables()
