@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.functions.timestamps import plain_datetime_text
+from ordertide.functions.timestamps import plain_datetime_text, utc_instant
 
 # A JSON string literal; possessive loops keep long strings off the regex stack.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -37,7 +37,7 @@ def _normalise_token(token: Column) -> Column:
         token, r'^\{\s*"\$(?:oid|date)"\s*:\s*(' + _STRING + r")\s*\}$", 1)
     digits = F.regexp_extract(token, r"(-?\d+)", 1)
     date_text = F.from_json(F.concat(F.lit("["), inner_string, F.lit("]")), "array<string>")[0]
-    from_text = plain_datetime_text(F.try_to_timestamp(date_text))
+    from_text = plain_datetime_text(utc_instant(date_text))
     from_millis = plain_datetime_text(F.timestamp_millis(digits.cast("bigint")))
     return (F.when(~token.startswith("{") | (F.length(token) == 1), token)
             .when(token.rlike("^" + _OID + "$"), inner_string)

@@ -9,13 +9,26 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 
 
+_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+
+
+def utc_instant(text: Column) -> Column:
+    """Any timestamp text Spark reads, as an instant; text without an offset counts as UTC."""
+    return F.try_to_timestamp(F.when(text.rlike(_OFFSET_PATTERN), text).otherwise(F.concat(text, F.lit("Z"))))
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """Parse timestamp text as UTC; any other text (junk, epoch digits) gives null, never an error.
 
-    The session time zone is UTC, so text without an offset is read as UTC and text
-    with an offset is converted to it.
+    Text without an offset is read as UTC whatever the session time zone (a 'Z' is
+    added before parsing); text with an offset is converted to UTC.
     """
-    return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), F.try_to_timestamp(text))
+    return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), utc_instant(text))
+
+
+def _utc_wall_clock(ts: Column) -> Column:
+    """Shift an instant so that formatting it in the session time zone shows its UTC time."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
 
 
 def run_time(now: Column | None = None) -> Column:
@@ -25,15 +38,16 @@ def run_time(now: Column | None = None) -> Column:
 
 def iso_utc_text(ts: Column) -> Column:
     """ISO 8601 text of a UTC instant, with microseconds and a 'Z' suffix."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def plain_datetime_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' only when the fraction is not zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    wall = _utc_wall_clock(ts)
+    whole = F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
     fraction = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     return F.when(ts.isNull(), None).when(
-        fraction == 0, whole).otherwise(F.concat(whole, F.lit("."), F.date_format(ts, "SSSSSS")))
+        fraction == 0, whole).otherwise(F.concat(whole, F.lit("."), F.date_format(wall, "SSSSSS")))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

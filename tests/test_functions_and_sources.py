@@ -87,3 +87,19 @@ def test_unreadable_landed_file_stays_pending(spark, data_dir, work_dir):
     assert wh.load_folder(folder).count() == 0
     assert_same(read_landed_folder(spark, folder).select(*FACT_COLUMNS).collect(),
                 landed.select(*FACT_COLUMNS).collect())
+
+
+def test_time_functions_do_not_depend_on_session_zone(spark):
+    from ordertide.functions.timestamps import iso_utc_text
+
+    df = spark.createDataFrame([("2024-01-02 03:04:05.5",), ("2024-01-02T03:04:05+02:00",)], "t string")
+    expected = [("2024-01-02 03:04:05.500000", "2024-01-02T03:04:05.500000Z"),
+                ("2024-01-02 01:04:05", "2024-01-02T01:04:05.000000Z")]
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            ts = parse_utc_timestamp(F.col("t"))
+            got = [tuple(r) for r in df.select(plain_datetime_text(ts), iso_utc_text(ts)).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == expected, zone
