@@ -65,8 +65,7 @@ def _stream(spark, args) -> None:
                               streaming=True)
         job = stream_jobs.OrderLinesJob(args.out)
         interval = args.interval or stream_jobs.DEFAULT_LINES_TRIGGER
-        queries = [job.start_lines(messages, interval), job.start_quarantine(messages, interval),
-                   job.start_stats(spark, interval)]
+        queries = [job.start_lines(messages, interval), job.start_quarantine(messages, interval)]
     elif args.kind == "capture":
         records = spark.readStream.schema(CHANGE_RECORD_DDL).parquet(args.records)
         queries = [stream_jobs.start_capture(records, args.out, bootstrap_servers=args.bootstrap, topic=args.topic,

@@ -1,17 +1,18 @@
 """Structured Streaming jobs: capture, order lines, warehouse loading and running aggregates.
 
 Every query has its own durable checkpoint under its job folder, so a restart on
-the same folder resumes from the committed offsets.  Exactly-once output comes
-from Spark itself: the Parquet file sink records each batch's files in its
-``_spark_metadata`` log (readers ignore files of an uncommitted attempt), and
-``foreachBatch`` writers overwrite a partition named by the batch id, so a
-replayed batch replaces its own output.  The same DataFrame operators as the
-batch jobs do the work.
+the same folder resumes from the committed offsets.  Outputs are exactly once:
+the Parquet file sink records each batch's files in its ``_spark_metadata`` log,
+``foreachBatch`` writers overwrite a partition named by the batch id, and landed
+order lines are published per batch under names made from the batch id, so a
+replayed batch replaces or finds its own output.  The same DataFrame operators
+as the batch jobs do the work.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordertide.operators import capture, events, facts
 from ordertide.operators.warehouse import Warehouse
 from ordertide.schemas import FACT_DDL
+from ordertide.sources import filesystem
 from ordertide.sources.topic import DEFAULT_TOPIC, kafka_sink_options
 
 DEFAULT_LINES_TRIGGER = "10 seconds"
@@ -85,13 +87,22 @@ def start_capture(records: DataFrame, job_dir: str, *, bootstrap_servers: str |
 # -- order lines: topic -> landed Parquet ---------------------------------------------------
 
 class OrderLinesJob:
-    """The order-lines stream: fact rows to Parquet, a quarantine and per-batch statistics.
-
-    * ``lines``: the fact rows of every inserted order, appended by the Parquet
-      file sink; rows of one micro-batch share its processed_at.
-    * ``quarantine``: messages that are not decodable events, with position.
-    * ``batch_stats``: statistics of each landed batch, from a second query that
-      reads the committed lines; it overwrites the partition of its own batch id.
+    """The order-lines stream: fact rows to Parquet, per-batch statistics and a quarantine.
+
+    Each non-empty micro-batch of fact rows is handled once, in order:
+
+    1. its statistics are written to ``batch_stats``, in a partition named by the
+       batch, so a retry replaces them;
+    2. its rows are written to a hidden staging folder and the finished files are
+       moved into the unpartitioned ``lines`` folder under names made from the
+       batch id; a name that already exists is left alone;
+    3. a marker records that the batch is complete.
+
+    A replayed batch finds its marker, or its files already in place, and adds
+    nothing.  A replay carries the same rows: processed_at is the batch's
+    timestamp, which Spark keeps in the offset log, and the input offsets are the
+    same.  An empty batch writes no file and no statistics row.  Undecodable
+    messages go to ``quarantine`` through the Parquet file sink.
     """
 
     def __init__(self, job_dir: str):
@@ -101,38 +112,44 @@ class OrderLinesJob:
         self.stats_dir = f"{self.job_dir}/batch_stats"
         self.checkpoints = f"{self.job_dir}/_checkpoints"
 
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = f"{self.lines_dir}/_batches/{batch_id:012d}"
+        if filesystem.exists(spark, done):
+            return
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            _overwrite_partition(facts.batch_stats(batch), "stats_batch", f"{batch_id:012d}", self.stats_dir)
+            staging = f"{self.lines_dir}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            batch.write.parquet(staging)
+            for index, part in enumerate(filesystem.parquet_files(spark, staging)):
+                filesystem.move_if_absent(
+                    spark, part, f"{self.lines_dir}/part-{batch_id:012d}-{index:05d}.snappy.parquet")
+            filesystem.write_marker(spark, done, staging)
+        finally:
+            batch.unpersist()
+
     def start_lines(self, messages: DataFrame, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
-        writer = (events.fact_lines(messages).writeStream.format("parquet")
+        writer = (events.fact_lines(messages).writeStream.foreachBatch(self._write_batch)
                   .option("checkpointLocation", f"{self.checkpoints}/lines"))
-        return _trigger(writer, interval).start(self.lines_dir)
+        return _trigger(writer, interval).start()
 
     def start_quarantine(self, messages: DataFrame, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
         writer = (events.malformed_events(messages).writeStream.format("parquet")
                   .option("checkpointLocation", f"{self.checkpoints}/quarantine"))
         return _trigger(writer, interval).start(self.quarantine_dir)
 
-    def start_stats(self, spark: SparkSession, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
-        checkpoint = f"{self.checkpoints}/batch_stats"
-        landed = spark.readStream.schema(FACT_DDL).parquet(self.lines_dir)
-
-        def write_stats(batch: DataFrame, batch_id: int) -> None:
-            if batch.isEmpty():
-                return
-            _overwrite_partition(facts.batch_stats(batch), "stats_batch",
-                                 _batch_key(checkpoint, batch_id), self.stats_dir)
-
-        writer = landed.writeStream.foreachBatch(write_stats).option("checkpointLocation", checkpoint)
-        return _trigger(writer, interval).start()
-
     def run(self, spark: SparkSession, messages: DataFrame, interval: str | None = None) -> DataFrame:
-        """Run lines and quarantine (then statistics) and return the landed lines."""
-        queries = [self.start_lines(messages, interval), self.start_quarantine(messages, interval)]
-        await_all(queries)
-        await_all([self.start_stats(spark, interval)])
+        """Run the lines and quarantine queries and return the landed lines."""
+        await_all([self.start_lines(messages, interval), self.start_quarantine(messages, interval)])
         return self.lines(spark)
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.lines_dir)
+        if not filesystem.parquet_files(spark, self.lines_dir):
+            return spark.createDataFrame([], FACT_DDL)
+        return spark.read.schema(FACT_DDL).parquet(self.lines_dir)
 
     def stats(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.stats_dir).drop("stats_batch")

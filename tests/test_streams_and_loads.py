@@ -165,3 +165,31 @@ def test_progress_counters_match_python(spark, data_dir):
     assert got["events_decoded"] == sum(brute_force.decode(m["value"]) is not None for m in messages)
     assert got["batches_processed"] == len({r["processed_at"] for r in landed})
     assert got["rows_landed"] == len(landed)
+
+
+def test_restart_after_failure_between_write_and_commit(spark, data_dir, work_dir):
+    names = _split_topic(spark, data_dir, f"{work_dir}/source")
+    job = jobs.OrderLinesJob(f"{work_dir}/job")
+    job.run(spark, _stream(spark, f"{work_dir}/source"))
+    files_before = sorted(f for f in os.listdir(job.lines_dir) if f.endswith(".parquet"))
+    # Simulate a failure after the last batch was written but before Spark recorded it:
+    # the test removes the last commit of the lines query, so the restart replays it.
+    commits = f"{job.checkpoints}/lines/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+
+    def forget_last_commit():
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(f"{commits}/{name}"):
+                os.remove(f"{commits}/{name}")
+
+    forget_last_commit()
+    job.run(spark, _stream(spark, f"{work_dir}/source"))
+    assert sorted(f for f in os.listdir(job.lines_dir) if f.endswith(".parquet")) == files_before
+    # A replay that also lost its marker finds its files in place and adds none.
+    os.remove(f"{job.lines_dir}/_batches/{last:012d}")
+    forget_last_commit()
+    job.run(spark, _stream(spark, f"{work_dir}/source"))
+    assert sorted(f for f in os.listdir(job.lines_dir) if f.endswith(".parquet")) == files_before
+    expected = events.fact_lines(read_table(spark, data_dir, "cdc_messages")).drop("processed_at")
+    assert_same(job.lines(spark).drop("processed_at").collect(), expected.collect())
+    assert len(names) == 4
