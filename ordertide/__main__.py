@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run", help="run one job over a data folder")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--out", help="write the result here as Parquet (else show it)")
+    run.add_argument("--out", help="write the result to this new folder as Parquet (else show it)")
     run.add_argument("--show", type=int, default=20)
     stream = sub.add_parser("stream", help="start a live stream and run until stopped")
     stream.add_argument("kind", choices=["order-lines", "capture", "monitor-load"])
@@ -97,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         result = jobs()[args.job](spark, args.data)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
         return 0

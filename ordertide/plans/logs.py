@@ -30,20 +30,21 @@ def collect_logs(service_logs: DataFrame, out_dir: str,
     """Triage every service's lines, write the kept lines per service and the report.
 
     Kept lines go to ``out_dir/kept`` partitioned by service; the report, with a
-    flag for services that kept no line, goes to ``out_dir/report``.  The triage is
+    flag for services that kept no line, goes to ``out_dir/report``.  The folders
+    must not exist yet; nothing already there is replaced.  The triage is
     computed once and read back for both.
     """
     spark = service_logs.sparkSession
     triaged = logs.triage(service_logs, rules)
-    triaged.write.mode("overwrite").parquet(f"{out_dir}/triaged")
+    triaged.write.mode("errorifexists").parquet(f"{out_dir}/triaged")
     stored = spark.read.parquet(f"{out_dir}/triaged")
     # Rebalancing by service lets adaptive execution split a service with most of the
     # lines over several tasks while keeping each service's files together.
     (stored.where("kept").select("service", "rule", "logged_at", "line").hint("rebalance", "service")
-     .write.mode("overwrite").partitionBy("service").parquet(f"{out_dir}/kept"))
+     .write.mode("errorifexists").partitionBy("service").parquet(f"{out_dir}/kept"))
     report = (stored.groupBy("service", "rule").agg(
         *logs.report_aggregates()).select("service", "rule", "total_lines", "kept_lines", "has_lines"))
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/kept").select("service", "rule", "logged_at", "line")
 
 

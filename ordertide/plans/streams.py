@@ -56,7 +56,7 @@ def stream_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     job_dir = new_run_dir(spark, "stream_distinct_estimates")
     jobs.await_all([jobs.start_distinct_estimates(_message_stream(spark, data_dir), job_dir, interval=None)])
-    return spark.read.parquet(f"{job_dir}/distinct_estimates")
+    return jobs.distinct_estimates_view(spark, job_dir)
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,8 +169,9 @@ def start_distinct_estimates(messages: DataFrame, job_dir: str, lg_config_k: int
 
     Each column keeps one mergeable DataSketches HLL sketch in the state store
     (relative standard error about 0.8% at ``lg_config_k`` 14), so the state is a few
-    kilobytes whatever the stream size; nulls are not counted.  Each batch
-    overwrites the one-row result with the estimates of the merged sketches.
+    kilobytes whatever the stream size; nulls are not counted.  Each batch writes
+    the estimates of the merged sketches as one row in its own partition;
+    :func:`distinct_estimates_view` reads the latest.
     """
     use_rocksdb_state(messages.sparkSession)
     rows = events.fact_lines(messages)
@@ -179,14 +180,21 @@ def start_distinct_estimates(messages: DataFrame, job_dir: str, lg_config_k: int
     out = f"{job_dir}/distinct_estimates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("fact_rows", *[F.hll_sketch_estimate(name).alias(name) for name in DISTINCT_COLUMNS])
-         .write.mode("overwrite").parquet(out))
+        estimates = batch.select("fact_rows", *[F.hll_sketch_estimate(name).alias(name) for name in DISTINCT_COLUMNS])
+        _overwrite_partition(estimates, "batch", f"{batch_id:012d}", out)
 
     writer = (sketches.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", f"{job_dir}/_checkpoints/distinct_estimates"))
     return _trigger(writer, interval).start()
 
 
+def distinct_estimates_view(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The estimates after the latest batch."""
+    rows = spark.read.parquet(f"{job_dir}/distinct_estimates")
+    latest = rows.agg(F.max_by(F.struct("fact_rows", *DISTINCT_COLUMNS), F.col("batch")).alias("e"))
+    return latest.select("e.*")
+
+
 def start_user_totals(messages: DataFrame, job_dir: str,
                       interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
     """Running per-user lines, spend, items and latest order time, kept in the state store.

@@ -69,7 +69,7 @@ def test_distinct_estimates_within_five_percent(spark, data_dir, work_dir):
     _split_topic(spark, data_dir, f"{work_dir}/source")
     jobs.await_all([jobs.start_distinct_estimates(_stream(spark, f"{work_dir}/source"), f"{work_dir}/job",
                                                   interval=None)])
-    got = spark.read.parquet(f"{work_dir}/job/distinct_estimates").first()
+    got = jobs.distinct_estimates_view(spark, f"{work_dir}/job").first()
     rows = events.fact_lines(read_table(spark, data_dir, "cdc_messages"))
     exact = rows.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("order_id").alias("orders"),
                      F.countDistinct("mongodb_id").alias("documents"),
