@@ -36,10 +36,12 @@ def _normalise_token(token: Column) -> Column:
     inner_string = F.regexp_extract(
         token, r'^\{\s*"\$(?:oid|date)"\s*:\s*(' + _STRING + r")\s*\}$", 1)
     digits = F.regexp_extract(token, r"(-?\d+)", 1)
-    date_text = F.from_json(F.concat(F.lit("["), inner_string, F.lit("]")), "array<string>")[0]
+    # Date text is plain ASCII; the characters between the quotes are the value.
+    date_text = F.regexp_extract(token, r'"\$date"\s*:\s*"([^"\\]*)"', 1)
     from_text = plain_datetime_text(utc_instant(date_text))
     from_millis = plain_datetime_text(F.timestamp_millis(digits.cast("bigint")))
     return (F.when(~token.startswith("{") | (F.length(token) == 1), token)
+            .when(~token.contains("$"), token)
             .when(token.rlike("^" + _OID + "$"), inner_string)
             .when(token.rlike("^" + _DATE_TEXT + "$"), F.coalesce(_quoted(from_text), token))
             .otherwise(F.coalesce(_quoted(from_millis), token)))
