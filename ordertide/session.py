@@ -9,11 +9,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC time, adaptive execution and skew handling.
+# Settings the jobs are planned for: UTC time, adaptive execution that sizes shuffle
+# partitions by bytes (about 128 MB each, splitting skewed join partitions), and the
+# Arrow path for the one pandas UDF.  On a large cluster set spark.sql.shuffle.partitions
+# high (shuffle bytes / 128 MB); adaptive execution merges the small ones.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
