@@ -8,14 +8,13 @@ stream wrote.  The same functions take a processing-time interval for a live run
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertide.operators import capture
 from ordertide.operators.warehouse import new_warehouse
 from ordertide.schemas import CHANGE_RECORD_DDL, LANDED_DDL
 from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table, read_table_stream
-from ordertide.sources.topic import read_topic
+from ordertide.sources.topic import as_messages, read_topic, write_topic
 from ordertide.streaming import jobs
 
 
@@ -77,8 +76,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every envelope as an unkeyed UTF-8 message; returns the messages read back."""
     out = f"{new_run_dir(spark, 'event_publish')}/topic"
     envelopes = capture.change_envelope(capture.operation_filter(read_table(spark, data_dir, "change_records")))
-    (envelopes.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
-     .write.mode("append").parquet(out))
+    write_topic(as_messages(envelopes, position=None), folder=out)
     return spark.read.parquet(out)
 
 

@@ -50,3 +50,27 @@ def topic_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
 def kafka_sink_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:
     """Options for writing unkeyed messages to ``topic`` with full acknowledgement."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **PRODUCER_OPTIONS}
+
+
+def as_messages(envelopes: DataFrame, position: str | None = "resume_token") -> DataFrame:
+    """Unkeyed UTF-8 messages of JSON envelope text, with the feed position kept alongside.
+
+    ``headers`` carries the position for Kafka; the offline folder keeps it as a column.
+    """
+    cols = [F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value")]
+    if position:
+        cols = [F.col(position)] + cols + [F.array(F.struct(
+            F.lit(position).alias("key"), F.encode(F.col(position), "UTF-8").alias("value"))).alias("headers")]
+    return envelopes.select(*cols)
+
+
+def write_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC, *, bootstrap_servers: str | None = None,
+                folder: str | None = None) -> None:
+    """Publish a batch of messages: to Kafka with full acknowledgement, or append to a folder."""
+    if bootstrap_servers:
+        (messages.select("key", "value", *[c for c in ("headers",) if c in messages.columns])
+         .write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save())
+        return
+    if folder is None:
+        raise ValueError("give bootstrap_servers or a folder for the messages")
+    messages.drop("headers").write.mode("append").parquet(folder)

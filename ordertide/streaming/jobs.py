@@ -22,7 +22,7 @@ from ordertide.operators import capture, events, facts
 from ordertide.operators.warehouse import Warehouse
 from ordertide.schemas import FACT_DDL
 from ordertide.sources import filesystem
-from ordertide.sources.topic import DEFAULT_TOPIC, kafka_sink_options
+from ordertide.sources.topic import DEFAULT_TOPIC, as_messages, kafka_sink_options
 
 DEFAULT_LINES_TRIGGER = "10 seconds"
 DEFAULT_LOAD_TRIGGER = "30 seconds"
@@ -72,15 +72,14 @@ def start_capture(records: DataFrame, job_dir: str, *, bootstrap_servers: str |
     and 3 retries; without, to a Parquet folder ``job_dir/topic`` holding the same
     key and value (plus the feed position), written exactly once per batch.
     """
-    envelopes = capture.change_envelope(capture.operation_filter(records))
-    messages = envelopes.select("resume_token", F.lit(None).cast("binary").alias("key"),
-                                F.encode("value", "UTF-8").alias("value"))
+    messages = as_messages(capture.change_envelope(capture.operation_filter(records)))
     checkpoint = f"{job_dir}/_checkpoints/capture"
     if bootstrap_servers:
-        writer = (messages.select("key", "value").writeStream.format("kafka")
+        writer = (messages.select("key", "value", "headers").writeStream.format("kafka")
                   .options(**kafka_sink_options(bootstrap_servers, topic)))
         return _trigger(writer.option("checkpointLocation", checkpoint), interval).start()
-    writer = messages.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = (messages.drop("headers").writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, interval).start(f"{job_dir}/topic")
 
 

@@ -193,3 +193,23 @@ def test_restart_after_failure_between_write_and_commit(spark, data_dir, work_di
     expected = events.fact_lines(read_table(spark, data_dir, "cdc_messages")).drop("processed_at")
     assert_same(job.lines(spark).drop("processed_at").collect(), expected.collect())
     assert len(names) == 4
+
+
+def test_published_messages_are_the_envelopes_each_once(spark, data_dir):
+    import json
+
+    from ordertide.operators import capture
+    from ordertide.plans import streams
+
+    published = streams.event_publish(spark, data_dir).collect()
+    assert all(m["key"] is None for m in published)
+    kept = capture.change_envelope(capture.operation_filter(read_table(spark, data_dir, "change_records")))
+
+    def without_time(text):
+        value = json.loads(text)
+        value.pop("timestamp")
+        return json.dumps(value, sort_keys=True)
+
+    got = sorted(without_time(bytes(m["value"]).decode("utf-8")) for m in published)
+    want = sorted(without_time(r["value"]) for r in kept.collect())
+    assert got == want
