@@ -63,3 +63,19 @@ def test_ordered_results_keep_their_order(spark, data_dir):
     actual = [r["user_id"] for r in lines.orders_by_user(spark, data_dir).collect()]
     expected = [r[0] for r in duckdb_rows(data_dir, ["order_lines"], lines.ORDERS_BY_USER_SQL)]
     assert actual == expected
+
+
+def test_heavy_user_with_a_third_of_the_rows(spark, data_root, work_dir):
+    from pyspark.sql import functions as F
+
+    # Test input derived from the landed lines: every third row is moved to one user.
+    lines_ = spark.read.parquet(f"{data_root}/sf0.01/order_lines.parquet")
+    heavy = lines_.withColumn("user_id", F.when(F.abs(F.xxhash64("mongodb_id", "product_id", "file_path")) % 3 == 0,
+                                                F.lit(42).cast("bigint")).otherwise(F.col("user_id")))
+    heavy.write.parquet(f"{work_dir}/order_lines.parquet")
+    share = heavy.where("user_id = 42").count() / heavy.count()
+    assert 0.3 < share < 0.4
+    for query, sql in [(lines.orders_by_user, lines.ORDERS_BY_USER_SQL),
+                       (lines.spend_ranking, lines.SPEND_RANKING_SQL),
+                       (lines.top_users, lines.TOP_USERS_SQL)]:
+        assert_same(query(spark, work_dir).collect(), duckdb_rows(work_dir, ["order_lines"], sql))
