@@ -109,3 +109,46 @@ def test_identical_items_and_wrong_types_keep_rows(spark):
     assert {r["created_at"] for r in rows} == {None}
     assert {r["updated_at"] for r in rows} == {dt.datetime(2024, 1, 1, 9, 0)}
     assert_same([(r["mongodb_id"],) for r in rows], [("x",)] * 4)
+
+
+def test_ingest_changes_feed_capture_unchanged(spark, work_dir):
+    """Order files stored by ingest raise insert changes whose fact rows equal the direct job."""
+    from ordertide.operators import capture
+    from ordertide.plans.ingest import store_orders
+
+    now = F.lit(NOW).cast("timestamp")
+    files = _files(spark)
+    store_orders(files, work_dir, now)
+    changes = spark.read.parquet(f"{work_dir}/changes")
+    assert changes.count() == 2
+    via_capture = capture.change_feed_to_lines(changes, now)
+    direct = ingest.order_files_to_lines(files, now)
+    assert_same(via_capture.collect(), direct.collect())
+    # A second run on the same files stores nothing new.
+    store_orders(files, work_dir, now)
+    assert spark.read.parquet(f"{work_dir}/orders").count() == 2
+    assert spark.read.parquet(f"{work_dir}/changes").count() == 2
+
+
+def test_empty_and_null_messages_are_malformed(spark):
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, " \
+             "timestampType int"
+    # Made-up messages: an empty value, a null tombstone, plain text and a JSON array.
+    rows = [_message(0, b""), (None, None, "orders-cdc", 0, 1, NOW, 0), _message(2, b"hello"),
+            _message(3, b"[1, 2]"), _message(4, {"operation": "insert"})]
+    got = {r["offset"]: r["raw_value"] for r in events.malformed_events(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {0: "", 1: None, 2: "hello", 3: "[1, 2]"}
+
+
+def test_ingest_changes_feed_capture_on_the_tables(spark, data_dir, work_dir):
+    from ordertide.operators import capture
+    from ordertide.plans.ingest import store_orders
+    from ordertide.sources.tables import read_table
+
+    now = F.lit(NOW).cast("timestamp")
+    files = read_table(spark, data_dir, "order_files")
+    store_orders(files, work_dir, now)
+    via_capture = capture.change_feed_to_lines(spark.read.parquet(f"{work_dir}/changes"), now)
+    assert_same(via_capture.collect(), ingest.order_files_to_lines(files, now).collect())
+    quarantined = {r["file_path"] for r in spark.read.parquet(f"{work_dir}/quarantine").collect()}
+    assert quarantined == {r["file_path"] for r in ingest.rejected_order_files(files).collect()}
