@@ -182,16 +182,25 @@ class Warehouse:
         return self.load(read_landed_folder(self.spark, folder), load_batch)
 
     # -- summary ---------------------------------------------------------------
-    def refresh_summary(self, fact: DataFrame | None = None, now: Column | None = None) -> DataFrame:
-        """Rebuild orders_summary in full from orders_fact and switch readers to it at once."""
-        version = f"{self.summary_root}/v={_stamp()}-{uuid.uuid4().hex[:6]}"
-        user_summary(self.fact() if fact is None else fact, now).write.mode("error").parquet(version)
-        table = self.summary_table
+    def publish_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace table ``name`` by the rows of ``df`` at once.
+
+        The rows are written to a new versioned folder; only then is the catalog
+        table pointed at it, so readers see the old rows or the new ones, never a mix.
+        """
+        version = f"{self.root}/{name}/v={_stamp()}-{uuid.uuid4().hex[:6]}"
+        df.write.mode("error").parquet(version)
+        table = f"{self.database}.{name}"
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             self.spark.catalog.refreshTable(table)
         else:
             self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
+        return self.spark.table(table)
+
+    def refresh_summary(self, fact: DataFrame | None = None, now: Column | None = None) -> DataFrame:
+        """Rebuild orders_summary in full from orders_fact and switch readers to it at once."""
+        self.publish_table("orders_summary", user_summary(self.fact() if fact is None else fact, now))
         return self.summary()
 
     def summary(self) -> DataFrame:

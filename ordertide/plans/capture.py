@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import capture
 from ordertide.operators.current_state import order_current_state as fold_current_state
+from ordertide.operators.warehouse import new_warehouse
+from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table
 
 
@@ -58,7 +60,9 @@ def change_feed_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fold_current_state(_records(spark, data_dir))
+    """Live documents folded from the change feed, as table order_state (deleted ones absent)."""
+    wh = new_warehouse(spark, new_run_dir(spark, "order_current_state"))
+    return wh.publish_table("order_state", fold_current_state(_records(spark, data_dir)))
 
 
 # Reference SQL (DuckDB dialect) over a view of the change_records table.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import events, facts
 from ordertide.operators.upserts import fact_upsert_changes as merge_changes
+from ordertide.operators.warehouse import new_warehouse
+from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table
 from ordertide.sources.topic import DEFAULT_TOPIC, topic_messages
 
@@ -95,8 +97,9 @@ def progress_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current fact rows: inserts merged with their later updates and deletes."""
-    return merge_changes(_messages(spark, data_dir))
+    """Current fact rows, inserts merged with their later updates and deletes, as table orders_current."""
+    wh = new_warehouse(spark, new_run_dir(spark, "fact_upsert_changes"))
+    return wh.publish_table("orders_current", merge_changes(_messages(spark, data_dir)))
 
 
 # Reference SQL (DuckDB dialect) over a view of the cdc_messages table.
