@@ -4,6 +4,7 @@
     python -m ordertide run user_summary --data /data/tables --out /data/out/user_summary
     python -m ordertide stream order-lines --bootstrap broker:9092 --out /shared/order_lines
     python -m ordertide stream capture --records /data/change_feed --out /shared/capture
+    python -m ordertide stream order-state --records /data/change_feed --out /shared/state
     python -m ordertide stream monitor-load --landed /shared/order_lines/lines --warehouse /shared/wh
 
 The same commands run under spark-submit; cluster settings come from its options.
@@ -42,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="write the result to this new folder as Parquet (else show it)")
     run.add_argument("--show", type=int, default=20)
     stream = sub.add_parser("stream", help="start a live stream and run until stopped")
-    stream.add_argument("kind", choices=["order-lines", "capture", "monitor-load"])
+    stream.add_argument("kind", choices=["order-lines", "capture", "order-state", "monitor-load"])
     stream.add_argument("--bootstrap", help="Kafka brokers of the event topic")
     stream.add_argument("--topic", default="orders-cdc")
     stream.add_argument("--messages", help="folder of topic messages as Parquet, when there is no broker")
@@ -66,6 +67,12 @@ def _stream(spark, args) -> None:
         job = stream_jobs.OrderLinesJob(args.out)
         interval = args.interval or stream_jobs.DEFAULT_LINES_TRIGGER
         queries = [job.start_lines(messages, interval), job.start_quarantine(messages, interval)]
+    elif args.kind == "order-state":
+        from ordertide.streaming.state_table import OrderStateTable
+        records = spark.readStream.schema(CHANGE_RECORD_DDL).parquet(args.records)
+        table = OrderStateTable(spark, f"{args.out}/order_state")
+        queries = [table.start(records, f"{args.out}/_checkpoints/order_state",
+                               interval=args.interval or stream_jobs.DEFAULT_LINES_TRIGGER)]
     elif args.kind == "capture":
         records = spark.readStream.schema(CHANGE_RECORD_DDL).parquet(args.records)
         queries = [stream_jobs.start_capture(records, args.out, bootstrap_servers=args.bootstrap, topic=args.topic,

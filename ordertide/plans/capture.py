@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import capture
-from ordertide.operators.current_state import order_current_state as fold_current_state
-from ordertide.operators.warehouse import new_warehouse
 from ordertide.session import new_run_dir
+from ordertide.streaming.state_table import OrderStateTable
 from ordertide.sources.tables import read_table
 
 
@@ -60,9 +59,10 @@ def change_feed_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live documents folded from the change feed, as table order_state (deleted ones absent)."""
-    wh = new_warehouse(spark, new_run_dir(spark, "order_current_state"))
-    return wh.publish_table("order_state", fold_current_state(_records(spark, data_dir)))
+    """Live documents folded from the change feed into a current-state table (deleted ones absent)."""
+    table = OrderStateTable(spark, f"{new_run_dir(spark, 'order_current_state')}/order_state")
+    table.upsert(_records(spark, data_dir))
+    return table.view()
 
 
 # Reference SQL (DuckDB dialect) over a view of the change_records table.

@@ -200,3 +200,23 @@ def test_order_files_to_lines_matches_python(spark, data_dir):
     expected = brute_force.order_file_lines(files.collect(), now)
     got = ingest.order_files_to_lines(files, F.lit(now).cast("timestamp")).drop("processed_at").collect()
     assert_same(got, expected)
+
+
+def test_state_table_upserts_in_pieces_equal_one_fold(spark, data_dir, work_dir):
+    from ordertide.streaming.state_table import OrderStateTable
+
+    records = read_table(spark, data_dir, "change_records")
+    expected = brute_force.current_state([r.asDict(recursive=True) for r in records.collect()])
+    # Test input split by feed time into three pieces, applied in order; the middle
+    # piece is applied twice, as a replayed batch would be.
+    bounds = records.agg(F.percentile_approx("cluster_time", [0.3, 0.6]).alias("q")).first()["q"]
+    pieces = [records.where(F.col("cluster_time") < F.lit(bounds[0])),
+              records.where((F.col("cluster_time") >= F.lit(bounds[0])) & (F.col("cluster_time") < F.lit(bounds[1]))),
+              records.where(F.col("cluster_time") >= F.lit(bounds[1]))]
+    table = OrderStateTable(spark, f"{work_dir}/state", buckets=8)
+    for piece in (pieces[0], pieces[1], pieces[1], pieces[2]):
+        table.upsert(piece)
+    got = {r["document_key"]: (json.loads(r["document"]), r["last_token"]) for r in table.view().collect()}
+    assert got.keys() == expected.keys()
+    for key, (doc, token) in expected.items():
+        assert got[key] == (doc, token)
