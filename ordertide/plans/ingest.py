@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import ingest
 from ordertide.session import new_run_dir
+from ordertide.sources import filesystem
 from ordertide.sources.tables import read_table
 
 
@@ -40,14 +41,13 @@ def store_orders(files: DataFrame, store_dir: str, now: Column | None = None) ->
     Returns the documents of this run: file_path, _id, document.
     """
     spark = files.sparkSession
-    run_now = now if now is not None else F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
-    docs = ingest.documents(files, run_now).checkpoint(eager=True)
-    try:
+    # The eager checkpoint evaluates the run time once: every document and change of
+    # the run carries that one clock reading.
+    docs = ingest.documents(files, now).checkpoint(eager=True)
+    if filesystem.exists(spark, f"{store_dir}/orders"):
         stored_ids = spark.read.parquet(f"{store_dir}/orders").select("_id")
         new_docs = docs.join(stored_ids, "_id", "left_anti").checkpoint(eager=True)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    else:
         new_docs = docs
     new_docs.select("_id", "file_path", "document", F.col("run_ts").alias("stored_at")).write.mode(
         "append").parquet(f"{store_dir}/orders")
