@@ -220,3 +220,22 @@ def test_state_table_upserts_in_pieces_equal_one_fold(spark, data_dir, work_dir)
     assert got.keys() == expected.keys()
     for key, (doc, token) in expected.items():
         assert got[key] == (doc, token)
+
+
+def test_insert_and_update_payloads_match_python(spark, data_dir):
+    kept = capture.operation_filter(read_table(spark, data_dir, "change_records"))
+    records = {r["resume_token"]: r for r in kept.collect()}
+    for row in capture.insert_payload(kept).collect():
+        full = records[row["resume_token"]]["fullDocument"]
+        assert json.loads(row["data"]) == brute_force.normalize(json.loads(full or "{}"))
+    for row in capture.update_payload(kept).collect():
+        desc = records[row["resume_token"]]["updateDescription"]
+        fields = brute_force.normalize(json.loads((desc["updatedFields"] if desc else None) or "{}"))
+        got = row["updated_fields"]
+        assert set(got) == set(fields)
+        for key, value in fields.items():
+            if value is None or isinstance(value, str):
+                assert got[key] == value
+            else:
+                assert json.loads(got[key]) == value
+        assert row["removed_fields"] == ((desc["removedFields"] or []) if desc else [])
