@@ -52,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse", help="warehouse root folder")
     stream.add_argument("--out", help="job folder for outputs and checkpoints")
     stream.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'")
+    stream.add_argument("--max-per-trigger", type=int,
+                        help="cap on Kafka offsets (or folder files) per micro-batch, for long backlogs")
     return parser
 
 
@@ -63,7 +65,8 @@ def _stream(spark, args) -> None:
 
     if args.kind == "order-lines":
         messages = read_topic(spark, args.topic, bootstrap_servers=args.bootstrap, folder=args.messages,
-                              streaming=True)
+                              streaming=True, max_offsets_per_trigger=args.max_per_trigger,
+                              max_files_per_trigger=args.max_per_trigger)
         job = stream_jobs.OrderLinesJob(args.out)
         interval = args.interval or stream_jobs.DEFAULT_LINES_TRIGGER
         queries = [job.start_lines(messages, interval), job.start_quarantine(messages, interval)]

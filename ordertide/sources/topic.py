@@ -18,16 +18,23 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
 def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, *, bootstrap_servers: str | None = None,
                folder: str | None = None, file_glob: str = "*.parquet", streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the topic from its earliest offset, as a batch or as a stream."""
+               max_files_per_trigger: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Read the topic from its earliest offset, as a batch or as a stream.
+
+    A stream that starts on a long backlog reads it in bounded micro-batches when
+    ``max_offsets_per_trigger`` (Kafka) or ``max_files_per_trigger`` (folder) is set.
+    """
     if bootstrap_servers:
         reader = spark.readStream if streaming else spark.read
-        return (reader.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("subscribe", topic)
-                .option("startingOffsets", "earliest")
-                .option("failOnDataLoss", "false")
-                .load()
+        reader = (reader.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("subscribe", topic)
+                  .option("startingOffsets", "earliest")
+                  .option("failOnDataLoss", "false"))
+        if streaming and max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return (reader.load()
                 .select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType"))
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder of messages")
