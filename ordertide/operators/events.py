@@ -206,3 +206,30 @@ def event_dedup(messages: DataFrame) -> DataFrame:
     return (messages.groupBy(value_digest(F.col("value")).alias("digest"))
             .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
             .select("first.partition", "first.offset", "first.timestamp", "copies"))
+
+
+def status_transitions(messages: DataFrame) -> DataFrame:
+    """How orders move between statuses: counts of consecutive (from, to) status values.
+
+    Each document's status sequence is the status of its insert events and the
+    ``status`` of its update events, in capture order (capture time, partition,
+    offset) over the de-duplicated messages; a value equal to the previous one is no
+    transition.  The window is partitioned by document, so one document's history
+    is the largest unit of work.
+    """
+    from pyspark.sql import Window
+
+    events = decoded_view(first_copies(messages)).withColumn(
+        "cap_ts", parse_utc_timestamp(F.col("cdc_timestamp")))
+    status = (F.when(F.col("operation") == "insert", F.col("data.status"))
+              .when((F.col("operation") == "update") & F.map_contains_key("updated_fields", "status"),
+                    F.col("updated_fields")["status"]))
+    has_status = (F.col("operation") == "insert") | (
+        (F.col("operation") == "update") & F.coalesce(F.map_contains_key("updated_fields", "status"), F.lit(False)))
+    steps = (events.where(has_status & F.col("document_key").isNotNull() & F.col("cap_ts").isNotNull())
+             .select("document_key", "cap_ts", "partition", "offset", status.alias("to_status")))
+    order = Window.partitionBy("document_key").orderBy("cap_ts", "partition", "offset")
+    moves = steps.withColumn("from_status", F.lag("to_status").over(order)).where(
+        F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return (moves.groupBy("from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("document_key").alias("documents")))

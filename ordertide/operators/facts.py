@@ -158,3 +158,19 @@ def batch_preview(landed: DataFrame, k: int = 5) -> DataFrame:
 def fact_table(landed: DataFrame) -> DataFrame:
     """The 13 fact columns of landed lines, without the file that holds them."""
     return landed.select(*FACT_COLUMNS)
+
+
+def daily_spend(fact: DataFrame) -> DataFrame:
+    """Per UTC day of order creation: lines, distinct orders and users, spend and items.
+
+    Rows without a creation time form one null day.  Distinct counts use the
+    two-phase aggregation, so a busy day is spread over many tasks.
+    """
+    day = F.to_date(F.to_utc_timestamp(F.col("created_at"), F.current_timezone())).alias("day")
+    return (fact.groupBy(day)
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.countDistinct("order_id").alias("orders"),
+                 F.countDistinct("user_id").alias("users"),
+                 F.sum("line_total").alias("spend"),
+                 F.sum("quantity").cast("bigint").alias("items"))
+            .orderBy(F.col("day").asc_nulls_last()))

@@ -300,3 +300,14 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "list_tables")
     backfill(wh, _landed(spark, data_dir))
     return wh.list_tables()
+
+
+def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.daily_spend(_fact(spark, data_dir))
+
+
+DAILY_SPEND_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT user_id) AS users, sum(line_total) AS spend, CAST(sum(quantity) AS BIGINT) AS items
+FROM order_lines GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -238,3 +238,8 @@ SELECT user_id, count(*) AS line_count, sum(quantity * price) AS total_amount,
        CAST(sum(quantity) AS BIGINT) AS total_items, max(created_at) AS last_created_at
 FROM fact GROUP BY user_id
 """
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of consecutive status changes of orders, from their insert and update events."""
+    return events.status_transitions(_messages(spark, data_dir))

@@ -239,3 +239,40 @@ def test_insert_and_update_payloads_match_python(spark, data_dir):
             else:
                 assert json.loads(got[key]) == value
         assert row["removed_fields"] == ((desc["removedFields"] or []) if desc else [])
+
+
+def test_status_transitions_match_python(spark, data_dir):
+    messages = read_table(spark, data_dir, "cdc_messages").collect()
+    first = {}
+    for m in messages:
+        key = bytes(m["value"]) if m["value"] is not None else None
+        pos = (m["timestamp"], m["partition"], m["offset"])
+        if key not in first or pos < first[key][0]:
+            first[key] = (pos, m)
+    steps = {}
+    for _, m in first.values():
+        e = brute_force.decode(m["value"])
+        if e is None or e.get("document_key") is None:
+            continue
+        ts = brute_force.parse_ts(e.get("timestamp"))
+        if ts is None:
+            continue
+        if e.get("operation") == "insert":
+            data = e.get("data") if isinstance(e.get("data"), dict) else {}
+            value = brute_force.as_str(data.get("status"))
+        elif e.get("operation") == "update" and isinstance(e.get("updated_fields"), dict) \
+                and "status" in e["updated_fields"]:
+            v = e["updated_fields"]["status"]
+            value = v if v is None or isinstance(v, str) else json.dumps(v)
+        else:
+            continue
+        steps.setdefault(e["document_key"], []).append(((ts, m["partition"], m["offset"]), value))
+    counts, docs = Counter(), {}
+    for key, seq in steps.items():
+        seq.sort(key=lambda x: x[0])
+        for (_, a), (_, b) in zip(seq, seq[1:]):
+            if a is not None and a != b:
+                counts[(a, b)] += 1
+                docs.setdefault((a, b), set()).add(key)
+    expected = [(a, b, n, len(docs[(a, b)])) for (a, b), n in counts.items()]
+    assert_same(topic.status_transitions(spark, data_dir).collect(), expected)

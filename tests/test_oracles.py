@@ -79,3 +79,8 @@ def test_heavy_user_with_a_third_of_the_rows(spark, data_root, work_dir):
                        (lines.spend_ranking, lines.SPEND_RANKING_SQL),
                        (lines.top_users, lines.TOP_USERS_SQL)]:
         assert_same(query(spark, work_dir).collect(), duckdb_rows(work_dir, ["order_lines"], sql))
+
+
+def test_daily_spend_matches_reference_sql(spark, data_dir):
+    assert_same(lines.daily_spend(spark, data_dir).collect(),
+                duckdb_rows(data_dir, ["order_lines"], lines.DAILY_SPEND_SQL))
