@@ -213,8 +213,9 @@ def status_transitions(messages: DataFrame) -> DataFrame:
 
     Each document's status sequence is the status of its insert events and the
     ``status`` of its update events, in capture order (capture time, partition,
-    offset) over the de-duplicated messages; a value equal to the previous one is no
-    transition.  The window is partitioned by document, so one document's history
+    offset) over the de-duplicated messages.  Statuses are compared trimmed and
+    upper-cased, since producers write them in mixed case; a value equal to the
+    previous one is no transition.  The window is partitioned by document, so one document's history
     is the largest unit of work.
     """
     from pyspark.sql import Window
@@ -227,7 +228,7 @@ def status_transitions(messages: DataFrame) -> DataFrame:
     has_status = (F.col("operation") == "insert") | (
         (F.col("operation") == "update") & F.coalesce(F.map_contains_key("updated_fields", "status"), F.lit(False)))
     steps = (events.where(has_status & F.col("document_key").isNotNull() & F.col("cap_ts").isNotNull())
-             .select("document_key", "cap_ts", "partition", "offset", status.alias("to_status")))
+             .select("document_key", "cap_ts", "partition", "offset", F.upper(F.trim(status)).alias("to_status")))
     order = Window.partitionBy("document_key").orderBy("cap_ts", "partition", "offset")
     moves = steps.withColumn("from_status", F.lag("to_status").over(order)).where(
         F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))

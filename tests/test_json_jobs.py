@@ -266,6 +266,7 @@ def test_status_transitions_match_python(spark, data_dir):
             value = v if v is None or isinstance(v, str) else json.dumps(v)
         else:
             continue
+        value = value.strip(" ").upper() if value is not None else None
         steps.setdefault(e["document_key"], []).append(((ts, m["partition"], m["offset"]), value))
     counts, docs = Counter(), {}
     for key, seq in steps.items():
