@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.json import OBJECT_START_PATTERN
 from ordertide.functions.timestamps import parse_utc_timestamp, run_time, seconds_between
+from ordertide.operators.ranking import with_previous
 from ordertide.schemas import ENVELOPE_DDL, FACT_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -215,11 +216,9 @@ def status_transitions(messages: DataFrame) -> DataFrame:
     ``status`` of its update events, in capture order (capture time, partition,
     offset) over the de-duplicated messages.  Statuses are compared trimmed and
     upper-cased, since producers write them in mixed case; a value equal to the
-    previous one is no transition.  The window is partitioned by document, so one document's history
-    is the largest unit of work.
+    previous one is no transition.  The previous status comes from one range sort,
+    so a document with a very long history is spread over several tasks.
     """
-    from pyspark.sql import Window
-
     events = decoded_view(first_copies(messages)).withColumn(
         "cap_ts", parse_utc_timestamp(F.col("cdc_timestamp")))
     status = (F.when(F.col("operation") == "insert", F.col("data.status"))
@@ -229,8 +228,8 @@ def status_transitions(messages: DataFrame) -> DataFrame:
         (F.col("operation") == "update") & F.coalesce(F.map_contains_key("updated_fields", "status"), F.lit(False)))
     steps = (events.where(has_status & F.col("document_key").isNotNull() & F.col("cap_ts").isNotNull())
              .select("document_key", "cap_ts", "partition", "offset", F.upper(F.trim(status)).alias("to_status")))
-    order = Window.partitionBy("document_key").orderBy("cap_ts", "partition", "offset")
-    moves = steps.withColumn("from_status", F.lag("to_status").over(order)).where(
+    moves = with_previous(steps, "document_key", ["cap_ts", "partition", "offset"], "to_status",
+                          "from_status").where(
         F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return (moves.groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("document_key").alias("documents")))

@@ -103,3 +103,23 @@ def test_time_functions_do_not_depend_on_session_zone(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == expected, zone
+
+
+def test_previous_row_across_range_partitions(spark):
+    from ordertide.operators.ranking import with_previous
+
+    # Made-up rows: one heavy key spread over many partitions, light keys, a null key.
+    rows = [("hot", i, f"v{i}") for i in range(500)] + [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z"),
+                                                         (None, 1, "n1"), (None, 2, "n2")]
+    df = spark.createDataFrame(rows, "k string, pos int, v string").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r["k"], r["pos"]): r["prev"] for r in with_previous(df, "k", ["pos"], "v", "prev").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        for before, row in zip([None] + seq, seq):
+            expected[(k, row[1])] = before[2] if before else None
+    assert got == expected
