@@ -54,6 +54,7 @@ class OrderStateTable:
         changes = (change_feed_source(records, self.database, self.collection)
                    .withColumn("bucket", self._bucket(document_key_text(F.col("documentKey._id")))))
         touched = changes.select("bucket").distinct()
+        first_load = not filesystem.exists(self.spark, self.folder)
         # The stored documents of the touched buckets, as replace records at their
         # last applied position (dynamic pruning reads only those buckets).
         previous = (self.stored().join(touched, "bucket", "left_semi")
@@ -64,22 +65,25 @@ class OrderStateTable:
                             F.col("document").alias("fullDocument"),
                             F.lit(None).cast("struct<updatedFields:string,removedFields:array<string>>")
                             .alias("updateDescription")))
-        merged = changes.drop("bucket").unionByName(previous)
+        merged = changes.drop("bucket") if first_load else changes.drop("bucket").unionByName(previous)
         folded = order_current_state(merged, self.database, self.collection)
         times = (merged.select(F.col("resume_token").alias("last_token"), F.col("cluster_time").alias("last_time"))
                  .dropDuplicates(["last_token"]))
+        # Written once to the shared checkpoint folder: the fold runs once, and the plan
+        # no longer reads the stored folder that is rewritten below.
         live = (folded.join(times, "last_token", "left")
                 .withColumn("bucket", self._bucket(F.col("document_key")))
-                .select("document_key", "document", "last_token", "last_time", "bucket"))
+                .select("document_key", "document", "last_token", "last_time", "bucket")
+                .checkpoint(eager=True))
         # A touched bucket left with no live document gets one placeholder row (null
         # key), so that overwriting it removes its old rows; readers skip placeholders.
         emptied = touched.join(live.select("bucket").distinct(), "bucket", "left_anti").select(
             F.lit(None).cast("string").alias("document_key"), F.lit(None).cast("string").alias("document"),
             F.lit(None).cast("string").alias("last_token"), F.lit(None).cast("timestamp").alias("last_time"),
             "bucket")
-        # Checkpointing cuts the plan off from the stored folder before it is rewritten.
-        new_state = live.unionByName(emptied).checkpoint(eager=True)
-        (new_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per bucket writes that bucket's file, instead of every task writing a
+        # small file into every bucket.
+        (live.unionByName(emptied).repartition(self.buckets, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.folder))
 
     def start(self, records: DataFrame, checkpoint: str, interval: str | None = "10 seconds") -> StreamingQuery:
