@@ -136,15 +136,21 @@ def change_operation_counts(records: DataFrame, database: str = DEFAULT_DATABASE
                                            & F.col("operation_type").isin(*CAPTURED_OPERATIONS), F.lit(False))))
 
 
-def change_feed_to_lines(records: DataFrame, now: Column | None = None, database: str = DEFAULT_DATABASE,
-                         collection: str = DEFAULT_COLLECTION) -> DataFrame:
-    """Fact rows straight from the change feed: inserted documents, one row per item."""
-    inserts = change_feed_source(records, database, collection).where(
-        (F.col("operationType") == "insert") & F.col("fullDocument").isNotNull())
-    doc = F.from_json(normalize_extended_json(F.col("fullDocument")), ORDER_DDL)
-    orders = inserts.select(F.explode(F.array(doc)).alias("d")).select(
+def document_lines(documents: DataFrame, document: str = "document", now: Column | None = None,
+                   normalised: bool = False) -> DataFrame:
+    """Fact rows of order documents held as JSON text, one row per item."""
+    text = F.col(document) if normalised else normalize_extended_json(F.col(document))
+    orders = documents.select(F.explode(F.array(F.from_json(text, ORDER_DDL))).alias("d")).select(
         F.col("d._id").alias("mongodb_id"), "d.order_id", "d.user_id", "d.amount", "d.status", "d.items",
         parse_utc_timestamp(F.col("d.created_at")).alias("created_at"),
         parse_utc_timestamp(F.col("d.updated_at")).alias("updated_at"),
         run_time(now).alias("processed_at"))
     return fact_rows(explode_items(orders)).select(*FACT_COLUMNS)
+
+
+def change_feed_to_lines(records: DataFrame, now: Column | None = None, database: str = DEFAULT_DATABASE,
+                         collection: str = DEFAULT_COLLECTION) -> DataFrame:
+    """Fact rows straight from the change feed: inserted documents, one row per item."""
+    inserts = change_feed_source(records, database, collection).where(
+        (F.col("operationType") == "insert") & F.col("fullDocument").isNotNull())
+    return document_lines(inserts, "fullDocument", now)

@@ -58,6 +58,13 @@ def change_feed_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.change_feed_to_lines(_records(spark, data_dir))
 
 
+def current_state_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of the live order documents, so updates and deletes reach spend."""
+    table = OrderStateTable(spark, f"{new_run_dir(spark, 'current_state_lines')}/order_state")
+    table.upsert(_records(spark, data_dir))
+    return capture.document_lines(table.view(), normalised=True)
+
+
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live documents folded from the change feed into a current-state table (deleted ones absent)."""
     table = OrderStateTable(spark, f"{new_run_dir(spark, 'order_current_state')}/order_state")

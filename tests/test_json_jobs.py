@@ -277,3 +277,17 @@ def test_status_transitions_match_python(spark, data_dir):
                 docs.setdefault((a, b), set()).add(key)
     expected = [(a, b, n, len(docs[(a, b)])) for (a, b), n in counts.items()]
     assert_same(topic.status_transitions(spark, data_dir).collect(), expected)
+
+
+def test_current_state_lines_match_python(spark, data_dir):
+    from ordertide.plans import capture as plans_capture
+
+    records = read_table(spark, data_dir, "change_records")
+    docs = brute_force.current_state([r.asDict(recursive=True) for r in records.collect()])
+    expected = []
+    for doc, _ in docs.values():
+        for _, item in brute_force._items_rows(doc):
+            expected.append(brute_force.typed_line(doc, item, brute_force.parse_ts(doc.get("created_at")),
+                                                   brute_force.parse_ts(doc.get("updated_at"))))
+    got = plans_capture.current_state_lines(spark, data_dir).drop("processed_at").collect()
+    assert_same(got, expected)
