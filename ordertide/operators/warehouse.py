@@ -235,3 +235,26 @@ def stage_pending(landed: DataFrame, ledger: DataFrame, staging_root: str) -> Da
             .join(staged_counts, "file_name")
             .where(F.col("rows") == F.col("source_rows"))
             .select("file_path", F.concat(F.lit("orders/"), F.col("file_name")).alias("staged_name"), "rows"))
+
+
+def load_latency(landed: DataFrame, ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of landing: files loaded, and the delay in seconds to their first load.
+
+    A file's delay runs from its latest processed_at to its earliest ledger
+    loaded_at; files never loaded are not counted.  Count and maximum are exact,
+    the 50th and 90th percentiles approximate.
+    """
+    from ordertide.functions.timestamps import seconds_between
+
+    landed_at = landed.groupBy("file_path").agg(F.max("processed_at").alias("landed_at"))
+    first_load = ledger.groupBy("file_path").agg(F.min("loaded_at").alias("loaded_at"))
+    delays = (landed_at.join(first_load, "file_path")
+              .select(F.to_date(F.to_utc_timestamp("landed_at", F.current_timezone())).alias("day"),
+                      seconds_between(F.col("loaded_at"), F.col("landed_at")).alias("delay")))
+    return (delays.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.percentile_approx("delay", [0.5, 0.9], accuracy).alias("q"),
+                 F.max("delay").alias("max_delay"))
+            .select("day", "files", F.col("q")[0].alias("p50_delay"), F.col("q")[1].alias("p90_delay"),
+                    "max_delay")
+            .orderBy("day"))

@@ -311,3 +311,8 @@ SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines, co
        count(DISTINCT user_id) AS users, sum(line_total) AS spend, CAST(sum(quantity) AS BIGINT) AS items
 FROM order_lines GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of landing, how long landed files waited for their first load."""
+    return warehouse.load_latency(_landed(spark, data_dir), _ledger(spark, data_dir))

@@ -213,3 +213,28 @@ def test_published_messages_are_the_envelopes_each_once(spark, data_dir):
     got = sorted(without_time(bytes(m["value"]).decode("utf-8")) for m in published)
     want = sorted(without_time(r["value"]) for r in kept.collect())
     assert got == want
+
+
+def test_load_latency_matches_python(spark, data_dir):
+    from ordertide.plans import lines as line_plans
+
+    landed = read_table(spark, data_dir, "order_lines").collect()
+    ledger = read_table(spark, data_dir, "load_ledger").collect()
+    landed_at, loaded_at = {}, {}
+    for r in landed:
+        landed_at[r["file_path"]] = max(landed_at.get(r["file_path"], r["processed_at"]), r["processed_at"])
+    for r in ledger:
+        loaded_at[r["file_path"]] = min(loaded_at.get(r["file_path"], r["loaded_at"]), r["loaded_at"])
+    per_day = {}
+    for path, t in landed_at.items():
+        if path in loaded_at:
+            per_day.setdefault(t.date(), []).append((loaded_at[path] - t).total_seconds())
+    got = {r["day"]: r for r in line_plans.load_latency(spark, data_dir).collect()}
+    assert set(got) == set(per_day)
+    for day, delays in per_day.items():
+        row = got[day]
+        assert row["files"] == len(delays)
+        assert abs(row["max_delay"] - max(delays)) < 1e-6
+        for q, name in ((0.5, "p50_delay"), (0.9, "p90_delay")):
+            share = sum(d <= row[name] + 1e-9 for d in delays) / len(delays)
+            assert share >= q
