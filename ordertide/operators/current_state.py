@@ -108,9 +108,12 @@ def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
             .where(F.col("document_key").isNotNull()))
     position = F.struct("cluster_time", "resume_token")
 
+    # One row per document: its last insert, replace or delete.  Two branches use it,
+    # so it is written once instead of shuffling every full document twice.
     resets = (recs.where(F.col("op") != "update").groupBy("document_key")
               .agg(F.max_by(F.struct("op", "fullDocument", "resume_token"), position).alias("r"),
-                   F.max(position).alias("reset_at")))
+                   F.max(position).alias("reset_at"))
+              .checkpoint(eager=True))
     live = resets.where(F.col("r.op") != "delete").select(
         "document_key", "reset_at", insert_data(F.col("r.fullDocument")).alias("base"),
         F.col("r.resume_token").alias("reset_token"))
