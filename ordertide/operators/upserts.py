@@ -42,7 +42,9 @@ def fact_upsert_changes(messages: DataFrame) -> DataFrame:
     latest = (events.where(F.col("operation") == "insert")
               .groupBy(F.col("data._id").alias("mongodb_id"))
               .agg(F.max_by(F.struct("data", F.col("cap_ts").alias("inserted_at")), position).alias("i"))
-              .select("mongodb_id", "i.data", "i.inserted_at"))
+              .select("mongodb_id", "i.data", "i.inserted_at")
+              # One row per document, used by two branches: written once.
+              .checkpoint(eager=True))
 
     changes = (events.where(F.col("operation").isin("update", "delete") & F.col("cap_ts").isNotNull())
                .join(latest.select(F.col("mongodb_id").alias("document_key"), "inserted_at"), "document_key")
