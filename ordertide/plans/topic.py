@@ -243,3 +243,37 @@ FROM fact GROUP BY user_id
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive status changes of orders, from their insert and update events."""
     return events.status_transitions(_messages(spark, data_dir))
+
+STATUS_TRANSITIONS_SQL = r"""
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+                 FROM cdc_messages) WHERE rn = 1
+), texts AS (
+  SELECT "partition", "offset", try(decode(value)) AS v FROM firsts
+), events AS (
+  SELECT * FROM texts WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+), steps AS (
+  SELECT json_extract_string(v, '$.document_key') AS document_key,
+         CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR'
+               AND regexp_full_match(json_extract_string(v, '$.timestamp'),
+                                     '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+              THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ) END AS cap_ts,
+         "partition", "offset",
+         upper(trim(CASE WHEN json_extract_string(v, '$.operation') = 'insert'
+                         THEN CASE WHEN json_type(v, '$.data.status') = 'VARCHAR'
+                                   THEN json_extract_string(v, '$.data.status') END
+                         ELSE json_extract_string(v, '$.updated_fields.status') END)) AS to_status
+  FROM events
+  WHERE json_type(v, '$.operation') = 'VARCHAR'
+    AND (json_extract_string(v, '$.operation') = 'insert'
+         OR (json_extract_string(v, '$.operation') = 'update' AND json_type(v, '$.updated_fields') = 'OBJECT'
+             AND json_exists(v, '$.updated_fields.status')))
+), ordered AS (
+  SELECT document_key, to_status,
+         lag(to_status) OVER (PARTITION BY document_key ORDER BY cap_ts, "partition", "offset") AS from_status
+  FROM steps WHERE document_key IS NOT NULL AND cap_ts IS NOT NULL
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT document_key) AS documents
+FROM ordered WHERE from_status IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status
+"""

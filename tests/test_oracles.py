@@ -84,3 +84,8 @@ def test_heavy_user_with_a_third_of_the_rows(spark, data_root, work_dir):
 def test_daily_spend_matches_reference_sql(spark, data_dir):
     assert_same(lines.daily_spend(spark, data_dir).collect(),
                 duckdb_rows(data_dir, ["order_lines"], lines.DAILY_SPEND_SQL))
+
+
+def test_status_transitions_match_reference_sql(spark, data_dir):
+    assert_same(topic.status_transitions(spark, data_dir).collect(),
+                duckdb_rows(data_dir, ["cdc_messages"], topic.STATUS_TRANSITIONS_SQL))
