@@ -238,3 +238,32 @@ def test_load_latency_matches_python(spark, data_dir):
         for q, name in ((0.5, "p50_delay"), (0.9, "p90_delay")):
             share = sum(d <= row[name] + 1e-9 for d in delays) / len(delays)
             assert share >= q
+
+
+def test_state_table_stream_equals_one_fold(spark, data_dir, work_dir):
+    import json
+
+    from ordertide.schemas import CHANGE_RECORD_DDL
+    from ordertide.streaming.state_table import OrderStateTable
+    from tests import brute_force
+
+    records = read_table(spark, data_dir, "change_records")
+    # Test input: the feed written as three files in feed-time order, one per micro-batch.
+    bounds = records.agg(F.percentile_approx("cluster_time", [0.33, 0.66]).alias("q")).first()["q"]
+    parts = [records.where(F.col("cluster_time") < F.lit(bounds[0])),
+             records.where((F.col("cluster_time") >= F.lit(bounds[0])) & (F.col("cluster_time") < F.lit(bounds[1]))),
+             records.where(F.col("cluster_time") >= F.lit(bounds[1]))]
+    source = f"{work_dir}/feed"
+    os.makedirs(source)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{work_dir}/part{i}")
+        name = next(n for n in os.listdir(f"{work_dir}/part{i}") if n.endswith(".parquet"))
+        os.link(f"{work_dir}/part{i}/{name}", f"{source}/{i:02d}-{name}")
+    stream = spark.readStream.schema(CHANGE_RECORD_DDL).option("maxFilesPerTrigger", 1).parquet(source)
+    table = OrderStateTable(spark, f"{work_dir}/state", buckets=8)
+    query = table.start(stream, f"{work_dir}/ckpt", interval=None)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    expected = brute_force.current_state([r.asDict(recursive=True) for r in records.collect()])
+    got = {r["document_key"]: (json.loads(r["document"]), r["last_token"]) for r in table.view().collect()}
+    assert got == expected
