@@ -123,3 +123,19 @@ def test_previous_row_across_range_partitions(spark):
         for before, row in zip([None] + seq, seq):
             expected[(k, row[1])] = before[2] if before else None
     assert got == expected
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, work_dir, capsys):
+    import pytest
+
+    from ordertide.__main__ import jobs, main
+
+    assert {"fact_lines", "user_summary", "warehouse_load", "stream_order_lines"} <= set(jobs())
+    assert main(["list"]) == 0
+    assert "user_summary" in capsys.readouterr().out
+    out = f"{work_dir}/count"
+    assert main(["run", "fact_row_count", "--data", f"{data_root}/sf0.01", "--out", out]) == 0
+    assert spark.read.parquet(out).first()["total_rows"] == read_table(spark, f"{data_root}/sf0.01",
+                                                                        "order_lines").count()
+    with pytest.raises(Exception):
+        main(["run", "fact_row_count", "--data", f"{data_root}/sf0.01", "--out", out])
