@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import connected_components, small_side, stored
-from ordertide.llm.words import NOT_SPACE, hash_words, mix, ragged
+from ordertide.llm.words import NOT_SPACE, hash_words, mix, pieces_of, ragged
 
 _U = np.uint64
 _STEP = 0x9E3779B97F4A7C15
@@ -98,7 +98,7 @@ def _blocks(documents: DataFrame, key: str, text: str, size: int, percent: int)
     Shingles are in the order of their hashes; a copy within the batch leaves them out.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches, 1):
             sets = shingle_sets(batch.column(1), size)
             one, two = _digests(sets)
             n = np.array([len(s) for s in sets], np.int64)
@@ -121,9 +121,10 @@ def _scatter(buckets: int):
                 first = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
                 counts, own = np.diff(np.append(first, len(own))), own[first]
                 edges = np.searchsorted(own >> _U(32), np.arange(buckets + 1, dtype=np.uint64) * _U(2**32 // buckets + 1))
-                offsets = pa.array(edges.astype(np.int32))
+                filled = np.flatnonzero(np.diff(edges))
+                offsets = pa.array(np.append(edges[filled], len(own)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(buckets)), pa.array([block.as_py()] * buckets),
+                    [pa.array(filled), pa.array([block.as_py()] * len(filled), pa.string()),
                      pa.ListArray.from_arrays(offsets, pa.array(own.view(np.int64))),
                      pa.ListArray.from_arrays(offsets, pa.array(counts))], ["bucket", "block", "shingles", "n"])
 
@@ -286,7 +287,7 @@ def jaccard_join(documents: DataFrame, key: str = "doc_id", text: str = "text",
     active = families.join(sums, "family").withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches, 0):
             own = shingle_sets(batch.column(0), size)
             offsets = pa.array(np.cumsum([0, *map(len, own)], dtype=np.int32))
             flat = pa.array(np.concatenate(own).view(np.int64) if own else np.empty(0, np.int64))

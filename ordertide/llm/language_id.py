@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.llm.frames import stored
-from ordertide.llm.words import text_bytes
+from ordertide.llm.words import pieces_of, text_bytes
 
 # Language codes by family; a code that isn't listed is a family of its own.
 FAMILIES = {
@@ -88,7 +88,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample).select(key).distinct())
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches, 0):
             found, offsets = sequences(batch.column(0))
             for row in range(batch.num_rows):
                 own = found[offsets[row]:offsets[row + 1]]
@@ -145,7 +145,7 @@ def identify(documents: DataFrame, models: dict[tuple[str, str], np.ndarray], te
         models = shared.value
         languages = sorted(a for a, b in models if a == b)
         families = sorted({family_of(x) for x in languages})
-        for batch in batches:
+        for batch in pieces_of(batches, at):
             found, offsets = sequences(batch.column(at))
             total = np.maximum(np.diff(offsets), 1)
             sums = {}

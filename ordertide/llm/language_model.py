@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import small_side, stored
-from ordertide.llm.words import text_bytes
+from ordertide.llm.words import pieces_of, text_bytes
 
 ORDER, CLASSES = 4, 40
 _SKIP = 255
@@ -73,7 +73,7 @@ def _interpolated(counts: np.ndarray) -> np.ndarray:
 def train(trusted: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
     """Log probabilities of all sequences for each language of the trusted texts; a null language is ''."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches, 0):
             codes, starts = sequences(batch.column(0))
             names = np.array(batch.column(1).to_pylist(), object)
             owner = np.repeat(names, np.diff(starts))
@@ -102,7 +102,7 @@ def perplexity(documents: DataFrame, tables: dict[str, np.ndarray], text: str =
     others = [c for c in documents.columns if c not in (text, "perplexity")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches, 0):
             codes, starts = sequences(batch.column(0))
             names = [x or "" for x in batch.column(1).to_pylist()]
             values = [float(np.exp(-shared.value[name][codes[a:b]].mean(dtype=np.float64))) if b > a and name in shared.value else None

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import stored
-from ordertide.llm.words import ALPHANUMERIC, hash_words
+from ordertide.llm.words import ALPHANUMERIC, hash_words, pieces_of
 
 # A segment ends after the text that fills it; passages are searched in blocks of this many characters.
 SEGMENT_WORDS, BLOCK_CHARS = 1_000_000, 8_000_000
@@ -31,7 +31,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     ``starts[i]`` and ``starts[i + 1]``.  Texts that are null or empty have no words.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches, 1):
             words, firsts = hash_words(batch.column(1), ALPHANUMERIC)
             low = 0
             while low < len(firsts) - 1:

@@ -7,6 +7,8 @@ words share a hash with a probability of about 2**-60.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -58,6 +60,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
+def pieces_of(batches: Iterator[pa.RecordBatch], text: int, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows whose texts (column ``text``) have about ``size`` bytes together.
+
+    Bounds the memory of what is computed from a batch; a longer text is a run of its own.
+    """
+    for batch in batches:
+        offsets, low = text_bytes(batch.column(text))[1], 0
+        while low < batch.num_rows:
+            high = max(int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1, low + 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def hash_words(column: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column, A-Z as a-z, and the index of each text's first word.
 
