@@ -34,6 +34,8 @@ _STEP = 0x9E3779B97F4A7C15
 _BLOCK = ["block", "id", "n_shingles", "one", "two", "taken", "first"]
 # One task compares about this many shingles, and one block this many sets.
 TASK_SHINGLES, BLOCK_SETS = 2_000_000, 4096
+# Shingles that are counted together.
+RANGE_SHINGLES = 500_000
 
 
 def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
@@ -172,7 +174,7 @@ def _families(blocks: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Classes that have a kept shingle in common with another, each with its family's least class."""
     total = blocks.agg(F.coalesce(F.sum(F.size("first")), F.lit(0))).first()[0]
     shared = (blocks.select("block", "first")
-              .mapInArrow(_scatter(total // TASK_SHINGLES + 8), "bucket long, block string, shingles array<long>, n array<long>")
+              .mapInArrow(_scatter(total // RANGE_SHINGLES + 8), "bucket long, block string, shingles array<long>, n array<long>")
               .groupBy("bucket").applyInArrow(_shared, "block string, shingles array<long>, n array<long>")
               .groupBy("block").agg(F.collect_list("shingles").alias("lists"), F.collect_list("n").alias("counts")))
     postings = stored(blocks.join(shared, "block").where(F.exists("lists", lambda x: F.size(x) > 0))

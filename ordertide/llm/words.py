@@ -60,7 +60,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
-def pieces_of(batches: Iterator[pa.RecordBatch], text: int, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def pieces_of(batches: Iterator[pa.RecordBatch], text: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows whose texts (column ``text``) have about ``size`` bytes together.
 
     Bounds the memory of what is computed from a batch; a longer text is a run of its own.
