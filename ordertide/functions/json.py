@@ -19,9 +19,13 @@ def is_strict_object(text: Column) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
     A byte-order mark, a trailing comma, truncation, an array or other text around the
-    object make it false; parsing into a variant is strict JSON.
+    object make it false, and so does an object with a repeated key: parsing into a
+    variant is strict JSON.  As an element of an array, the text can't hold more than
+    one value without showing it.
     """
-    return F.coalesce(looks_like_object(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(looks_like_object(text) & alone.isNotNull()
+                      & F.try_variant_get(alone, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def has_key(text: Column, key: str) -> Column:

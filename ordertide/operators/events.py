@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.json import OBJECT_START_PATTERN
+from ordertide.functions.json import is_strict_object
 from ordertide.functions.timestamps import parse_utc_timestamp, run_time, seconds_between
 from ordertide.operators.ranking import with_previous
 from ordertide.schemas import ENVELOPE_DDL, FACT_COLUMNS
@@ -29,24 +29,15 @@ def decode_events(messages: DataFrame) -> DataFrame:
     """Parse each message value against the event schema.
 
     Adds ``event`` (the typed envelope) and ``is_event``: true when the value is
-    valid UTF-8 text of one JSON object.  Null, empty, truncated, plain-text and
-    non-object values give ``is_event`` false.  The parse sits inside a generator so
+    valid UTF-8 text of one JSON object and nothing else.  Null, empty, truncated,
+    plain-text and non-object values give ``is_event`` false.  The parse sits inside a generator so
     that filters on its fields cannot be pushed below it and repeat the parse.
     """
     parsed = F.from_json(_value_text(), f"{ENVELOPE_DDL}, {CORRUPT} STRING",
-                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     decoded = messages.select("*", F.explode(F.array(parsed)).alias("event"))
-    # A syntax error nulls every field and sets the corrupt text; a wrongly typed field
-    # sets the corrupt text too but keeps the other fields.
-    all_null = F.lit(True)
-    for name in _ENVELOPE_FIELDS:
-        all_null = all_null & F.col(f"event.{name}").isNull()
     text = _value_text()
-    is_event = (F.col("value").isNotNull()
-                & F.is_valid_utf8(text)
-                & text.rlike(OBJECT_START_PATTERN)
-                & F.col("event").isNotNull()
-                & ~(F.col(f"event.{CORRUPT}").isNotNull() & all_null))
+    is_event = F.is_valid_utf8(text) & is_strict_object(text)
     return decoded.withColumn("is_event", F.coalesce(is_event, F.lit(False)))
 
 

@@ -3,14 +3,14 @@
 The landed lines carry the file that holds each row (``file_path``), from the
 ``_metadata.file_path`` of a folder read or from a table that already has it.  A
 file is pending until the ledger names it.  A load appends the pending rows to
-``orders_fact`` in a partition named by its load batch, with dynamic partition
-overwrite, so a retried load replaces its own partition instead of adding rows
-twice; the ledger gets one row per file in the same way.
+``orders_fact`` in a partition named by its load batch, then one row per file to the
+ledger.  The ledger's rows commit the load; what it doesn't name is never read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from datetime import datetime, timezone
 
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.facts import user_summary
 from ordertide.schemas import FACT_COLUMNS, FACT_DDL, LEDGER_DDL
+from ordertide.sources import filesystem
+
+log = logging.getLogger(__name__)
 
 
 def file_name(path: Column) -> Column:
@@ -112,13 +115,24 @@ class Warehouse:
                        f"USING parquet PARTITIONED BY (load_batch) LOCATION '{self.fact_dir}'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.ledger_table} ({LEDGER_DDL}, load_batch STRING) "
                        f"USING parquet PARTITIONED BY (load_batch) LOCATION '{self.ledger_dir}'")
+        for table, folder in ((self.fact_table, self.fact_dir), (self.ledger_table, self.ledger_dir)):
+            if filesystem.exists(self.spark, folder):  # find the partitions that an earlier process wrote
+                self.spark.sql(f"MSCK REPAIR TABLE {table}")
 
     def list_tables(self) -> DataFrame:
-        return self.spark.sql(f"SHOW TABLES IN {self.database}")
+        """The database's own tables; temporary views of the session are left out."""
+        return self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary")
+
+    def _loaded(self, load_batch: str | None = None) -> DataFrame:
+        """Fact rows of committed load batches: those that the ledger names."""
+        fact, ledger = self.spark.table(self.fact_table), self.spark.table(self.ledger_table)
+        if load_batch is not None:
+            fact, ledger = (t.where(F.col("load_batch") == load_batch) for t in (fact, ledger))
+        return fact.join(ledger.select("load_batch").distinct(), "load_batch", "left_semi").select(*FACT_COLUMNS)
 
     def fact(self) -> DataFrame:
         """The fact rows loaded so far, 13 columns."""
-        return self.spark.table(self.fact_table).select(*FACT_COLUMNS)
+        return self._loaded()
 
     def ledger(self) -> DataFrame:
         return self.spark.table(self.ledger_table).select("file_path", "load_id", "row_count", "loaded_at")
@@ -142,35 +156,37 @@ class Warehouse:
                               self.ledger_table, "seed")
 
     # -- loading -------------------------------------------------------------
-    def load(self, landed: DataFrame, load_batch: str | None = None) -> DataFrame:
+    def load(self, landed: DataFrame, load_batch: str | None = None, staged: DataFrame | None = None) -> DataFrame:
         """Append the rows of every pending file once and record one ledger row per file.
 
-        ``load_batch`` names the partition the rows go to; a retry of the same batch
-        overwrites it.  Without one, the batch is named by the set of pending files,
-        so rerunning after a failure between the two writes replaces the same
-        partition.  Returns the rows appended, 13 columns.
+        The ledger rows, written last, commit the load: fact rows of a batch that the
+        ledger doesn't name are never read, so a load that broke off between the two
+        writes counts as not done and its files stay pending.  ``load_batch`` names the
+        batch; one that is committed already is left as it is.  With ``staged``, only
+        files that it lists (``file_path``) are loaded.  Returns the batch's rows, 13
+        columns.
         """
+        load_batch = load_batch or f"load-{uuid.uuid4().hex}"
+        if not self.spark.table(self.ledger_table).where(F.col("load_batch") == load_batch).isEmpty():
+            return self._loaded(load_batch)
+        if staged is not None:
+            landed = landed.join(staged.select("file_path").distinct(), "file_path", "left_semi")
         pending_rows = (landed.where(F.col("file_path").endswith(".parquet"))
                         .join(_ledger_paths(self.ledger()), "file_path", "left_anti"))
         # The per-file counts are small (one row per file); checkpointing them cuts the
         # plan off from the ledger table that is written below.
         files = (pending_rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
                  .checkpoint(eager=True))
-        if load_batch is None:
-            ident = files.agg(F.count(F.lit(1)).alias("n"),
-                              F.sum(F.xxhash64("file_path").cast("decimal(38,0)")).alias("h")).first()
-            if not ident or not ident["n"]:
-                return self.fact().limit(0)
-            load_batch = f"b{ident['n']}x{abs(int(ident['h'])) % (10 ** 16):016d}"
+        if files.isEmpty():
+            return self.fact().limit(0)
         self._overwrite_batch(pending_rows.join(files.select("file_path"), "file_path", "left_semi")
                               .select(*FACT_COLUMNS), self.fact_table, load_batch)
         self._overwrite_batch(files.select("file_path",
                                            F.concat(F.lit(f"load-{load_batch}-"),
-                                                    F.substring(F.sha2("file_path", 256), 1, 12)),
+                                                    F.sha2("file_path", 256)),
                                            F.col("row_count").cast("bigint"), F.current_timestamp()),
                               self.ledger_table, load_batch)
-        return (self.spark.table(self.fact_table)
-                .where(F.col("load_batch") == load_batch).select(*FACT_COLUMNS))
+        return self._loaded(load_batch)
 
     def load_folder(self, folder: str, load_batch: str | None = None) -> DataFrame:
         """Load the pending files of a landed folder; unreadable files are skipped and stay pending.
@@ -199,8 +215,10 @@ class Warehouse:
         return self.spark.table(table)
 
     def refresh_summary(self, fact: DataFrame | None = None, now: Column | None = None) -> DataFrame:
-        """Rebuild orders_summary in full from orders_fact and switch readers to it at once."""
+        """Rebuild orders_summary in full, switch readers to it at once and log the top ten users."""
         self.publish_table("orders_summary", user_summary(self.fact() if fact is None else fact, now))
+        for row in self.summary().limit(10).toLocalIterator():
+            log.info("top user %s: %s orders, %s spent", row["user_id"], row["total_orders"], row["total_amount"])
         return self.summary()
 
     def summary(self) -> DataFrame:
@@ -217,24 +235,25 @@ def new_warehouse(spark: SparkSession, root: str, prefix: str = "etl_warehouse")
 def stage_pending(landed: DataFrame, ledger: DataFrame, staging_root: str) -> DataFrame:
     """Copy each pending file's rows to the staging root under the ``orders/`` prefix.
 
-    Rows go to ``orders/file_name=<name>/`` with the 13 fact columns; a retry
-    overwrites the same file's folder.  The staged rows are counted back, and only
-    files whose copy holds all their rows are reported as staged (ready to load).
+    Rows go to ``orders/file_name=<name>/source=<digest of the path>/`` with the 13 fact
+    columns, so files of one name in different folders stay apart; a retry overwrites
+    the same file's folder.  The staged rows are counted back, and only files whose
+    copy holds all their rows are reported as staged (ready to load).
     """
     pending = landed.join(_ledger_paths(ledger), "file_path", "left_anti").where(
         F.col("file_path").endswith(".parquet"))
     target = f"{staging_root.rstrip('/')}/orders"
-    (pending.select(*FACT_COLUMNS, file_name(F.col("file_path")).alias("file_name"))
-     .hint("rebalance", "file_name")
+    source = F.sha2("file_path", 256).alias("source")
+    (pending.select(*FACT_COLUMNS, file_name(F.col("file_path")).alias("file_name"), source)
+     .hint("rebalance", "source")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(target))
+     .partitionBy("file_name", "source").parquet(target))
     source_counts = pending.groupBy("file_path").agg(F.count(F.lit(1)).alias("source_rows"))
-    staged_counts = (landed.sparkSession.read.parquet(target).groupBy("file_name")
-                     .agg(F.count(F.lit(1)).alias("rows")))
-    return (source_counts.withColumn("file_name", file_name(F.col("file_path")))
-            .join(staged_counts, "file_name")
+    staged_counts = (landed.sparkSession.read.schema(f"{FACT_DDL}, file_name STRING, source STRING").parquet(target)
+                     .groupBy("source").agg(F.count(F.lit(1)).alias("rows")))
+    return (source_counts.select("*", source).join(staged_counts, "source")
             .where(F.col("rows") == F.col("source_rows"))
-            .select("file_path", F.concat(F.lit("orders/"), F.col("file_name")).alias("staged_name"), "rows"))
+            .select("file_path", F.concat(F.lit("orders/"), file_name(F.col("file_path"))).alias("staged_name"), "rows"))
 
 
 def load_latency(landed: DataFrame, ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -51,11 +51,23 @@ def store_orders(files: DataFrame, store_dir: str, now: Column | None = None) ->
         new_docs = docs
     new_docs.select("_id", "file_path", "document", F.col("run_ts").alias("stored_at")).write.mode(
         "append").parquet(f"{store_dir}/orders")
-    ingest.insert_changes(new_docs).write.mode("append").parquet(f"{store_dir}/changes")
-    ingest.rejected_order_files(files).write.mode("append").parquet(f"{store_dir}/quarantine")
+    # What a broken-off run left out is made up for: changes of all stored documents that
+    # have none yet, and invalid files not yet in quarantine.
+    changes = ingest.insert_changes(spark.read.parquet(f"{store_dir}/orders").withColumnRenamed("stored_at", "run_ts"))
+    _append_new(changes, f"{store_dir}/changes", "documentKey")
+    _append_new(ingest.rejected_order_files(files), f"{store_dir}/quarantine", "file_path")
     return docs.select("file_path", "_id", "document")
 
 
+def _append_new(rows: DataFrame, folder: str, key: str) -> None:
+    """Append the rows whose ``key`` the folder doesn't hold yet."""
+    spark = rows.sparkSession
+    if filesystem.exists(spark, f"{folder}/_SUCCESS"):
+        held = spark.read.schema(rows.schema).parquet(folder).select(key)
+        rows = rows.join(held, key, "left_anti").select(*rows.columns).checkpoint(eager=True)
+    rows.write.mode("append").parquet(folder)
+
+
 def order_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingest job into a new store folder; returns the documents stored."""
     return store_orders(_files(spark, data_dir), new_run_dir(spark, "order_file_ingest"))

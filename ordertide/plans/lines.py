@@ -134,9 +134,10 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(wh: warehouse.Warehouse, landed: DataFrame) -> DataFrame:
-    """One-shot load of all pending files; the summary is rebuilt when at least one loaded."""
+    """One-shot load of all pending files whose staged copy is whole; the summary is rebuilt if any loaded."""
     before = wh.ledger().select("load_id").checkpoint(eager=True)
-    wh.load(landed)
+    staged = warehouse.stage_pending(landed, wh.ledger(), f"{wh.root}/staging").checkpoint(eager=True)
+    wh.load(landed, staged=staged)
     loaded = (wh.ledger().join(before, "load_id", "left_anti")
               .select("file_path", F.col("row_count").alias("rows"))
               .checkpoint(eager=True))

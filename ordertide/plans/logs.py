@@ -45,7 +45,8 @@ def collect_logs(service_logs: DataFrame, out_dir: str,
     report = (stored.groupBy("service", "rule").agg(
         *logs.report_aggregates()).select("service", "rule", "total_lines", "kept_lines", "has_lines"))
     report.write.mode("errorifexists").parquet(f"{out_dir}/report")
-    return spark.read.parquet(f"{out_dir}/kept").select("service", "rule", "logged_at", "line")
+    kept = stored.select("rule", "logged_at", "line", "service").schema  # given, since there may be no file
+    return spark.read.schema(kept).parquet(f"{out_dir}/kept").select("service", "rule", "logged_at", "line")
 
 
 def log_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from ordertide.operators import capture
 from ordertide.operators.warehouse import new_warehouse
 from ordertide.schemas import CHANGE_RECORD_DDL, LANDED_DDL
 from ordertide.session import new_run_dir
-from ordertide.sources.tables import read_table, read_table_stream
+from ordertide.sources.tables import read_table, read_table_stream, stream_location
 from ordertide.sources.topic import as_messages, read_topic, write_topic
 from ordertide.streaming import jobs
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, folder=data_dir, file_glob="cdc_messages*.parquet", streaming=True)
+    folder, pattern = stream_location(spark, data_dir, "cdc_messages")
+    return read_topic(spark, folder=folder, file_glob=pattern, streaming=True)
 
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

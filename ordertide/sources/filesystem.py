@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def parquet_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the '.parquet' files directly in ``folder``, sorted by name."""
     fs, p = _fs(spark, folder)
@@ -25,13 +30,17 @@ def parquet_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if n.endswith(".parquet"))
 
 
-def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename ``source`` to ``target`` unless ``target`` exists; a rename is atomic per file."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, which is atomic; an error if it fails or ``target`` exists."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        return False
-    return bool(fs.rename(src, dst))
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker, or None if there is none or it was left unfinished."""
+    return next((row["value"] for row in spark.read.text(path).take(1)), None) if exists(spark, path) else None
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:

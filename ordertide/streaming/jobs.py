@@ -36,7 +36,7 @@ def _trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter
 
 def _batch_key(checkpoint: str, batch_id: int) -> str:
     """A name for one micro-batch of one query: stable across restarts on its checkpoint."""
-    return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:8]}-{batch_id:010d}"
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()}-{batch_id:010d}"
 
 
 def _overwrite_partition(df: DataFrame, key_column: str, key: str, path: str) -> None:
@@ -92,13 +92,14 @@ class OrderLinesJob:
 
     1. its statistics are written to ``batch_stats``, in a partition named by the
        batch, so a retry replaces them;
-    2. its rows are written to a hidden staging folder and the finished files are
-       moved into the unpartitioned ``lines`` folder under names made from the
-       batch id; a name that already exists is left alone;
-    3. a marker records that the batch is complete.
-
-    A replayed batch finds its marker, or its files already in place, and adds
-    nothing.  A replay carries the same rows: processed_at is the batch's
+    2. its rows are written to a hidden staging folder, and a marker records that this
+       is the batch's finished output;
+    3. the finished files are moved into the unpartitioned ``lines`` folder, and a
+       second marker records that the batch is complete.
+
+    A replayed batch that was complete adds nothing.  One that was interrupted while
+    its files were moved goes on with the rest of the same files, however the replay
+    would have split its rows.  A replay carries the same rows: processed_at is the batch's
     timestamp, which Spark keeps in the offset log, and the input offsets are the
     same.  An empty batch writes no file and no statistics row.  Undecodable
     messages go to ``quarantine`` through the Parquet file sink.
@@ -114,8 +115,12 @@ class OrderLinesJob:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = f"{self.lines_dir}/_batches/{batch_id:012d}"
+        ready = f"{self.lines_dir}/_ready/{batch_id:012d}"
         if filesystem.exists(spark, done):
             return
+        if staging := filesystem.read_marker(spark, ready):
+            self._publish(spark, staging, batch_id, done)
+            return
         batch.persist()
         try:
             if batch.isEmpty():
@@ -123,13 +128,17 @@ class OrderLinesJob:
             _overwrite_partition(facts.batch_stats(batch), "stats_batch", f"{batch_id:012d}", self.stats_dir)
             staging = f"{self.lines_dir}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
             batch.write.parquet(staging)
-            for index, part in enumerate(filesystem.parquet_files(spark, staging)):
-                filesystem.move_if_absent(
-                    spark, part, f"{self.lines_dir}/part-{batch_id:012d}-{index:05d}.snappy.parquet")
-            filesystem.write_marker(spark, done, staging)
+            filesystem.write_marker(spark, ready, staging)
+            self._publish(spark, staging, batch_id, done)
         finally:
             batch.unpersist()
 
+    def _publish(self, spark: SparkSession, staging: str, batch_id: int, done: str) -> None:
+        """Move what is left of a finished staging folder into the lines folder."""
+        for part in filesystem.parquet_files(spark, staging):
+            filesystem.move(spark, part, f"{self.lines_dir}/part-{batch_id:012d}-{part.rsplit('/', 1)[-1]}")
+        filesystem.write_marker(spark, done, staging)
+
     def start_lines(self, messages: DataFrame, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
         writer = (events.fact_lines(messages).writeStream.foreachBatch(self._write_batch)
                   .option("checkpointLocation", f"{self.checkpoints}/lines"))
