@@ -31,7 +31,7 @@ _STATE_OPERATIONS = ("insert", "replace", "update", "delete")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _set_path(doc, segments: list[str], value) -> None:
+def set_path(doc, segments: list[str], value) -> None:
     parent = _parent(doc, segments)
     if parent is None:
         return
@@ -47,7 +47,7 @@ def _set_path(doc, segments: list[str], value) -> None:
             parent.append(value)
 
 
-def _remove_path(doc, segments: list[str]) -> None:
+def remove_path(doc, segments: list[str]) -> None:
     parent = _parent(doc, segments)
     last = segments[-1]
     if isinstance(parent, dict):
@@ -82,9 +82,9 @@ def fold_changes(base: str, changes) -> str:
         if change["kind"] == 0:
             fields = json.loads(change["fields"])
             if change["path"] in fields:
-                _set_path(doc, segments, fields[change["path"]])
+                set_path(doc, segments, fields[change["path"]])
         else:
-            _remove_path(doc, segments)
+            remove_path(doc, segments)
     return json.dumps(doc, ensure_ascii=False)
 
 
@@ -93,6 +93,16 @@ def _fold_udf(base: pd.Series, changes: pd.Series) -> pd.Series:
     return pd.Series([None if b is None else fold_changes(b, c) for b, c in zip(base, changes)])
 
 
+def state_records(records: DataFrame, database: str, collection: str) -> DataFrame:
+    """The collection's records that can change a document, with the document's key as text."""
+    return (change_feed_source(records, database, collection)
+            .where(F.col("operationType").isin(*_STATE_OPERATIONS))
+            .select(document_key_text(F.col("documentKey._id")).alias("document_key"),
+                    F.col("operationType").alias("op"), "cluster_time", "resume_token",
+                    "fullDocument", "updateDescription")
+            .where(F.col("document_key").isNotNull()))
+
+
 def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
                         collection: str = DEFAULT_COLLECTION) -> DataFrame:
     """Live documents after applying each document's changes in feed order.
@@ -100,12 +110,7 @@ def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
     insert and replace set the document, update sets and then removes dotted
     paths, delete removes the document; one row per document present at the end.
     """
-    recs = (change_feed_source(records, database, collection)
-            .where(F.col("operationType").isin(*_STATE_OPERATIONS))
-            .select(document_key_text(F.col("documentKey._id")).alias("document_key"),
-                    F.col("operationType").alias("op"), "cluster_time", "resume_token",
-                    "fullDocument", "updateDescription")
-            .where(F.col("document_key").isNotNull()))
+    recs = state_records(records, database, collection)
     position = F.struct("cluster_time", "resume_token")
 
     # One row per document: its last insert, replace or delete.  Two branches use it,

@@ -59,6 +59,21 @@ def malformed_events(messages: DataFrame) -> DataFrame:
                     F.make_valid_utf8(_value_text()).alias("raw_value")))
 
 
+def quarantine_report(messages: DataFrame, prefix_bytes: int = 16) -> DataFrame:
+    """Malformed messages per UTC hour and first bytes, to spot a producer that misbehaves.
+
+    The prefix is compared as bytes and may cut a character; null values are one
+    group.  Distinct values are counted by digest, so message bodies are not shuffled.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    bad = decode_events(messages).where(~F.col("is_event")).select(
+        hour.alias("hour"), F.substring("value", 1, prefix_bytes).alias("first_bytes"),
+        value_digest(F.col("value")).alias("digest"), "timestamp")
+    return (bad.groupBy("hour", "first_bytes")
+            .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("digest").alias("distinct_values"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+
+
 def flatten_orders(messages: DataFrame, now: Column | None = None) -> DataFrame:
     """Lift order fields out of every decodable event, whatever its operation.
 

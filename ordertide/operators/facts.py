@@ -174,3 +174,35 @@ def daily_spend(fact: DataFrame) -> DataFrame:
                  F.sum("line_total").alias("spend"),
                  F.sum("quantity").cast("bigint").alias("items"))
             .orderBy(F.col("day").asc_nulls_last()))
+
+
+def bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products in one order, and how much more often than by chance (lift).
+
+    An order is one document id and holds each product once, so identical items and
+    batches landed twice count once.  Lift is 1 for products bought independently.
+    """
+    baskets = (fact.where(F.col("mongodb_id").isNotNull() & F.col("product_id").isNotNull())
+               .select("mongodb_id", "product_id").distinct())
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = baskets.agg(F.countDistinct("mongodb_id")).scalar()
+    pairs = (baskets.withColumnRenamed("product_id", "product_a")
+             .join(baskets.withColumnRenamed("product_id", "product_b"), "mongodb_id")
+             .where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+            .join(orders.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_both", "orders_a", "orders_b",
+                    (F.col("orders_both") * all_orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
+
+
+def lines_once(landed: DataFrame) -> DataFrame:
+    """Fact rows without the copies that a batch left when it landed again in other files.
+
+    Equal rows inside one file are identical items and stay, so each group of equal
+    rows keeps as many as the one file that holds most of them.
+    """
+    return (landed.groupBy(*FACT_COLUMNS, "file_path").agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy(*FACT_COLUMNS).agg(F.max("copies").alias("copies"))
+            .select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .select(*FACT_COLUMNS))

@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators.facts import user_summary
+from ordertide.operators.facts import lines_once, user_summary
 from ordertide.schemas import FACT_COLUMNS, FACT_DDL, LEDGER_DDL
 from ordertide.sources import filesystem
 
@@ -125,17 +125,26 @@ class Warehouse:
 
     def _loaded(self, load_batch: str | None = None) -> DataFrame:
         """Fact rows of committed load batches: those that the ledger names."""
-        fact, ledger = self.spark.table(self.fact_table), self.spark.table(self.ledger_table)
+        fact, ledger = self.spark.table(self.fact_table), self._commits()
         if load_batch is not None:
             fact, ledger = (t.where(F.col("load_batch") == load_batch) for t in (fact, ledger))
         return fact.join(ledger.select("load_batch").distinct(), "load_batch", "left_semi").select(*FACT_COLUMNS)
 
+    def _commits(self) -> DataFrame:
+        """Ledger rows of the batches that no rebuild has replaced.
+
+        A rebuild names each batch that it replaces in a row without a file.
+        """
+        ledger = self.spark.table(self.ledger_table)
+        replaced = ledger.where("file_path IS NULL").select(F.col("load_id").alias("load_batch"))
+        return ledger.where("file_path IS NOT NULL").join(replaced, "load_batch", "left_anti")
+
     def fact(self) -> DataFrame:
         """The fact rows loaded so far, 13 columns."""
         return self._loaded()
 
     def ledger(self) -> DataFrame:
-        return self.spark.table(self.ledger_table).select("file_path", "load_id", "row_count", "loaded_at")
+        return self._commits().select("file_path", "load_id", "row_count", "loaded_at")
 
     def _overwrite_batch(self, df: DataFrame, table: str, load_batch: str) -> None:
         """Replace one load batch's partition of ``table`` with the rows of ``df``."""
@@ -181,13 +190,33 @@ class Warehouse:
             return self.fact().limit(0)
         self._overwrite_batch(pending_rows.join(files.select("file_path"), "file_path", "left_semi")
                               .select(*FACT_COLUMNS), self.fact_table, load_batch)
-        self._overwrite_batch(files.select("file_path",
-                                           F.concat(F.lit(f"load-{load_batch}-"),
-                                                    F.sha2("file_path", 256)),
-                                           F.col("row_count").cast("bigint"), F.current_timestamp()),
-                              self.ledger_table, load_batch)
+        self.record_files(files, load_batch)
         return self._loaded(load_batch)
 
+    def record_files(self, files: DataFrame, load_batch: str, replaced: DataFrame | None = None) -> None:
+        """Write a batch's ledger rows: one per file (``file_path``, ``row_count``), one per replaced batch."""
+        rows = files.select("file_path", F.concat(F.lit(f"load-{load_batch}-"), F.sha2("file_path", 256)).alias("load_id"),
+                            F.col("row_count").cast("bigint").alias("row_count"), F.current_timestamp().alias("loaded_at"))
+        if replaced is not None:
+            rows = rows.unionByName(replaced.select(F.col("load_batch").alias("load_id"), F.current_timestamp().alias("loaded_at")),
+                                    allowMissingColumns=True).select(*rows.columns)
+        self._overwrite_batch(rows, self.ledger_table, load_batch)
+
+    def rebuild(self, landed: DataFrame) -> DataFrame:
+        """Replace all loaded rows by the landed files' lines, each once, then rebuild the summary.
+
+        Repairs a warehouse inflated by repeated batches and loads.  The new ledger rows
+        name every landed file and the batches that they replace, in one write: readers
+        see the old rows or the new ones.  Returns the new fact rows.
+        """
+        load_batch = f"rebuild-{uuid.uuid4().hex}"
+        landed = landed.where(F.col("file_path").endswith(".parquet"))
+        earlier = self.spark.table(self.ledger_table).select("load_batch").distinct().checkpoint(eager=True)
+        self._overwrite_batch(lines_once(landed), self.fact_table, load_batch)
+        self.record_files(landed.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count")), load_batch, earlier)
+        self.refresh_summary()
+        return self.fact()
+
     def load_folder(self, folder: str, load_batch: str | None = None) -> DataFrame:
         """Load the pending files of a landed folder; unreadable files are skipped and stay pending.
 

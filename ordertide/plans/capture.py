@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import capture
+from ordertide.operators import capture, order_history as history
 from ordertide.session import new_run_dir
 from ordertide.streaming.state_table import OrderStateTable
 from ordertide.sources.tables import read_table
@@ -72,6 +72,13 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.view()
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a history table of every order version with its period of validity; returns its rows."""
+    folder = f"{new_run_dir(spark, 'order_history')}/order_history"
+    history.order_history(_records(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # Reference SQL (DuckDB dialect) over a view of the change_records table.
 CHANGE_FEED_SOURCE_SQL = """
 SELECT * FROM change_records WHERE ns.db = 'etl_db' AND ns.coll = 'orders'

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import facts, warehouse
+from ordertide.operators import compaction, facts, warehouse
 from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table
 
@@ -317,3 +317,45 @@ FROM order_lines GROUP BY 1 ORDER BY 1 NULLS LAST
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of landing, how long landed files waited for their first load."""
     return warehouse.load_latency(_landed(spark, data_dir), _ledger(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, with their lift."""
+    return facts.bought_together(_fact(spark, data_dir))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT mongodb_id, product_id FROM order_lines WHERE mongodb_id IS NOT NULL AND product_id IS NOT NULL
+), orders AS (
+  SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id
+), pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+  FROM baskets a JOIN baskets b ON a.mongodb_id = b.mongodb_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       orders_both * (SELECT count(DISTINCT mongodb_id) FROM baskets) / (a.n * b.n) AS lift
+FROM pairs JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b
+"""
+
+
+def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild orders_fact from the landed files with every order line once; returns its rows."""
+    return _warehouse(spark, data_dir, "warehouse_rebuild").rebuild(_landed(spark, data_dir))
+
+
+WAREHOUSE_REBUILD_SQL = """
+WITH per_file AS (
+  SELECT mongodb_id, order_id, user_id, amount, status, product_id, product_name, quantity, price, line_total,
+         created_at, updated_at, processed_at, file_path, count(*) AS n
+  FROM order_lines WHERE suffix(file_path, '.parquet') GROUP BY ALL
+), kept AS (
+  SELECT * EXCLUDE (file_path, n), max(n) AS n FROM per_file GROUP BY ALL
+)
+SELECT * EXCLUDE (n, copy) FROM (SELECT *, unnest(range(n)) AS copy FROM kept)
+"""
+
+
+def landed_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge small landed files into few large ones; returns the merged folder's rows and load state."""
+    return compaction.compact(_landed(spark, data_dir), _warehouse(spark, data_dir, "landed_file_compaction"))

@@ -73,6 +73,13 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job_dir}/topic").select("resume_token", "key", "value")
 
 
+def change_feed_connector(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Everything a stream of change records holds of the watched collection, kept as a table."""
+    job_dir = new_run_dir(spark, "change_feed_connector")
+    jobs.await_all([jobs.start_change_copy(records, job_dir, interval=None)])
+    return spark.read.schema(CHANGE_RECORD_DDL).parquet(f"{job_dir}/changes")
+
+
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every envelope as an unkeyed UTF-8 message; returns the messages read back."""
     out = f"{new_run_dir(spark, 'event_publish')}/topic"

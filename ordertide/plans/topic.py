@@ -31,6 +31,11 @@ def malformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.malformed_events(_messages(spark, data_dir))
 
 
+def order_lines_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed messages counted per hour and first bytes."""
+    return events.quarantine_report(_messages(spark, data_dir))
+
+
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.flatten_orders(_messages(spark, data_dir))
 
@@ -204,6 +209,15 @@ WHERE value IS NULL OR try(decode(value)) IS NULL OR NOT json_valid(try(decode(v
    OR json_type(try(decode(value))) <> 'OBJECT'
 """
 
+QUARANTINE_REPORT_SQL = """
+SELECT date_trunc('hour', "timestamp") AS hour, unhex(left(hex(value), 32)) AS first_bytes, count(*) AS messages,
+       count(DISTINCT value) AS distinct_values, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM cdc_messages
+WHERE value IS NULL OR try(decode(value)) IS NULL OR NOT json_valid(try(decode(value)))
+   OR json_type(try(decode(value))) <> 'OBJECT'
+GROUP BY 1, 2
+"""
+
 PROGRESS_COUNTERS_SQL = _EVENTS_CTE + """
 SELECT (SELECT count(*) FROM cdc_messages) AS events_captured,
        (SELECT count(*) FROM events) AS events_decoded,

@@ -45,7 +45,8 @@ def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, *, bootstrap_ser
         messages = reader.parquet(folder)
     else:
         messages = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    return messages.where(F.col("topic") == topic)
+    # A folder that the capture job published to holds one topic and doesn't name it.
+    return messages.where(F.coalesce("topic", F.lit(topic)) == topic)
 
 
 def topic_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -83,6 +83,14 @@ def start_capture(records: DataFrame, job_dir: str, *, bootstrap_servers: str |
     return _trigger(writer, interval).start(f"{job_dir}/topic")
 
 
+def start_change_copy(records: DataFrame, job_dir: str, database: str = capture.DEFAULT_DATABASE,
+                      collection: str = capture.DEFAULT_COLLECTION, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
+    """Keep the watched collection's raw change records in ``job_dir/changes``, each once."""
+    writer = (capture.change_feed_source(records, database, collection).writeStream.format("parquet")
+              .option("checkpointLocation", f"{job_dir}/_checkpoints/changes"))
+    return _trigger(writer, interval).start(f"{job_dir}/changes")
+
+
 # -- order lines: topic -> landed Parquet ---------------------------------------------------
 
 class OrderLinesJob:

@@ -39,6 +39,9 @@ CASES = [
     (lines.warehouse_backfill, lines.WAREHOUSE_BACKFILL_SQL, ["order_lines", "load_ledger"]),
     (lines.staged_export, lines.STAGED_EXPORT_SQL, ["order_lines", "load_ledger"]),
     (capture.delete_payload, capture.DELETE_PAYLOAD_SQL, ["change_records"]),
+    (topic.order_lines_quarantine_report, topic.QUARANTINE_REPORT_SQL, ["cdc_messages"]),
+    (lines.bought_together, lines.BOUGHT_TOGETHER_SQL, ["order_lines"]),
+    (lines.warehouse_rebuild, lines.WAREHOUSE_REBUILD_SQL, ["order_lines"]),
     (logs.log_triage, log_ops.LOG_TRIAGE_SQL, ["service_logs"]),
     (logs.log_report, log_ops.LOG_REPORT_SQL, ["service_logs"]),
     (logs.service_rule_match, log_ops.SERVICE_RULE_MATCH_SQL, ["service_logs"]),
