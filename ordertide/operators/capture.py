@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.documents import parse_order
 from ordertide.functions.extended_json import normalize_extended_json
 from ordertide.functions.timestamps import iso_utc_text, parse_utc_timestamp, run_time
 from ordertide.operators.events import explode_items, fact_rows
-from ordertide.schemas import FACT_COLUMNS, ORDER_DDL
+from ordertide.schemas import FACT_COLUMNS
 
 DEFAULT_DATABASE = "etl_db"
 DEFAULT_COLLECTION = "orders"
@@ -140,7 +141,7 @@ def document_lines(documents: DataFrame, document: str = "document", now: Column
                    normalised: bool = False) -> DataFrame:
     """Fact rows of order documents held as JSON text, one row per item."""
     text = F.col(document) if normalised else normalize_extended_json(F.col(document))
-    orders = documents.select(F.explode(F.array(F.from_json(text, ORDER_DDL))).alias("d")).select(
+    orders = documents.select(F.explode(F.array(parse_order(text))).alias("d")).select(
         F.col("d._id").alias("mongodb_id"), "d.order_id", "d.user_id", "d.amount", "d.status", "d.items",
         parse_utc_timestamp(F.col("d.created_at")).alias("created_at"),
         parse_utc_timestamp(F.col("d.updated_at")).alias("updated_at"),

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.documents import parse_event
 from ordertide.functions.json import is_strict_object
 from ordertide.functions.timestamps import parse_utc_timestamp, run_time, seconds_between
 from ordertide.operators.ranking import with_previous
-from ordertide.schemas import ENVELOPE_DDL, FACT_COLUMNS
+from ordertide.schemas import FACT_COLUMNS
 
-CORRUPT = "_corrupt_record"
 _ENVELOPE_FIELDS = ["operation", "timestamp", "database", "collection", "document_key",
                     "data", "updated_fields", "removed_fields"]
 
@@ -33,9 +33,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     plain-text and non-object values give ``is_event`` false.  The parse sits inside a generator so
     that filters on its fields cannot be pushed below it and repeat the parse.
     """
-    parsed = F.from_json(_value_text(), f"{ENVELOPE_DDL}, {CORRUPT} STRING",
-                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    decoded = messages.select("*", F.explode(F.array(parsed)).alias("event"))
+    decoded = messages.select("*", F.explode(F.array(parse_event(_value_text()))).alias("event"))
     text = _value_text()
     is_event = F.is_valid_utf8(text) & is_strict_object(text)
     return decoded.withColumn("is_event", F.coalesce(is_event, F.lit(False)))

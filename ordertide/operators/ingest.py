@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.documents import parse_order
 from ordertide.functions.json import has_key, is_strict_object, json_string_literal
 from ordertide.functions.timestamps import iso_utc_text, parse_utc_timestamp, run_time
 from ordertide.operators.capture import DEFAULT_COLLECTION, DEFAULT_DATABASE
 from ordertide.operators.events import explode_items, fact_rows
-from ordertide.schemas import FACT_COLUMNS, ORDER_DDL
+from ordertide.schemas import FACT_COLUMNS
 
 _WS = r"[ \t\r\n]"
 
@@ -49,14 +50,10 @@ def valid_files(files: DataFrame) -> DataFrame:
     return classify_files(files).where(F.col("reason").isNull()).drop("reason")
 
 
-def _typed(content: Column) -> Column:
-    return F.from_json(content, ORDER_DDL)
-
-
 def order_file_scan(files: DataFrame) -> DataFrame:
     """Typed order rows of the valid files; fields of the wrong JSON type read as null."""
     valid = valid_files(files)
-    return valid.select("file_path", F.explode(F.array(_typed(F.col("content")))).alias("o")).select(
+    return valid.select("file_path", F.explode(F.array(parse_order(F.col("content")))).alias("o")).select(
         "file_path", "o._id", "o.order_id", "o.user_id", "o.amount", "o.status", "o.items",
         "o.created_at", "o.updated_at")
 
@@ -68,7 +65,7 @@ def document_id(file_path: Column, content: Column) -> Column:
 
 def _stamped(valid: DataFrame, now: Column | None) -> DataFrame:
     """Valid files with their own fields, the run time, key tests and the id."""
-    typed = _typed(F.col("content"))
+    typed = parse_order(F.col("content"))
     return valid.select(
         "file_path", "content", typed.alias("o"), iso_utc_text(run_time(now)).alias("run_text"),
         run_time(now).alias("run_ts"),

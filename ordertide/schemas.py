@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-# Fields of one item of an order document.
-ITEM_DDL = "product_id BIGINT, product_name STRING, quantity INT, price DOUBLE"
-ITEMS_TYPE = "ARRAY<STRUCT<product_id: BIGINT, product_name: STRING, quantity: INT, price: DOUBLE>>"
-
-# An order document as read by name; ids are 64-bit so large ids survive.
+# An order document as parsed; ids are 64-bit so large ids survive.  Text and items are
+# variants, which keep the JSON type: functions.documents turns them into columns.
 ORDER_DDL = (
-    "_id STRING, order_id BIGINT, user_id BIGINT, amount DOUBLE, status STRING, "
-    f"items {ITEMS_TYPE}, created_at STRING, updated_at STRING"
+    "_id VARIANT, order_id BIGINT, user_id BIGINT, amount DOUBLE, status VARIANT, "
+    "items ARRAY<VARIANT>, created_at VARIANT, updated_at VARIANT"
 )
 
-# A change event on the topic, with the payload of each operation.
+# A change event on the topic as parsed, with the payload of each operation.
 ENVELOPE_DDL = (
-    "operation STRING, timestamp STRING, database STRING, collection STRING, document_key STRING, "
-    "data STRUCT<_id: STRING, order_id: BIGINT, user_id: BIGINT, amount: DOUBLE, status: STRING, "
-    f"items: {ITEMS_TYPE}, created_at: STRING, updated_at: STRING>, "
-    "updated_fields MAP<STRING, STRING>, removed_fields ARRAY<STRING>"
+    "operation VARIANT, timestamp VARIANT, database VARIANT, collection VARIANT, document_key VARIANT, "
+    f"data STRUCT<{ORDER_DDL}>, updated_fields MAP<STRING, STRING>, removed_fields ARRAY<STRING>"
 )
 
 # One raw record of the document store's change feed.

@@ -185,11 +185,9 @@ def _apply(doc, segs, value, remove):
 
 
 def _items_rows(data: dict):
-    """(item_index, item) pairs of an order's items, or none when items is unusable."""
+    """(item_index, item) pairs of an order's items; an element that is no object has no fields."""
     items = data.get("items")
-    if not isinstance(items, list) or any(x is not None and not isinstance(x, dict) for x in items):
-        return []
-    return [(i, item or {}) for i, item in enumerate(items)]
+    return [(i, item if isinstance(item, dict) else {}) for i, item in enumerate(items)] if isinstance(items, list) else []
 
 
 def typed_line(data: dict, item: dict, created_at, updated_at) -> tuple:

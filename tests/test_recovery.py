@@ -112,3 +112,18 @@ def test_changes_of_stored_orders_are_made_up_for(spark, work_dir, monkeypatch):
 def test_events_are_exactly_one_object(spark, value, is_event):
     messages = spark.createDataFrame([(value,)], "value string").select(F.col("value").cast("binary"))
     assert events.decode_events(messages).first()["is_event"] is is_event
+
+
+def test_fields_of_another_json_type_are_null_and_every_item_has_a_row(spark):
+    # Made-up event with wrongly typed fields.
+    value = """{"operation": "insert", "document_key": 5, "data": {"_id": "a", "order_id": 1, "status": 7, "items": [
+        {"product_id": 1, "product_name": 7, "quantity": 2, "price": 3}, 5, null, "text",
+        {"product_id": 2.0, "product_name": "7", "quantity": 2.0, "price": "NaN"}, {"quantity": 3000000000, "price": 1e2}]}}"""
+    messages = spark.createDataFrame([(0, 0, None, value)], "partition int, offset long, timestamp timestamp, value string").withColumn(
+        "value", F.col("value").cast("binary"))
+    rows = events.explode_items(events.insert_filter(events.flatten_orders(messages))).orderBy("item_index").collect()
+    assert [(r["item"] or (None,) * 4)[:] for r in rows] == [
+        (1, None, 2, 3.0), (None,) * 4, (None,) * 4, (None,) * 4, (None, "7", None, None), (None, None, None, 100.0)]
+    assert {r["status"] for r in rows} == {None}
+    digest = events.event_digest(messages).first()
+    assert (digest["item_count"], digest["document_key"], digest["order_id"]) == (6, None, 1)
