@@ -1,9 +1,9 @@
 """Current fact rows: inserts merged with the later updates and deletes of each document.
 
-Every input is keyed: the latest insert per document, one aggregation per
-document for deletes, status and updated_at, and one per (document, item) for
-quantities.  The last value wins by (capture time, partition, offset), picked with
-``max_by`` so no document's history is ever gathered in one place.
+Each event is cut into the facts that it states about a document: its inserted order,
+its deletion, a new status, a new updated_at, a new quantity of one item.  Of each
+kind only the latest counts, by (capture time, partition, offset), so everything is an
+aggregation with map-side partials and no document's history is gathered or joined.
 """
 
 from __future__ import annotations
@@ -12,78 +12,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.timestamps import parse_utc_timestamp
-from ordertide.operators.events import decoded_view, first_copies
+from ordertide.operators.events import decode_events, value_digest
 
 _QUANTITY_PATH = r"^items\.([0-9]+)\.quantity$"
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_FACT = ["document", "kind", "item"]
 
 UPSERT_COLUMNS = ["mongodb_id", "item_index", "order_id", "user_id", "amount", "status", "product_id",
                   "product_name", "quantity", "price", "line_total", "created_at", "updated_at"]
 
 
+def stated_facts(messages: DataFrame) -> DataFrame:
+    """One row per fact that an event states about a document, in one narrow stage.
+
+    ``kind`` is order, delete, status, updated_at or quantity (of ``item``).  Changes
+    without a readable capture time or a document key state nothing.
+    """
+    event = F.col("event")
+    # Only integer quantities count, so the values are read with their JSON types.
+    typed = F.from_json(F.col("value").cast("string"), "updated_fields map<string,variant>")["updated_fields"]
+
+    def fact(kind: str, document, item=None, order=None, text=None, quantity=None):
+        return F.struct(document.alias("document"), F.lit(kind).alias("kind"),
+                        (F.lit(None).cast("int") if item is None else item).alias("item"),
+                        (F.when(F.lit(False), event["data"]) if order is None else order).alias("order"),
+                        (F.lit(None).cast("string") if text is None else text).alias("text"),
+                        (F.lit(None).cast("int") if quantity is None else quantity).alias("quantity"))
+
+    key, fields = event["document_key"], event["updated_fields"]
+    texts = [F.when(F.map_contains_key(fields, name), fact(name, key, text=fields[name]))
+             for name in ("status", "updated_at")]
+    quantities = F.transform(
+        F.filter(F.map_entries(typed), lambda e: e["key"].rlike(_QUANTITY_PATH) & (F.schema_of_variant(e["value"]) == "BIGINT")),
+        lambda e: fact("quantity", key, item=F.regexp_extract(e["key"], _QUANTITY_PATH, 1).try_cast("int"),
+                       quantity=F.try_variant_get(e["value"], "$", "int")))
+    updates = F.concat(F.array(*texts), F.coalesce(quantities, F.array()))
+    is_change = key.isNotNull() & F.col("cap_ts").isNotNull()
+    facts = (F.when(event["operation"] == "insert", F.array(fact("order", event["data"]["_id"], order=event["data"])))
+             .when(is_change & (event["operation"] == "delete"), F.array(fact("delete", key)))
+             .when(is_change & (event["operation"] == "update"), updates))
+    return (decode_events(messages).where("is_event")
+            .withColumn("cap_ts", parse_utc_timestamp(event["timestamp"]))
+            .select("cap_ts", value_digest(F.col("value")).alias("digest"),
+                    F.struct("timestamp", "partition", "offset").alias("first"), F.explode(facts).alias("f"))
+            .where("f IS NOT NULL AND (f.kind <> 'quantity' OR f.item IS NOT NULL AND f.quantity IS NOT NULL)")
+            .select("f.document", "f.kind", "f.item", "cap_ts", "digest", "first",
+                    F.struct("f.order", "f.text", "f.quantity").alias("stated")))
+
+
+def once_per_value(facts: DataFrame) -> DataFrame:
+    """Facts of republished messages once, at the position of the first copy."""
+    return (facts.groupBy(*_FACT, "cap_ts", "digest")
+            .agg(F.min("first").alias("first"), F.any_value("stated").alias("stated")))
+
+
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """The facts that can still count: of each kind, those with the latest capture time.
+
+    More facts can be added later and the result taken again: the outcome is the same
+    as over all facts at once, in whatever order and parts they come.
+    """
+    facts = once_per_value(facts)
+    latest = facts.groupBy(*_FACT).agg(F.max("cap_ts").alias("cap_ts"))
+    same = [facts[c].eqNullSafe(latest[c]) for c in (*_FACT, "cap_ts")]
+    return facts.join(latest, same, "left_semi")
+
+
+def current_rows(facts: DataFrame) -> DataFrame:
+    """One row per item of each document that is still there, from its stated facts."""
+    best = (once_per_value(facts).groupBy(*_FACT)
+            .agg(F.max_by(F.struct("cap_ts", "stated"), F.struct("cap_ts", "first.partition", "first.offset")).alias("b"))
+            .select(*_FACT, "b.cap_ts", "b.stated.*")
+            # One row per document and kind, read by two branches: written once.
+            .checkpoint(eager=True))
+
+    def of_kind(kind: str):
+        return F.any_value(F.when(F.col("kind") == kind, F.struct("cap_ts", "order", "text")), F.lit(True)).alias(f"last_{kind}")
+
+    def applies(cap_ts):
+        return cap_ts.isNotNull() & (F.col("inserted_at").isNull() | (cap_ts > F.col("inserted_at")))
+
+    documents = (best.where("kind <> 'quantity'").groupBy(F.col("document").alias("mongodb_id"))
+                 .agg(*[of_kind(kind) for kind in ("order", "delete", "status", "updated_at")])
+                 .withColumn("inserted_at", F.col("last_order.cap_ts"))
+                 .where(F.col("last_order").isNotNull() & ~applies(F.col("last_delete.cap_ts"))))
+    quantities = best.where("kind = 'quantity'").select(
+        F.col("document").alias("mongodb_id"), F.col("item").alias("item_index"),
+        F.col("cap_ts").alias("quantity_at"), F.col("quantity").alias("new_quantity"))
+    order = F.col("last_order.order")
+    rows = (documents.select("*", F.posexplode(order["items"]).alias("item_index", "line"))
+            .join(quantities, ["mongodb_id", "item_index"], "left"))
+    quantity = F.when(applies(F.col("quantity_at")), F.col("new_quantity")).otherwise(F.col("line.quantity"))
+    return rows.select(
+        "mongodb_id", "item_index", order["order_id"].alias("order_id"), order["user_id"].alias("user_id"),
+        order["amount"].alias("amount"),
+        F.when(applies(F.col("last_status.cap_ts")), F.col("last_status.text")).otherwise(order["status"]).alias("status"),
+        F.col("line.product_id").alias("product_id"), F.col("line.product_name").alias("product_name"),
+        quantity.alias("quantity"), F.col("line.price").alias("price"), (quantity * F.col("line.price")).alias("line_total"),
+        parse_utc_timestamp(order["created_at"]).alias("created_at"),
+        parse_utc_timestamp(F.when(applies(F.col("last_updated_at.cap_ts")), F.col("last_updated_at.text"))
+                            .otherwise(order["updated_at"])).alias("updated_at"))
+
+
 def fact_upsert_changes(messages: DataFrame) -> DataFrame:
-    """One row per remaining item of each document after its updates and deletes."""
-    # Quantities need the JSON type of each value, so update values are read once more
-    # with variant values and only integer quantities are kept.
-    typed = F.from_json(F.col("value").cast("string"), "updated_fields map<string,variant>")
-    quantities = F.map_filter(
-        F.transform_values(typed.getField("updated_fields"), lambda k, v: F.when(
-            F.schema_of_variant(v).isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))),
-        lambda k, v: k.rlike(_QUANTITY_PATH) & v.isNotNull())
-    # The de-duplicated, decoded events feed three branches below; they are written
-    # once to the shared checkpoint folder instead of being rebuilt for each.
-    events = (decoded_view(first_copies(messages))
-              .select("partition", "offset", "operation", "document_key", "data", "updated_fields",
-                      parse_utc_timestamp(F.col("cdc_timestamp")).alias("cap_ts"),
-                      F.when(F.col("operation") == "update", quantities).alias("quantities"))
-              .checkpoint(eager=True))
-    position = F.struct("cap_ts", "partition", "offset")
-
-    latest = (events.where(F.col("operation") == "insert")
-              .groupBy(F.col("data._id").alias("mongodb_id"))
-              .agg(F.max_by(F.struct("data", F.col("cap_ts").alias("inserted_at")), position).alias("i"))
-              .select("mongodb_id", "i.data", "i.inserted_at")
-              # One row per document, used by two branches: written once.
-              .checkpoint(eager=True))
-
-    changes = (events.where(F.col("operation").isin("update", "delete") & F.col("cap_ts").isNotNull())
-               .join(latest.select(F.col("mongodb_id").alias("document_key"), "inserted_at"), "document_key")
-               .where(F.col("cap_ts") > F.col("inserted_at")))
-
-    fields = F.col("updated_fields")
-    has_status = (F.col("operation") == "update") & F.coalesce(
-        F.map_contains_key(fields, "status"), F.lit(False))
-    has_updated_at = (F.col("operation") == "update") & F.coalesce(
-        F.map_contains_key(fields, "updated_at"), F.lit(False))
-    per_doc = changes.groupBy(F.col("document_key").alias("mongodb_id")).agg(
-        F.max((F.col("operation") == "delete").cast("int")).alias("deleted"),
-        F.max_by(F.struct(fields["status"].alias("v")), F.when(has_status, position)).alias("status_set"),
-        F.max_by(F.struct(parse_utc_timestamp(fields["updated_at"]).alias("v")),
-                 F.when(has_updated_at, position)).alias("updated_at_set"))
-
-    quantity_changes = (changes.where(F.col("operation") == "update")
-                        .select("document_key", "cap_ts", "partition", "offset",
-                                F.explode("quantities").alias("path", "q"))
-                        .select(F.col("document_key").alias("mongodb_id"),
-                                F.regexp_extract("path", _QUANTITY_PATH, 1).cast("int").alias("item_index"),
-                                "q", position.alias("pos"))
-                        .groupBy("mongodb_id", "item_index")
-                        .agg(F.max_by("q", "pos").alias("new_quantity")))
-
-    items = latest.select("mongodb_id", "data", "inserted_at",
-                          F.posexplode("data.items").alias("item_index", "item"))
-    merged = (items.join(per_doc, "mongodb_id", "left")
-              .where(F.coalesce(F.col("deleted"), F.lit(0)) == 0)
-              .join(quantity_changes, ["mongodb_id", "item_index"], "left"))
-    quantity = F.coalesce(F.col("new_quantity"), F.col("item.quantity"))
-    return merged.select(
-        "mongodb_id", F.col("item_index").cast("int"),
-        F.col("data.order_id").alias("order_id"), F.col("data.user_id").alias("user_id"),
-        F.col("data.amount").alias("amount"),
-        F.when(F.col("status_set").isNotNull(), F.col("status_set.v")).otherwise(F.col("data.status")).alias("status"),
-        F.col("item.product_id").alias("product_id"), F.col("item.product_name").alias("product_name"),
-        quantity.alias("quantity"), F.col("item.price").alias("price"),
-        (quantity * F.col("item.price")).alias("line_total"),
-        parse_utc_timestamp(F.col("data.created_at")).alias("created_at"),
-        F.when(F.col("updated_at_set").isNotNull(), F.col("updated_at_set.v"))
-        .otherwise(parse_utc_timestamp(F.col("data.updated_at"))).alias("updated_at"))
+    """One row per remaining item of each document after its updates and deletes.
+
+    An insert without a readable capture time counts as earlier than any other event.
+    """
+    return current_rows(stated_facts(messages))

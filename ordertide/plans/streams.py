@@ -65,6 +65,13 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.user_totals_view(spark, job_dir)
 
 
+def stream_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's spend over the topic as orders are inserted, changed and deleted."""
+    job_dir = new_run_dir(spark, "stream_net_spend")
+    jobs.await_all([jobs.start_net_spend(_message_stream(spark, data_dir), job_dir, interval=None)])
+    return jobs.net_spend_view(spark, job_dir)
+
+
 def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change feed to topic messages; returns the published messages with their feed position."""
     job_dir = new_run_dir(spark, "stream_capture")

@@ -21,6 +21,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files and folders directly in ``folder``, sorted; none if it doesn't exist."""
+    fs, p = _fs(spark, folder)
+    found = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in found if n[0] not in "._")
+
+
 def parquet_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the '.parquet' files directly in ``folder``, sorted by name."""
     fs, p = _fs(spark, folder)

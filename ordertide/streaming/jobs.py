@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordertide.operators import capture, events, facts
+from ordertide.operators import capture, events, facts, upserts
 from ordertide.operators.warehouse import Warehouse
 from ordertide.schemas import FACT_DDL
 from ordertide.sources import filesystem
 from ordertide.sources.topic import DEFAULT_TOPIC, as_messages, kafka_sink_options
+from ordertide.streaming.folded_log import FoldedLog
 
 DEFAULT_LINES_TRIGGER = "10 seconds"
 DEFAULT_LOAD_TRIGGER = "30 seconds"
@@ -211,12 +212,23 @@ def distinct_estimates_view(spark: SparkSession, job_dir: str) -> DataFrame:
     return latest.select("e.*")
 
 
+def _latest_totals(log: DataFrame) -> DataFrame:
+    """The latest totals of each user."""
+    latest = log.groupBy("user_id").agg(F.max_by(
+        F.struct("line_count", "total_amount", "total_items", "last_created_at", "batch"), F.col("batch")).alias("t"))
+    return latest.select("user_id", "t.*")
+
+
+def _user_totals_log(job_dir: str) -> FoldedLog:
+    return FoldedLog(f"{job_dir}/user_totals", _latest_totals)
+
+
 def start_user_totals(messages: DataFrame, job_dir: str,
                       interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
     """Running per-user lines, spend, items and latest order time, kept in the state store.
 
-    Each batch appends only the users it changed (update mode) to a changelog
-    partitioned by batch; :func:`user_totals_view` reads the latest row per user.
+    Each batch appends only the users it changed (update mode) to a log that is folded
+    from time to time; :func:`user_totals_view` reads the latest row per user.
     """
     use_rocksdb_state(messages.sparkSession)
     rows = events.fact_lines(messages)
@@ -225,25 +237,39 @@ def start_user_totals(messages: DataFrame, job_dir: str,
         F.sum("line_total").alias("total_amount"),
         F.sum("quantity").cast("bigint").alias("total_items"),
         F.max("created_at").alias("last_created_at"))
-    checkpoint = f"{job_dir}/_checkpoints/user_totals"
-    out = f"{job_dir}/user_totals"
+    log = _user_totals_log(job_dir)
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: log.append(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id))
+              .option("checkpointLocation", f"{job_dir}/_checkpoints/user_totals"))
+    return _trigger(writer, interval).start()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _overwrite_partition(batch, "batch", _batch_key(checkpoint, batch_id), out)
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+def user_totals_view(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The current totals of each user."""
+    return _user_totals_log(job_dir).read(spark).drop("batch")
+
+
+def _net_spend_log(job_dir: str) -> FoldedLog:
+    return FoldedLog(f"{job_dir}/order_facts", upserts.latest_facts)
+
+
+def start_net_spend(messages: DataFrame, job_dir: str, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
+    """Keep what events state about orders, so that spend follows updates and deletes too.
+
+    Each batch appends its facts to a log.  Facts merge in any order, so a change may
+    come before its insert and copies of a message in different batches.
+    """
+    log = _net_spend_log(job_dir)
+    writer = (upserts.stated_facts(messages).writeStream
+              .foreachBatch(lambda batch, batch_id: log.append(upserts.once_per_value(batch), batch_id))
+              .option("checkpointLocation", f"{job_dir}/_checkpoints/net_spend"))
     return _trigger(writer, interval).start()
 
 
-def user_totals_view(spark: SparkSession, job_dir: str) -> DataFrame:
-    """The current totals: the latest changelog row of each user."""
-    log = spark.read.parquet(f"{job_dir}/user_totals")
-    latest = log.groupBy("user_id").agg(F.max_by(
-        F.struct("line_count", "total_amount", "total_items", "last_created_at"), F.col("batch")).alias("t"))
-    return latest.select("user_id", "t.*")
+def net_spend_view(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Per user, the orders, spend and items of the orders as they are now."""
+    rows = upserts.current_rows(_net_spend_log(job_dir).read(spark))
+    return facts.user_summary(rows).drop("computed_at")
 
 
 # -- continuous warehouse load ------------------------------------------------------------

@@ -230,7 +230,7 @@ def fact_upsert(messages) -> list[tuple]:
             continue
         later = sorted(((e, ts, p, o) for e, ts, p, o in events
                         if e.get("operation") in ("update", "delete") and ts is not None and doc_id is not None
-                        and e.get("document_key") == doc_id and inserted_at is not None and ts > inserted_at),
+                        and e.get("document_key") == doc_id and (inserted_at is None or ts > inserted_at)),
                        key=lambda x: (x[1], x[2], x[3]))
         if any(e["operation"] == "delete" for e, *_ in later):
             continue

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ordertide.operators import events, facts, logs, warehouse
+from ordertide.operators import events, facts, logs, upserts, warehouse
 from ordertide.operators.warehouse import new_warehouse
 from ordertide.plans.lines import backfill
 from ordertide.schemas import FACT_COLUMNS, LANDED_DDL
@@ -65,6 +65,25 @@ def test_running_user_totals_equal_batch_totals(spark, data_dir, work_dir):
     assert_same(got.collect(), expected.collect())
 
 
+def test_net_spend_does_not_depend_on_batches_or_order(spark, data_dir, work_dir):
+    messages = read_table(spark, data_dir, "cdc_messages")
+    folder = f"{work_dir}/topic"
+    # The events of an order are spread over the batches, and one batch comes twice.
+    for part in (2, 1, 0, 2):
+        messages.where(F.pmod(F.xxhash64("value"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(folder)
+    log = jobs._net_spend_log(f"{work_dir}/job")
+    log.every = 2
+    stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    for number, part in enumerate((2, 1, 0, 2)):
+        batch = messages.where(F.pmod(F.xxhash64("value"), F.lit(3)) == part)
+        log.append(upserts.once_per_value(upserts.stated_facts(batch)), number)
+    expected = facts.user_summary(upserts.fact_upsert_changes(messages)).drop("computed_at").collect()
+    assert_same(jobs.net_spend_view(spark, f"{work_dir}/job").collect(), expected)
+    jobs.await_all([jobs.start_net_spend(stream, f"{work_dir}/streamed", interval=None)])
+    jobs.await_all([jobs.start_net_spend(stream, f"{work_dir}/streamed", interval=None)])
+    assert_same(jobs.net_spend_view(spark, f"{work_dir}/streamed").collect(), expected)
+
+
 def test_distinct_estimates_within_five_percent(spark, data_dir, work_dir):
     _split_topic(spark, data_dir, f"{work_dir}/source")
     jobs.await_all([jobs.start_distinct_estimates(_stream(spark, f"{work_dir}/source"), f"{work_dir}/job",
