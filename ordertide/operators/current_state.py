@@ -2,10 +2,9 @@
 
 Only what follows a document's last insert, replace or delete can matter, and a
 change to a path is superseded by any later change to that path or to one of its
-ancestors.  Both cuts are made with aggregations and joins keyed by (document,
-path), so a document with a very long history is spread over many tasks and the
-fold that finally applies the surviving changes to the document sees at most one
-change per path.  That fold is a small Arrow-batched Python helper, because
+ancestors.  The latest change of each path comes from one aggregation, so a document
+with a very long history is spread over many tasks and the fold that finally applies
+the surviving changes to the document sees at most one change per path.  That fold is a small Arrow-batched Python helper, because
 setting a dotted path inside a schemaless JSON document has no built-in
 expression.
 """
@@ -80,9 +79,7 @@ def fold_changes(base: str, changes) -> str:
     for change in ordered:
         segments = change["path"].split(".")
         if change["kind"] == 0:
-            fields = json.loads(change["fields"])
-            if change["path"] in fields:
-                set_path(doc, segments, fields[change["path"]])
+            set_path(doc, segments, json.loads(change["value"]))
         else:
             remove_path(doc, segments)
     return json.dumps(doc, ensure_ascii=False)
@@ -113,52 +110,49 @@ def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
     recs = state_records(records, database, collection)
     position = F.struct("cluster_time", "resume_token")
 
-    # One row per document: its last insert, replace or delete.  Two branches use it,
-    # so it is written once instead of shuffling every full document twice.
-    resets = (recs.where(F.col("op") != "update").groupBy("document_key")
-              .agg(F.max_by(F.struct("op", "fullDocument", "resume_token"), position).alias("r"),
-                   F.max(position).alias("reset_at"))
-              .checkpoint(eager=True))
-    live = resets.where(F.col("r.op") != "delete").select(
-        "document_key", "reset_at", insert_data(F.col("r.fullDocument")).alias("base"),
-        F.col("r.resume_token").alias("reset_token"))
-
-    updates = (recs.where(F.col("op") == "update")
-               .join(live.select("document_key", "reset_at"), "document_key")
-               .where(position > F.col("reset_at")))
+    # One row per document: its last insert, replace or delete.
+    live = (recs.where(F.col("op") != "update").groupBy("document_key")
+            .agg(F.max_by(F.struct("op", "fullDocument", "resume_token"), position).alias("r"),
+                 F.max(position).alias("reset_at"))
+            .where(F.col("r.op") != "delete")
+            .select("document_key", "reset_at", insert_data(F.col("r.fullDocument")).alias("base"),
+                    F.col("r.resume_token").alias("reset_token"))
+            # Two branches use it, so full documents are shuffled and written once.
+            .checkpoint(eager=True))
+
+    updates = recs.where(F.col("op") == "update")
     last_update = updates.groupBy("document_key").agg(F.max(position).alias("last_update"))
 
-    fields = updated_fields_text(F.col("updateDescription"))
-    set_paths = F.transform(F.map_keys(F.from_json(fields, "map<string,string>")),
-                            lambda k, i: F.struct(F.lit(0).alias("kind"), i.alias("pos"), k.alias("path")))
-    removed = F.coalesce(F.col("updateDescription.removedFields"), F.array().cast("array<string>"))
-    remove_paths = F.transform(removed, lambda k, i: F.struct(F.lit(1).alias("kind"), i.alias("pos"),
-                                                              k.alias("path")))
-    changes = (updates.select("document_key", "cluster_time", "resume_token", fields.alias("fields"),
-                              F.explode(F.concat(F.coalesce(set_paths, F.array()), remove_paths)).alias("c"))
-               .select("document_key", "cluster_time", "resume_token", "fields", "c.kind", "c.pos", "c.path")
-               .where(F.col("path").isNotNull())
-               .withColumn("seq", F.struct("cluster_time", "resume_token", "kind", "pos"))
-               # Three branches read the path changes; write them once to the shared
-               # checkpoint folder rather than re-joining and re-parsing for each.
+    fields = F.from_json(updated_fields_text(F.col("updateDescription")), "map<string,variant>")
+    set_paths = F.transform(F.map_entries(fields), lambda e, i: F.struct(
+        F.lit(0).alias("kind"), i.alias("pos"), e["key"].alias("path"), F.coalesce(F.to_json(e["value"]), F.lit("null")).alias("value")))
+    remove_paths = F.transform(F.col("updateDescription.removedFields"), lambda k, i: F.struct(
+        F.lit(1).alias("kind"), i.alias("pos"), k.alias("path"), F.lit(None).cast("string").alias("value")))
+    sequence = F.struct("cluster_time", "resume_token", "c.kind", "c.pos")
+    # The latest change of each path, combined before the shuffle; only then is it held
+    # against the document's last reset, so no history is joined.
+    changes = (updates.select("document_key", "cluster_time", "resume_token",
+                              F.explode(F.concat(F.coalesce(set_paths, F.array()), F.coalesce(remove_paths, F.array()))).alias("c"))
+               .where(F.col("c.path").isNotNull())
+               .groupBy("document_key", F.col("c.path").alias("path"))
+               .agg(F.max(sequence).alias("seq"), F.max_by("c.value", sequence).alias("value"))
+               .join(live.select("document_key", "reset_at"), "document_key")
+               .where(F.struct("seq.cluster_time", "seq.resume_token") > F.col("reset_at"))
+               .select("document_key", "path", "seq", "value")
                .checkpoint(eager=True))
 
-    # A change is dead when a later change touches its path or an ancestor path.
-    last_per_path = changes.groupBy("document_key", F.col("path").alias("prefix")).agg(
-        F.max("seq").alias("last_seq"))
+    # A change is dead when a later change touches an ancestor of its path.
     parts = F.split(F.col("path"), r"\.")
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)),
-                           lambda n: F.array_join(F.slice(parts, 1, n), "."))
-    dead = (changes.select("document_key", "seq", F.explode(prefixes).alias("prefix"))
-            .join(last_per_path, ["document_key", "prefix"])
-            .where(F.col("last_seq") > F.col("seq"))
-            .select("document_key", "seq").distinct())
-    surviving = changes.join(dead, ["document_key", "seq"], "left_anti")
-    per_doc = surviving.groupBy("document_key").agg(F.collect_list(
-        F.struct("cluster_time", "resume_token", "kind", "pos", "path", "fields")).alias("changes"))
+    ancestors = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "."))
+    later = changes.select("document_key", F.col("path").alias("ancestor"), F.col("seq").alias("later_seq"))
+    dead = (changes.where(F.size(parts) > 1).select("document_key", "path", "seq", F.explode(ancestors).alias("ancestor"))
+            .join(later, ["document_key", "ancestor"]).where(F.col("later_seq") > F.col("seq"))
+            .select("document_key", "path").distinct())
+    per_doc = (changes.join(dead, ["document_key", "path"], "left_anti").groupBy("document_key")
+               .agg(F.collect_list(F.struct("seq.*", "path", "value")).alias("changes")))
 
     state = live.join(per_doc, "document_key", "left").join(last_update, "document_key", "left")
-    last_token = F.when(F.col("last_update").isNotNull(), F.col("last_update.resume_token")).otherwise(
+    last_token = F.when(F.col("last_update") > F.col("reset_at"), F.col("last_update.resume_token")).otherwise(
         F.col("reset_token"))
     return state.select("document_key", _fold_udf(F.col("base"), F.col("changes")).alias("document"),
                         last_token.alias("last_token"))

@@ -213,7 +213,7 @@ def test_state_table_upserts_in_pieces_equal_one_fold(spark, data_dir, work_dir)
     pieces = [records.where(F.col("cluster_time") < F.lit(bounds[0])),
               records.where((F.col("cluster_time") >= F.lit(bounds[0])) & (F.col("cluster_time") < F.lit(bounds[1]))),
               records.where(F.col("cluster_time") >= F.lit(bounds[1]))]
-    table = OrderStateTable(spark, f"{work_dir}/state", buckets=8)
+    table = OrderStateTable(spark, f"{work_dir}/state", documents_per_bucket=100)
     for piece in (pieces[0], pieces[1], pieces[1], pieces[2]):
         table.upsert(piece)
     got = {r["document_key"]: (json.loads(r["document"]), r["last_token"]) for r in table.view().collect()}

@@ -279,7 +279,7 @@ def test_state_table_stream_equals_one_fold(spark, data_dir, work_dir):
         name = next(n for n in os.listdir(f"{work_dir}/part{i}") if n.endswith(".parquet"))
         os.link(f"{work_dir}/part{i}/{name}", f"{source}/{i:02d}-{name}")
     stream = spark.readStream.schema(CHANGE_RECORD_DDL).option("maxFilesPerTrigger", 1).parquet(source)
-    table = OrderStateTable(spark, f"{work_dir}/state", buckets=8)
+    table = OrderStateTable(spark, f"{work_dir}/state", documents_per_bucket=100)
     query = table.start(stream, f"{work_dir}/ckpt", interval=None)
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
