@@ -85,8 +85,9 @@ def _stream(spark, args) -> None:
         landed = (spark.readStream.schema(FACT_DDL).option("pathGlobFilter", "*.parquet").parquet(args.landed)
                   .select(F.col("_metadata.file_path").alias("file_path"), "*"))
         warehouse = Warehouse(spark, args.warehouse)
+        warehouse.load_folder(args.landed)
         queries = [stream_jobs.start_monitor_load(landed, warehouse, args.out or f"{args.warehouse}/_jobs",
-                                                  interval=args.interval or stream_jobs.DEFAULT_LOAD_TRIGGER)]
+                                                  interval=args.interval or stream_jobs.DEFAULT_LOAD_TRIGGER, folder=args.landed)]
         try:
             stream_jobs.await_all(queries)
         finally:

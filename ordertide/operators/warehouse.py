@@ -220,11 +220,21 @@ class Warehouse:
     def load_folder(self, folder: str, load_batch: str | None = None) -> DataFrame:
         """Load the pending files of a landed folder; unreadable files are skipped and stay pending.
 
-        A file that cannot be read gives no rows, so it gets no ledger row and is
-        tried again by the next load.
+        Only files that the ledger doesn't name are read.  One of which fewer rows can be
+        read than its footer tells gets no row and no ledger row, and is tried again by
+        the next load.
         """
-        from ordertide.sources.folders import read_landed_folder
-        return self.load(read_landed_folder(self.spark, folder), load_batch)
+        from ordertide.sources.folders import landed_paths, read_landed_folder
+        pending = landed_paths(self.spark, folder).join(_ledger_paths(self.ledger()), "file_path", "left_anti")
+        paths = [row["path"] for row in pending.select("path").toLocalIterator()]
+        if not paths:
+            return self.fact().limit(0)
+        landed = read_landed_folder(self.spark, paths)
+        told = landed.groupBy("file_path").agg(F.count(F.lit(1)).alias("told"))
+        # The digest makes Spark read every column; a plain count takes the footer's word.
+        found = landed.groupBy("file_path").agg(F.count(F.lit(1)).alias("found"), F.bit_xor(F.xxhash64(*FACT_COLUMNS)).alias("digest"))
+        whole = told.join(found, "file_path").where("told = found AND digest IS NOT NULL").select("file_path").checkpoint(eager=True)
+        return self.load(landed, load_batch, staged=whole)
 
     # -- summary ---------------------------------------------------------------
     def publish_table(self, name: str, df: DataFrame) -> DataFrame:

@@ -27,7 +27,13 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> Dat
                     F.col("modificationTime").alias("modified_at")))
 
 
-def read_landed_folder(spark: SparkSession, folder: str, merge_schema: bool = False,
+def landed_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed file's ``path`` and its ``file_path`` as the rows read from it carry it; contents are not read."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+            .select("path", F.col("_metadata.file_path").alias("file_path")))
+
+
+def read_landed_folder(spark: SparkSession, folder: str | list[str], merge_schema: bool = False,
                        ignore_corrupt: bool = True, recursive: bool = False) -> DataFrame:
     """Landed order lines with the file that holds each row; unreadable files are skipped.
 
@@ -40,5 +46,5 @@ def read_landed_folder(spark: SparkSession, folder: str, merge_schema: bool = Fa
               .option("recursiveFileLookup", str(recursive).lower()))
     if not merge_schema:
         reader = reader.schema(LANDED_DDL.replace("file_path STRING, ", ""))
-    frame = reader.parquet(folder)
+    frame = reader.parquet(*([folder] if isinstance(folder, str) else folder))
     return frame.select(F.col("_metadata.file_path").alias("file_path"), "*")

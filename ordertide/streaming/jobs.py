@@ -275,18 +275,23 @@ def net_spend_view(spark: SparkSession, job_dir: str) -> DataFrame:
 # -- continuous warehouse load ------------------------------------------------------------
 
 def start_monitor_load(landed: DataFrame, warehouse: Warehouse, job_dir: str,
-                       interval: str | None = DEFAULT_LOAD_TRIGGER) -> StreamingQuery:
+                       interval: str | None = DEFAULT_LOAD_TRIGGER, folder: str | None = None) -> StreamingQuery:
     """Load each new landed file into orders_fact once, polling on a processing-time trigger.
 
     ``landed`` is a stream of landed rows with their ``file_path``.  Each batch
     loads its pending files into a partition named by the batch, and the ledger
-    keeps files from loading twice across restarts; an unreadable file is left
-    pending for a later batch.
+    keeps files from loading twice across restarts.  With ``folder``, the landed folder
+    behind the stream, a batch loads all files still pending there: one that could not
+    be read stops nothing and is tried again with every later batch.
     """
     checkpoint = f"{job_dir}/_checkpoints/monitor_load"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        warehouse.load(batch, load_batch=_batch_key(checkpoint, batch_id))
+        key = _batch_key(checkpoint, batch_id)
+        if folder:
+            warehouse.load_folder(folder, load_batch=key)
+        else:
+            warehouse.load(batch, load_batch=key)
 
     writer = landed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()

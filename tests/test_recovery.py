@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators import events, warehouse
 from ordertide.plans import ingest as ingest_plans
 from ordertide.plans import streams, topic
-from ordertide.schemas import LANDED_DDL
+from ordertide.schemas import FACT_DDL, LANDED_DDL
 from ordertide.sources import filesystem
+from ordertide.streaming import jobs
 from ordertide.streaming.jobs import OrderLinesJob
 
 NOW = dt.datetime(2024, 3, 1)
@@ -127,3 +129,31 @@ def test_fields_of_another_json_type_are_null_and_every_item_has_a_row(spark):
     assert {r["status"] for r in rows} == {None}
     digest = events.event_digest(messages).first()
     assert (digest["item_count"], digest["document_key"], digest["order_id"]) == (6, None, 1)
+
+
+def test_a_file_that_breaks_halfway_loads_once_it_is_repaired(spark, work_dir):
+    folder = os.path.join(work_dir, "landed")
+    os.makedirs(folder)
+    rows = spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("mongodb_id"), F.col("id").alias("order_id"))
+    table = rows.toArrow()
+
+    def land(name, broken=False):
+        path = os.path.join(folder, name)
+        pq.write_table(table, path, row_group_size=5000)
+        if broken:  # deliberately corrupted for the test: the third row group can't be decompressed
+            with open(path, "r+b") as file:
+                file.seek(pq.ParquetFile(path).metadata.row_group(2).column(0).data_page_offset)
+                file.write(b"\xff" * 2000)
+
+    def monitor():
+        landed = spark.readStream.schema(FACT_DDL).parquet(folder).select(F.col("_metadata.file_path").alias("file_path"), "*")
+        jobs.start_monitor_load(landed, wh, f"{work_dir}/job", interval=None, folder=folder).awaitTermination()
+        return wh.fact().count(), wh.ledger().count()
+
+    wh = warehouse.new_warehouse(spark, f"{work_dir}/warehouse")
+    land("a.parquet")
+    land("b.parquet", broken=True)
+    assert monitor() == (20000, 1)
+    land("b.parquet")
+    land("c.parquet")
+    assert monitor() == (60000, 3)
