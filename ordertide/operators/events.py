@@ -223,15 +223,18 @@ def status_transitions(messages: DataFrame) -> DataFrame:
     previous one is no transition.  The previous status comes from one range sort,
     so a document with a very long history is spread over several tasks.
     """
-    events = decoded_view(first_copies(messages)).withColumn(
-        "cap_ts", parse_utc_timestamp(F.col("cdc_timestamp")))
+    events = decoded_view(messages).withColumn("cap_ts", parse_utc_timestamp(F.col("cdc_timestamp")))
     status = (F.when(F.col("operation") == "insert", F.col("data.status"))
               .when((F.col("operation") == "update") & F.map_contains_key("updated_fields", "status"),
                     F.col("updated_fields")["status"]))
     has_status = (F.col("operation") == "insert") | (
         (F.col("operation") == "update") & F.coalesce(F.map_contains_key("updated_fields", "status"), F.lit(False)))
     steps = (events.where(has_status & F.col("document_key").isNotNull() & F.col("cap_ts").isNotNull())
-             .select("document_key", "cap_ts", "partition", "offset", F.upper(F.trim(status)).alias("to_status")))
+             # Copies of a message count once, at the first one's position; only its status is shuffled.
+             .groupBy(value_digest(F.col("value")).alias("digest"))
+             .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+                  F.any_value(F.struct("document_key", "cap_ts", F.upper(F.trim(status)).alias("to_status"))).alias("step"))
+             .select("step.*", "first.partition", "first.offset"))
     moves = with_previous(steps, "document_key", ["cap_ts", "partition", "offset"], "to_status",
                           "from_status").where(
         F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
