@@ -22,7 +22,8 @@ BLOCK = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
     "h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINER = frozenset("article body div main section td".split())
-# Elements that never hold main text, and the same told by a word of the class, id or role.
+ARTICLE = ("article", "main")
+# Elements that never hold main text, and names (a class, id or role) of elements that seldom do.
 OTHER = frozenset(
     "aside button datalist dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
@@ -35,20 +36,24 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class _Lines(HTMLParser):
-    """Lines of a page outside boilerplate: text, number of tags, and the containers around it."""
+    """Lines of a page: pieces of text, number of tags, and the element that holds each.
+
+    Containers and elements named like boilerplate are numbered; ``parent`` has the one around each.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, container, whether it's boilerplate
+        self.open: list[tuple[str, int, bool]] = []  # name, numbered element, whether it never holds main text
         self.parent = [0]
-        self.lines: list[tuple[str, int, int]] = []
-        self.words: list[str] = []
+        self.articles: set[int] = set()
+        self.suspects: set[int] = set()  # named like boilerplate
+        self.lines: list[tuple[list[tuple[str, int]], int, int]] = []
+        self.words: list[tuple[str, int]] = []
         self.tags = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self.words).split())
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
+        if any(not text.isspace() for text, _ in self.words):
+            self.lines.append((self.words, self.tags, self.open[-1][1] if self.open else 0))
         self.words, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -58,20 +63,23 @@ class _Lines(HTMLParser):
             if any(x[0] == "p" for x in self.open[-8:]):
                 self._close({"p"})
         elif tag == "br":
-            self.words.append(" ")
+            self.handle_data(" ")
         if tag in _CLOSES:
             self._close(_CLOSES[tag], {"ul", "ol", "dl", "table"})
         if tag in VOID:
             return
         _, inside, other = self.open[-1] if self.open else ("", 0, False)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        article = any(x[0] in ("article", "main") for x in self.open)
-        other = other or tag in OTHER or (tag == "header" and not article) or (
-            tag not in ("html", "body", "article", "main") and bool(OTHER_NAMES.search(names))) or (
-            any(k == "hidden" for k, _ in attrs))
-        if tag in CONTAINER:
+        article = any(x[0] in ARTICLE for x in self.open)
+        other = other or tag in OTHER or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
+        suspect = tag not in ("html", "body", *ARTICLE) and bool(OTHER_NAMES.search(names))
+        if tag in CONTAINER or suspect:
             self.parent.append(inside)
             inside = len(self.parent) - 1
+            if suspect:
+                self.suspects.add(inside)
+            elif tag in ARTICLE and not other:
+                self.articles.add(inside)
         self.open.append((tag, inside, other))
 
     def _close(self, tags: set[str], within: set[str] | frozenset[str] = CONTAINER) -> None:
@@ -95,7 +103,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.words.append(data)
+            self.words.append((data, self.open[-1][1] if self.open else 0))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` of any kind, as browsers do."""
@@ -104,7 +112,10 @@ class _Lines(HTMLParser):
 
 
 def dense_lines(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
-    """Which lines lie in dense regions: Gaussian-smoothed ratios, split into two clusters by their means."""
+    """Which lines lie in dense regions: Gaussian-smoothed ratios, split into two clusters by their means.
+
+    Smoothing lowers the first and last lines of a region; they belong to it if their own ratio is high.
+    """
     reach = int(3 * width)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / width) ** 2)
     smooth = np.convolve(ratios, kernel / kernel.sum(), "full")[reach:reach + len(ratios)]
@@ -114,28 +125,56 @@ def dense_lines(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
         if not len(low) or edge == (moved := (high.mean() + low.mean()) / 2):
             break
         edge = moved
-    return smooth >= edge
+    dense = np.pad(smooth >= edge, 1)
+    return dense[1:-1] | ((dense[:-2] | dense[2:]) & (ratios >= edge))
+
+
+def _within(parent: list[int], tops: set[int]) -> list[bool]:
+    """For each element, whether it is one of ``tops`` or lies in one; outer elements come first."""
+    inside = [0 in tops] + [False] * (len(parent) - 1)
+    for i in range(1, len(parent)):
+        inside[i] = i in tops or inside[parent[i]]
+    return inside
+
+
+def _held(parent: list[int], lines: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters that each element holds, with all elements in it: in dense lines, and in all lines."""
+    sizes = np.array([len(text) for text, _, _ in lines], float)
+    dense = dense_lines(sizes / np.array([max(tags, 1) for _, tags, _ in lines]))
+    held = np.zeros((2, len(parent)))
+    for row, values in zip(held, (np.where(dense, sizes, 0), sizes)):
+        np.add.at(row, [at for _, _, at in lines], values)
+    for i in range(len(parent) - 1, 0, -1):
+        held[:, parent[i]] += held[:, i]
+    return held[0], held[1]
 
 
 def main_text(html: str) -> str:
-    """The lines of the smallest element that holds nearly all dense text, one per row; empty if there is none."""
+    """The lines of the article, one per row; empty if there is none.
+
+    These are all lines in ``article`` and ``main`` elements if nearly all dense text
+    lies there, else those of the smallest element with all dense text.
+    """
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser._end_line()
-    if not parser.lines:
+    parent, articles, suspects = parser.parent, parser.articles, parser.suspects
+
+    def lines(dropped: set[int]) -> list[tuple[str, int, int]]:
+        out = _within(parent, dropped)
+        found = [(" ".join("".join(text for text, at in words if not out[at]).split()), tags, at) for words, tags, at in parser.lines]
+        return [line for line in found if line[0]]
+
+    of_article = _within(parent, articles)
+    if not (found := lines(suspects)):
         return ""
-    sizes = np.array([len(text) for text, _, _ in parser.lines], float)
-    dense = dense_lines(sizes / np.array([max(tags, 1) for _, tags, _ in parser.lines]))
-    held = np.zeros(len(parser.parent))
-    np.add.at(held, [inside for _, _, inside in parser.lines], np.where(dense, sizes, 0))
-    for i in range(len(held) - 1, 0, -1):
-        held[parser.parent[i]] += held[i]
-    best = max(np.flatnonzero(held >= 0.8 * held[0]).tolist())  # inner elements come later
-    inside = [False] * len(held)
-    for i in range(len(held)):
-        inside[i] = i == best or (i > 0 and inside[parser.parent[i]])
-    return "\n".join(text for text, _, at in parser.lines if inside[at])
+    dense, _ = _held(parent, found)
+    if sum(dense[x] for x in articles if not of_article[parent[x]]) >= 0.8 * dense[0]:
+        inside = of_article
+    else:
+        inside = _within(parent, {max(np.flatnonzero(dense >= dense[0]).tolist())})  # inner elements come later
+    return "\n".join(text for text, _, at in found if inside[at])
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
