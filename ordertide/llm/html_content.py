@@ -3,7 +3,8 @@
 The standard library's parser streams a page's tags and text.  They form lines, one for
 each block element, with a ratio of text to tags; ratios are smoothed with a Gaussian
 and split into two clusters.  The dense cluster shows which element holds the article;
-all of that element's lines are the result, short ones too.
+all of that element's lines are the result, short ones too.  Elements named like
+boilerplate are left out, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ OTHER = frozenset(
     "aside button datalist dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
 OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|dialog|disqus|"
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|dialog|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?!\S)", re.I)
 # A start tag ends an open element of these kinds, as browsers do.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -154,6 +155,8 @@ def main_text(html: str) -> str:
 
     These are all lines in ``article`` and ``main`` elements if nearly all dense text
     lies there, else those of the smallest element with all dense text.
+    An element named like boilerplate is kept if it holds more text of articles than
+    there is outside such elements or, on a page without articles, most dense text.
     """
     parser = _Lines()
     parser.feed(html)
@@ -166,7 +169,20 @@ def main_text(html: str) -> str:
         found = [(" ".join("".join(text for text, at in words if not out[at]).split()), tags, at) for words, tags, at in parser.lines]
         return [line for line in found if line[0]]
 
+    def around(element: int) -> list[int]:
+        found = [element]
+        while found[-1]:
+            found.append(parent[found[-1]])
+        return found
+
     of_article = _within(parent, articles)
+    if suspects and (found := lines(set())):
+        named = _within(parent, suspects)
+        free = sum(len(text) for text, _, at in found if of_article[at] and not named[at])
+        holders = {x for article in articles for x in around(article)}
+        if not free or suspects & holders:
+            dense, size = _held(parent, found)
+            suspects = {x for x in suspects if (size[x] <= free if x in holders else free or dense[x] <= dense[0] / 2)}
     if not (found := lines(suspects)):
         return ""
     dense, _ = _held(parent, found)
