@@ -3,6 +3,8 @@
 A value that stands after a credential word is judged by what it would cost to guess:
 the cheapest way to cut it into common words, dates, repeats, keyboard walks and
 characters tried one by one.  "password: welcome1" is cheap; a random string isn't.
+Common words are those of the texts themselves, ranked by how many texts have them, so
+that "the secret is keeping calm" gives nothing away.
 """
 
 from __future__ import annotations
@@ -10,10 +12,12 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -37,7 +41,9 @@ KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmno
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
 _RANKS = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, _RANKS))
+# Words of the texts: the commonest ones, this many at most (about 10 MB).
+WORDS, _LONGEST = 100_000, 24
+_WORD = re.compile(rf"\b[^\W\d_]{{3,{_LONGEST}}}\b")
 _UNLEET = str.maketrans("@4310$57!", "aaeiosstl")
 _NEXT = {pair: step for row in KEY_ROWS for step in (1, -1) for pair in zip(row[::step], row[::step][1:])}
 
@@ -47,7 +53,29 @@ def _brute(char: str) -> float:
     return 1.0 if char.isdigit() else math.log10(26) if char.isalpha() else math.log10(33)
 
 
-def guess_cost(value: str) -> float:
+def word_costs(documents: DataFrame, text: str = "text", words: int = WORDS) -> dict[str, float]:
+    """Decimal digits of the guesses that each common word takes, by its rank among the words of all texts.
+
+    A word counts once a text, and only where it isn't the value after a credential
+    word.  Words of a single text are left out: they may be secrets themselves.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for value in batch.column(0):
+                lower = (value.as_py() or "").lower()
+                if any(hint in lower for hint in _HINTS):
+                    lower = CONTEXT.sub(" ", lower)
+                found.update(set(_WORD.findall(lower)))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    ranked = (documents.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .where("n > 1").orderBy(F.desc("n"), "word").limit(words).select("word").toArrow()["word"].to_pylist())
+    costs = {word: math.log10(rank + 1) for rank, word in enumerate(ranked, 1)}
+    return costs | {word: min(cost, costs.get(word, cost)) for word, cost in _RANKS.items()}
+
+
+def guess_cost(value: str, words: dict[str, float] = _RANKS) -> float:
     """Decimal digits of the guesses a value takes: the cheapest cut into guessable parts.
 
     Every part costs its own guesses and half a digit for where it starts, except
@@ -66,8 +94,8 @@ def guess_cost(value: str) -> float:
         start = best[i] + 0.5
         offer(i + 1, best[i] + _brute(value[i]))
         for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            rank = _RANKS.get(lower[i:j])
-            if rank is None and (rank := _RANKS.get(plain[i:j])) is not None:
+            rank = words.get(lower[i:j])
+            if rank is None and (rank := words.get(plain[i:j])) is not None:
                 rank += 0.3  # a letter written as a digit or sign
             if rank is not None:
                 offer(j, start + rank + 0.3 * (value[i:j] != lower[i:j]))
@@ -86,7 +114,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str, least_cost: float = 8.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, least_cost: float = 8.0, words: dict[str, float] = _RANKS) -> list[tuple[int, int, str]]:
     """(start, kind's place in KINDS, end) of every secret, in that order; code points, end exclusive.
 
     Base kinds are pattern matches.  ``guess`` marks a value after a credential word
@@ -97,7 +125,7 @@ def find_secrets(text: str, least_cost: float = 8.0) -> list[tuple[int, int, str
     lower = text.lower()
     if any(hint in lower for hint in _HINTS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= least_cost]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], words) >= least_cost]
     return sorted(found)
 
 
@@ -110,12 +138,14 @@ def scan_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
     of all kinds, joined likewise).  A null text counts as empty, which has none.
     Repeated rows are scanned each; other columns are not read.
     """
+    words = documents.sparkSession.sparkContext.broadcast(word_costs(documents, text))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: list[list[int]] = [[], [], [], []]
             digests, spans = [], []
             for value in batch.column(1):
-                found = find_secrets(value.as_py() or "", least_cost)
+                found = find_secrets(value.as_py() or "", least_cost, words.value)
                 for kind in range(4):
                     counts[kind].append(sum(x[1] == kind for x in found))
                 named = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in found]
@@ -137,10 +167,11 @@ def redact_secrets(documents: DataFrame, text: str = "text", least_cost: float =
     Secrets that overlap or touch give one mark.
     """
     at = documents.columns.index(text)
+    words = documents.sparkSession.sparkContext.broadcast(word_costs(documents, text))
 
     def clean(value: str | None) -> str | None:
         parts, done = [], 0
-        for start, _, end in find_secrets(value or "", least_cost):
+        for start, _, end in find_secrets(value or "", least_cost, words.value):
             if start > done or not parts:
                 parts += [value[done:start], mark]
             done = max(done, end)
