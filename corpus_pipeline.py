@@ -27,8 +27,14 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are null, empty or without letters; fill in a missing ``lang``."""
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents that are null, empty or without letters; fill in a missing ``lang``.
+
+    If no document has a ``lang`` to learn from, it stays null.
+    """
+    models = train(docs)
+    if not models:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, models).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
