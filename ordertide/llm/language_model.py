@@ -1,117 +1,143 @@
 """Text quality from a Kneser-Ney language model of trusted text.
 
-The model predicts each character from the three before it, over 40 classes of
-characters, so a language's whole table has a fixed size.  Every batch of trusted texts
-counts its own sequences; the counts are sharded by language and sequence and added
-up, and each language becomes one table of log probabilities, with modified
-Kneser-Ney discounts and interpolated lower orders.  A text's perplexity comes from
-joining its sequences with its language's table, and is compared with a quantile of
-the trusted texts in that language.
+The model predicts each word from the one before it.  Spark counts the words and word
+pairs of all trusted texts, so the model grows with them.  Every word and pair gets a
+weight such that the log probability of a text is the sum of the weights of its own:
+each text's words and pairs are counted, joined with the weights by their hashes, and
+added up.  The commonest ones are sent to all tasks instead, which spares the join the
+bulk of the rows and its largest groups.  A text's perplexity is compared with a
+quantile of the trusted texts in its language.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import small_side, stored
-from ordertide.llm.words import pieces_of, text_bytes
-
-ORDER, CLASSES = 4, 40
-_SKIP = 255
-# a-z are 0 to 25; then capitals, digits, spaces, line ends, sentence marks, other signs; the second
-# byte of a longer character falls into one of 8 classes, its other bytes are left out.
-_CLASS = np.full(256, 31, np.uint8)
-_CLASS[ord("a"):ord("z") + 1] = np.arange(26)
-_CLASS[ord("A"):ord("Z") + 1] = 26
-_CLASS[ord("0"):ord("9") + 1] = 27
-_CLASS[[0x20, 0x09]], _CLASS[[0x0A, 0x0D]] = 28, 29
-_CLASS[list(b".,;:'-?")] = 30
-_CLASS[0x80:0xC0] = 32 + np.arange(64) % 8
-_CLASS[0xC0:] = _SKIP
-
-
-def sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence of ORDER classes that ends at each character, and each text's first; texts start after line ends."""
-    data, offsets = text_bytes(column)
-    found = _CLASS[data]
-    kept = found != _SKIP
-    starts = np.append(0, np.cumsum(kept))[offsets]
-    pad = ORDER - 1
-    spread = np.full(int(starts[-1]) + pad * len(column), 29, np.int32)
-    spots = np.arange(starts[-1]) + pad * (np.repeat(np.arange(len(column)), np.diff(starts)) + 1)
-    spread[spots] = found[kept]
-    codes = sum(spread[spots - k] * CLASSES ** k for k in range(ORDER)) if len(spots) else np.empty(0, np.int32)
-    return codes, starts
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last class of every sequence given the others, from the counts of all sequences.
-
-    Lower orders count in how many different sequences theirs occurs.  Each order takes
-    a discount off its counts, by whether they are 1, 2 or more, and gives it to the
-    order below; the lowest gives it to all classes alike.
-    """
-    return _interpolated(counts.reshape((CLASSES,) * ORDER)).ravel()
+from ordertide.llm.words import NOT_SPACE, hash_words, mix, pieces_of
+
+# The commonest words and pairs, whose weights all tasks get (8 MB).
+COMMON = 500_000
+# Signs are words of their own, as are characters of scripts without spaces.
+_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]|[^\pL\pN\pM\s\x7f]+)"
+_EDGE = np.uint64(1)  # stands before the first word and after the last
+
+
+def word_pairs(texts: pa.Array, languages: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word and of the one before it, and the text they are in; the end of a text is a word too."""
+    cased = pc.replace_substring_regex(texts, "([A-Z])", "\\1\x7f")  # word hashes take A-Z as a-z
+    words, starts = hash_words(pc.replace_substring_regex(cased, _APART, r" \1 "), NOT_SPACE)
+    row = np.repeat(np.arange(len(texts)), np.diff(starts) + 1)
+    line = np.full(len(row) + 1, _EDGE)
+    line[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(starts)) + 1] = words
+    seeds = {x: int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in set(languages)}
+    seed = np.array([seeds[x] for x in languages], np.uint64)[row]
+    return mix(line[:-1] ^ seed).view(np.int64), mix(line[1:] ^ seed).view(np.int64), row
+
+
+def pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)).view(np.int64)
 
 
-def _interpolated(counts: np.ndarray) -> np.ndarray:
-    below = _interpolated((counts > 0).sum(0)) if counts.ndim > 1 else np.full(CLASSES, 1 / CLASSES)
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    share = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
-    taken = np.minimum(discounts[np.minimum(counts, 3)], counts)
-    total = counts.sum(-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    return np.where(total > 0, (counts - taken) / seen + taken.sum(-1, keepdims=True) / seen * below, below)
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where the rows of sorted columns change."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
 
 
-def train(trusted: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
-    """Log probabilities of all sequences for each language of the trusted texts; a null language is ''."""
+def train(trusted: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The weights of all words and pairs of the trusted texts (``text``, ``lang``), and an unknown word's by language.
+
+    Returns per word and pair: ``gram`` (its hash), ``weight`` (for a word, what it has
+    over an unknown one), ``n`` (occurrences) and ``texts`` (how many have it).
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, 0):
-            codes, starts = sequences(batch.column(0))
-            names = np.array(batch.column(1).to_pylist(), object)
-            owner = np.repeat(names, np.diff(starts))
-            for name in sorted(set(names)):
-                found = np.bincount(codes[owner == name], minlength=1)
-                at = np.flatnonzero(found)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(found[at])],
-                                                 ["lang", "sequence", "n"])
-
-    def fit(table: pa.Table) -> pa.Table:
-        counts = np.zeros(CLASSES ** ORDER, np.int64)
-        counts[table["sequence"].to_numpy()] = table["n"].to_numpy()
-        return pa.table({"lang": table["lang"][:1], "table": pa.array(
-            [np.log(kneser_ney(counts)).astype(np.float32).tobytes()], pa.binary())})
-
-    fitted = (trusted.select(text, F.coalesce(language, F.lit("")).alias("lang"))
-              .mapInArrow(count, "lang string, sequence long, n long")
-              .groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
-              .groupBy("lang").applyInArrow(fit, "lang string, table binary"))
-    return {row["lang"]: np.frombuffer(row["table"], np.float32) for row in fitted.toLocalIterator()}
-
-
-def perplexity(documents: DataFrame, tables: dict[str, np.ndarray], text: str = "text", language: str = "lang") -> DataFrame:
-    """``documents`` with ``text`` replaced by its ``perplexity``; null if it's empty or its language has no table."""
-    shared = documents.sparkSession.sparkContext.broadcast(tables)  # 10 MB a language
-    others = [c for c in documents.columns if c not in (text, "perplexity")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces_of(batches, 0):
-            codes, starts = sequences(batch.column(0))
-            names = [x or "" for x in batch.column(1).to_pylist()]
-            values = [float(np.exp(-shared.value[name][codes[a:b]].mean(dtype=np.float64))) if b > a and name in shared.value else None
-                      for name, a, b in zip(names, starts[:-1].tolist(), starts[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(values, pa.float64())], [*others, "perplexity"])
+            names = batch.column(1).to_pylist()
+            before, word, row = word_pairs(batch.column(0), names)
+            for first, gram in ((np.zeros_like(word), word), (before, pair_hash(before, word))):
+                order = np.lexsort((row, gram))
+                at = np.flatnonzero(_runs(gram[order]))
+                texts = np.add.reduceat(_runs(gram[order], row[order]).astype(np.int64), at)
+                one = order[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names).take(pa.array(row[one])), pa.array(gram[one]), pa.array(first[one]), pa.array(word[one]),
+                     pa.array(np.diff(np.append(at, len(order)))), pa.array(texts)], ["lang", "gram", "before", "word", "n", "texts"])
+
+    counts = stored(trusted.select("text", "lang").mapInArrow(
+        count, "lang string, gram long, before long, word long, n long, texts long")
+        .groupBy("lang", "gram", "before", "word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "word_counts")
+    pairs, words = counts.where("before <> 0"), counts.where("before = 0")
+
+    def discount(n: str):
+        once, twice = F.count_if(F.col(n) == 1), F.count_if(F.col(n) == 2)
+        return F.greatest(F.least(once / F.greatest(once + 2 * twice, F.lit(1)), F.lit(0.9)), F.lit(0.1))
+
+    kinds = stored(pairs.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("kinds")), "words_before")
+    totals = pairs.groupBy("lang").agg(discount("n").alias("d2")).join(kinds.groupBy("lang").agg(
+        discount("kinds").alias("d1"), F.sum("kinds").alias("pairs"), F.count(F.lit(1)).alias("words")), "lang")
+    totals = stored(totals.withColumn("unknown", F.expr("d1 * words / pairs / (words + 1)")), "language_totals")
+    # What a word hands on to the lower order as the one before, and its own probability there.
+    following = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("followed"), F.count(F.lit(1)).alias("followers"))
+    single = stored(words.join(kinds.drop("lang"), "word").join(following, "word").join(F.broadcast(totals), "lang").select(
+        "gram", "word", "n", "texts", "followed", "d2", "unknown", F.expr("(kinds - d1) / pairs + unknown").alias("p"),
+        F.expr("d2 * followers / followed").alias("left")), "word_weights")
+    double = (pairs.select("gram", "before", "word", "n", "texts")
+              .join(single.select("word", "p"), "word")
+              .join(single.select(F.col("word").alias("before"), "followed", "left", "d2"), "before")
+              .select("gram", F.expr("ln(((n - d2) / followed + left * p) / (left * p))").alias("weight"), "n", "texts"))
+    weights = single.select("gram", F.expr("ln(p * left / unknown)").alias("weight"), "n", "texts").unionByName(double)
+    return stored(weights, "weights"), {r["lang"]: float(np.log(r["unknown"])) for r in totals.toLocalIterator()}
+
+
+def perplexity(documents: DataFrame, weights: DataFrame, unknown: dict[str, float]) -> DataFrame:
+    """``row`` and ``perplexity`` of all documents (``row``, ``text``, ``lang``, ``trusted``) in languages of the model.
+
+    What only one trusted text has counts as unknown in trusted texts, so that these
+    are judged like texts that the model has not seen.
+    """
+    top = weights.where("texts > 1").orderBy(F.desc("n"), "gram").limit(COMMON).select("gram", "weight").toArrow()
+    order = np.argsort(top["gram"].to_numpy())
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (np.append(top["gram"].to_numpy()[order], np.iinfo(np.int64).max), np.append(top["weight"].to_numpy()[order], 0.0)))
 
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.select(*others).schema)
-    return (documents.select(F.col(text).alias("_text"), F.col(language).alias("_language"), *others)
-            .mapInArrow(score, f"{kinds}perplexity double"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = shared.value
+        names = ["row", "gram", "n", "trusted", "total", "length"]
+        for batch in pieces_of(batches, 0):
+            languages = batch.column(1).to_pylist()
+            before, word, row = word_pairs(batch.column(0), languages)
+            length = np.bincount(row, minlength=batch.num_rows)
+            total = length * np.array([unknown[x] for x in languages])
+            for gram in (word, pair_hash(before, word)):
+                spot = np.searchsorted(known, gram)
+                common = known[spot] == gram
+                total += np.bincount(row, np.where(common, values[spot], 0), batch.num_rows)
+                gram, own = gram[~common], row[~common]
+                order = np.lexsort((gram, own))
+                at = np.flatnonzero(_runs(gram[order], own[order]))
+                one, none = order[at], pa.nulls(len(at), pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(2).take(pa.array(own[one])), pa.array(gram[one]), pa.array(np.diff(np.append(at, len(order)))),
+                     batch.column(3).take(pa.array(own[one])), none, none.cast(pa.int64())], names)
+            none = pa.nulls(batch.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(2), none, none, batch.column(3), pa.array(total), pa.array(length)], names)
+
+    found = stored(documents.where(F.col("lang").isin(list(unknown))).select("text", "lang", "row", "trusted").mapInArrow(
+        count, "row long, gram long, n long, trusted boolean, total double, length long"), "text_words")
+    rare = (found.where("gram is not null").join(weights.select("gram", "weight", "texts"), "gram")
+            .where("texts > 1 or not trusted").groupBy("row").agg(F.sum(F.col("n") * F.col("weight")).alias("total")))
+    return (found.where("gram is null").select("row", "total", "length")
+            .unionByName(rare.withColumn("length", F.lit(0).cast("long")))
+            .groupBy("row").agg(F.round(F.exp(-F.sum("total") / F.sum("length")), 6).alias("perplexity")))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
@@ -120,15 +146,19 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id",
 
     ``trusted`` holds the keys of the texts to learn from; the threshold is the given
     quantile of their perplexities.  A text is good up to the threshold.  A null or
-    empty text has no perplexity and isn't good; one in a language without trusted
+    blank text has no perplexity and isn't good; one in a language without trusted
     texts has none either, but passes, since nothing speaks against it.
     """
     keys = trusted.select(key).distinct()
     keys = small_side(keys, keys.count()).withColumn("trusted", F.lit(True))
-    texts = documents.select(key, F.col(language).alias("lang"), F.col(text).alias("text"))
-    tables = train(texts.join(keys, key, "left_semi"))
-    judged = stored(perplexity(texts.withColumn("empty", F.coalesce(F.length("text") == 0, F.lit(True))), tables), "perplexities")
-    limits = (judged.join(keys, key, "left_semi").groupBy(F.col("lang").alias("of"))
+    # Rows with the same key, language and text share a number, and so a perplexity.
+    texts = (documents.select(key, F.col(language).alias("lang"), F.col(text).alias("text")).join(keys, key, "left")
+             .withColumn("trusted", F.coalesce("trusted", F.lit(False))).withColumn("row", F.xxhash64(key, "lang", "text"))
+             .withColumn("empty", ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))))
+    filled = texts.where(~F.col("empty")).withColumn("lang", F.coalesce("lang", F.lit("")))
+    scores = perplexity(filled, *train(filled.where("trusted")))
+    judged = stored(texts.drop("text").join(scores, "row", "left"), "perplexities")
+    limits = (judged.where("trusted").groupBy(F.col("lang").alias("of"))
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
     return judged.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         key, "lang", "perplexity", "threshold",
