@@ -80,10 +80,10 @@ def text_features(text: str, weights: dict[str, float]) -> list[float]:
             float(sum(words[i] in known for i in disguised)), math.log1p(len(words))]
 
 
-def _sample(labelled: DataFrame, key: str, label: str, sample: int) -> DataFrame:
+def _sample(labels: DataFrame, key: str, label: str, sample: int) -> DataFrame:
     """``key`` and ``label`` of up to ``sample`` rows of each label, chosen by hash."""
     order = [F.xxhash64(key), F.col(key)]
-    parts = [labelled.where(F.col(label) == value).select(key, label).distinct().orderBy(*order).limit(sample) for value in (0, 1)]
+    parts = [labels.where(F.col(label) == value).select(key, label).distinct().orderBy(*order).limit(sample) for value in (0, 1)]
     return parts[0].unionByName(parts[1])
 
 
@@ -150,10 +150,11 @@ class ToxicityModel:
     lexicon words as they are in new texts.  A fourth of the texts is kept for the calibration.
     """
 
-    def __init__(self, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE):
-        chosen = _sample(labelled.where(F.col(text).isNotNull()), key, label, sample)
-        # At most 2 * sample keys: small enough to send to all executors.
-        texts = stored(labelled.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
+    def __init__(self, documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                 sample: int = SAMPLE):
+        # At most 2 * sample keys: small enough to send to all executors, so that texts stay where they are.
+        chosen = F.broadcast(_sample(labels, key, label, sample))
+        texts = stored(documents.select(key, F.col(text).alias("text")).where("text IS NOT NULL").join(chosen, key)
                        .select("text", F.col(label).cast("double").alias("label"), (F.crc32(F.concat(F.lit("fold"), F.col(key).cast("string"))
                                                                                             .cast("binary")) % 8).cast("int").alias("part"))
                        .withColumn("fold", F.col("part") % 2), "toxicity_texts")
@@ -190,7 +191,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     toxic texts, or none, every score is their share.
     """
     known = labels.where(F.col(label).isin(0, 1) & ~F.coalesce(held_out(key), F.lit(True))).select(key, label).dropDuplicates([key])
-    model = ToxicityModel(documents.select(key, text).join(known, key), key, text, label)
+    model = ToxicityModel(documents, known, key, text, label)
     return model.score(documents.select(key, text), text).select(
         key, F.coalesce(held_out(key), F.lit(True)).alias("held_out"), "score",
         F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"))
