@@ -50,6 +50,12 @@ def plain_datetime_text(ts: Column) -> Column:
         fraction == 0, whole).otherwise(F.concat(whole, F.lit("."), F.date_format(wall, "SSSSSS")))
 
 
+def utc_month(ts: Column) -> Column:
+    """The first moment of an instant's UTC month."""
+    wall = _utc_wall_clock(ts)
+    return F.make_timestamp(F.year(wall), F.month(wall), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Signed seconds from ``earlier`` to ``later``, with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -111,18 +111,22 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create the database, the fact table and the ledger if absent; existing ones are kept."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.fact_table} ({FACT_DDL}, load_batch STRING) "
-                       f"USING parquet PARTITIONED BY (load_batch) LOCATION '{self.fact_dir}'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.ledger_table} ({LEDGER_DDL}, load_batch STRING) "
-                       f"USING parquet PARTITIONED BY (load_batch) LOCATION '{self.ledger_dir}'")
-        for table, folder in ((self.fact_table, self.fact_dir), (self.ledger_table, self.ledger_dir)):
-            if filesystem.exists(self.spark, folder):  # find the partitions that an earlier process wrote
-                self.spark.sql(f"MSCK REPAIR TABLE {table}")
+        self.batch_table("orders_fact", FACT_DDL)
+        self.batch_table("load_ledger", LEDGER_DDL)
 
     def list_tables(self) -> DataFrame:
         """The database's own tables; temporary views of the session are left out."""
         return self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary")
 
+    def batch_table(self, name: str, ddl: str) -> str:
+        """Create a table that is written batch by batch, if absent; returns its full name."""
+        folder, table = f"{self.root}/{name}", f"{self.database}.{name}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, load_batch STRING) "
+                       f"USING parquet PARTITIONED BY (load_batch) LOCATION '{folder}'")
+        if filesystem.exists(self.spark, folder):  # find the partitions that an earlier process wrote
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
+        return table
+
     def _loaded(self, load_batch: str | None = None) -> DataFrame:
         """Fact rows of committed load batches: those that the ledger names."""
         fact, ledger = self.spark.table(self.fact_table), self._commits()
@@ -139,14 +143,23 @@ class Warehouse:
         replaced = ledger.where("file_path IS NULL").select(F.col("load_id").alias("load_batch"))
         return ledger.where("file_path IS NOT NULL").join(replaced, "load_batch", "left_anti")
 
-    def fact(self) -> DataFrame:
-        """The fact rows loaded so far, 13 columns."""
-        return self._loaded()
+    def fact(self, load_batches: DataFrame | None = None) -> DataFrame:
+        """The fact rows loaded so far, 13 columns, or only those of some committed ``load_batches``.
+
+        Rows of other batches aren't read: the batch names prune the table's partitions.
+        """
+        if load_batches is None:
+            return self._loaded()
+        return self.spark.table(self.fact_table).join(load_batches, "load_batch", "left_semi").select(*FACT_COLUMNS)
+
+    def load_batches(self) -> DataFrame:
+        """Names (``load_batch``) of the committed loads that hold fact rows."""
+        return self._commits().select("load_batch").where("load_batch <> 'seed'").distinct()
 
     def ledger(self) -> DataFrame:
         return self._commits().select("file_path", "load_id", "row_count", "loaded_at")
 
-    def _overwrite_batch(self, df: DataFrame, table: str, load_batch: str) -> None:
+    def write_batch(self, df: DataFrame, table: str, load_batch: str) -> None:
         """Replace one load batch's partition of ``table`` with the rows of ``df``."""
         # The frame's own session runs the insert: inside a streaming batch it is a
         # clone whose temporary views the warehouse's session cannot see.
@@ -159,9 +172,15 @@ class Warehouse:
         finally:
             session.catalog.dropTempView(view)
 
+    def read_batch(self, table: str, load_batch: str) -> DataFrame:
+        """The rows of one batch of ``table``, which stay readable after the table has dropped it."""
+        name = table.split(".", 1)[1]
+        columns = self.spark.table(table).drop("load_batch").schema
+        return self.spark.read.schema(columns).parquet(f"{self.root}/{name}/load_batch={load_batch}")
+
     def seed_ledger(self, ledger: DataFrame) -> None:
         """Start from an existing ledger, such as the one of an earlier loader."""
-        self._overwrite_batch(ledger.select("file_path", "load_id", "row_count", "loaded_at"),
+        self.write_batch(ledger.select("file_path", "load_id", "row_count", "loaded_at"),
                               self.ledger_table, "seed")
 
     # -- loading -------------------------------------------------------------
@@ -188,7 +207,7 @@ class Warehouse:
                  .checkpoint(eager=True))
         if files.isEmpty():
             return self.fact().limit(0)
-        self._overwrite_batch(pending_rows.join(files.select("file_path"), "file_path", "left_semi")
+        self.write_batch(pending_rows.join(files.select("file_path"), "file_path", "left_semi")
                               .select(*FACT_COLUMNS), self.fact_table, load_batch)
         self.record_files(files, load_batch)
         return self._loaded(load_batch)
@@ -200,7 +219,7 @@ class Warehouse:
         if replaced is not None:
             rows = rows.unionByName(replaced.select(F.col("load_batch").alias("load_id"), F.current_timestamp().alias("loaded_at")),
                                     allowMissingColumns=True).select(*rows.columns)
-        self._overwrite_batch(rows, self.ledger_table, load_batch)
+        self.write_batch(rows, self.ledger_table, load_batch)
 
     def rebuild(self, landed: DataFrame) -> DataFrame:
         """Replace all loaded rows by the landed files' lines, each once, then rebuild the summary.
@@ -212,7 +231,7 @@ class Warehouse:
         load_batch = f"rebuild-{uuid.uuid4().hex}"
         landed = landed.where(F.col("file_path").endswith(".parquet"))
         earlier = self.spark.table(self.ledger_table).select("load_batch").distinct().checkpoint(eager=True)
-        self._overwrite_batch(lines_once(landed), self.fact_table, load_batch)
+        self.write_batch(lines_once(landed), self.fact_table, load_batch)
         self.record_files(landed.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count")), load_batch, earlier)
         self.refresh_summary()
         return self.fact()
@@ -246,6 +265,8 @@ class Warehouse:
         version = f"{self.root}/{name}/v={_stamp()}-{uuid.uuid4().hex[:6]}"
         df.write.mode("error").parquet(version)
         table = f"{self.database}.{name}"
+        if self._kind(table) == "VIEW":
+            self.spark.sql(f"DROP VIEW {table}")
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             self.spark.catalog.refreshTable(table)
@@ -253,6 +274,16 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
         return self.spark.table(table)
 
+    def _kind(self, table: str) -> str | None:
+        return self.spark.catalog.getTable(table).tableType if self.spark.catalog.tableExists(table) else None
+
+    def publish_view(self, name: str, sql: str) -> None:
+        """Make ``name`` a view; a table of that name leaves the catalog, and its files stay."""
+        table = f"{self.database}.{name}"
+        if self._kind(table) not in (None, "VIEW"):
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {sql}")
+
     def refresh_summary(self, fact: DataFrame | None = None, now: Column | None = None) -> DataFrame:
         """Rebuild orders_summary in full, switch readers to it at once and log the top ten users."""
         self.publish_table("orders_summary", user_summary(self.fact() if fact is None else fact, now))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.functions.timestamps import utc_month
 from ordertide.operators import compaction, facts, warehouse
+from ordertide.operators.summary_upkeep import SummaryUpkeep
+from ordertide.schemas import SUMMARY_DDL
 from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table
 
@@ -152,6 +155,34 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.refresh_summary(_fact(spark, data_dir))
 
 
+def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending files month by month, keeping orders_summary up to date; returns what each load changed.
+
+    The warehouse starts with the files that the ledger names.  A file belongs to the UTC
+    month of its latest batch.  One row per load and user with rows in it.
+    """
+    landed, ledger = _landed(spark, data_dir), _ledger(spark, data_dir)
+    wh = warehouse.new_warehouse(spark, new_run_dir(spark, "incremental_summary"))
+    upkeep = SummaryUpkeep(wh)
+    wh.load(landed.join(ledger.select("file_path").distinct(), "file_path", "left_semi"))
+    upkeep.update()
+    return load_by_month(wh, upkeep, landed)
+
+
+def load_by_month(wh: warehouse.Warehouse, upkeep: SummaryUpkeep, landed: DataFrame) -> DataFrame:
+    """Load the pending files in one load per month, ascending; returns the summary rows that each load changed."""
+    months = (landed.where(F.col("file_path").endswith(".parquet")).groupBy("file_path")
+              .agg(utc_month(F.max("processed_at")).alias("load_month"))
+              .join(wh.ledger(), "file_path", "left_anti").checkpoint(eager=True))
+    changes = wh.spark.createDataFrame([], f"load_month TIMESTAMP, {SUMMARY_DDL}")
+    # One row per calendar month with pending files.
+    for month in months.select(F.unix_seconds("load_month").alias("s")).distinct().orderBy("s").toLocalIterator():
+        load_month = F.timestamp_seconds(F.lit(month["s"]))
+        wh.load(landed, staged=months.where(F.col("load_month") == load_month))
+        changes = changes.unionByName(upkeep.update().select(load_month.alias("load_month"), "*"))
+    return changes.drop("computed_at")
+
+
 def staged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each pending landed file under the staging root's orders/ prefix."""
     root = new_run_dir(spark, "staged_export")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.operators import capture, events, facts, upserts
+from ordertide.operators.summary_upkeep import SummaryUpkeep
 from ordertide.operators.warehouse import Warehouse
 from ordertide.schemas import FACT_DDL
 from ordertide.sources import filesystem
@@ -275,14 +276,16 @@ def net_spend_view(spark: SparkSession, job_dir: str) -> DataFrame:
 # -- continuous warehouse load ------------------------------------------------------------
 
 def start_monitor_load(landed: DataFrame, warehouse: Warehouse, job_dir: str,
-                       interval: str | None = DEFAULT_LOAD_TRIGGER, folder: str | None = None) -> StreamingQuery:
+                       interval: str | None = DEFAULT_LOAD_TRIGGER, folder: str | None = None,
+                       summary: SummaryUpkeep | None = None) -> StreamingQuery:
     """Load each new landed file into orders_fact once, polling on a processing-time trigger.
 
     ``landed`` is a stream of landed rows with their ``file_path``.  Each batch
     loads its pending files into a partition named by the batch, and the ledger
     keeps files from loading twice across restarts.  With ``folder``, the landed folder
     behind the stream, a batch loads all files still pending there: one that could not
-    be read stops nothing and is tried again with every later batch.
+    be read stops nothing and is tried again with every later batch.  With ``summary``,
+    orders_summary follows every load.
     """
     checkpoint = f"{job_dir}/_checkpoints/monitor_load"
 
@@ -292,6 +295,8 @@ def start_monitor_load(landed: DataFrame, warehouse: Warehouse, job_dir: str,
             warehouse.load_folder(folder, load_batch=key)
         else:
             warehouse.load(batch, load_batch=key)
+        if summary:
+            summary.update()
 
     writer = landed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()

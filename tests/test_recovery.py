@@ -46,17 +46,17 @@ def test_a_replayed_load_batch_changes_nothing(spark, work_dir):
 
 def test_a_load_broken_off_before_its_ledger_rows_is_done_again(spark, work_dir, monkeypatch):
     wh = warehouse.new_warehouse(spark, work_dir)
-    write = wh._overwrite_batch
+    write = wh.write_batch
 
     def only_facts(df, table, load_batch):
         if table == wh.ledger_table:
             raise RuntimeError("stopped")
         write(df, table, load_batch)
 
-    monkeypatch.setattr(wh, "_overwrite_batch", only_facts)
+    monkeypatch.setattr(wh, "write_batch", only_facts)
     with pytest.raises(RuntimeError):
         wh.load(_landed(spark, "a.parquet"))
-    monkeypatch.setattr(wh, "_overwrite_batch", write)
+    monkeypatch.setattr(wh, "write_batch", write)
     wh.load(_landed(spark, "a.parquet", "b.parquet"))
     assert _count(wh) == (4, 2)
 
