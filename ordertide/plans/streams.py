@@ -8,12 +8,15 @@ stream wrote.  The same functions take a processing-time interval for a live run
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordertide.functions.timestamps import utc_instant
 from ordertide.operators import capture
 from ordertide.operators.warehouse import new_warehouse
 from ordertide.schemas import CHANGE_RECORD_DDL, LANDED_DDL
 from ordertide.session import new_run_dir
-from ordertide.sources.tables import read_table, read_table_stream, stream_location
+from ordertide.sources.tables import read_table, read_table_stream, stream_location, table_path
+from ordertide.sources.token_feed import read_from_token, saved_token
 from ordertide.sources.topic import as_messages, read_topic, write_topic
 from ordertide.streaming import jobs
 
@@ -80,6 +83,34 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job_dir}/topic").select("resume_token", "key", "value")
 
 
+def token_before(records: DataFrame, moment: str) -> str | None:
+    """The greatest resume token of the records committed before a UTC ``moment``."""
+    return records.where(F.col("cluster_time") < utc_instant(F.lit(moment))).agg(F.max("resume_token")).first()[0]
+
+
+def capture_resume(spark: SparkSession, data_dir: str, saved: str | None = None, down_since: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Go on with capture behind a saved feed position; returns what was published since.
+
+    Without a ``saved`` token it is the last one from before ``down_since``.
+    """
+    saved = saved or token_before(read_table(spark, data_dir, "change_records"), down_since)
+    return capture_from(spark, table_path(data_dir, "change_records"), new_run_dir(spark, "capture_resume"), saved)
+
+
+def capture_from(spark: SparkSession, feed: str, job_dir: str, saved: str | None) -> DataFrame:
+    """Publish the envelopes of all records behind ``saved``, or behind where ``job_dir`` left off.
+
+    Returns the position, operation and document key of each message of this run.
+    """
+    before = saved_token(spark, f"{job_dir}/_checkpoints/capture") or saved or ""
+    jobs.await_all([jobs.start_capture(read_from_token(spark, feed, saved), job_dir, interval=None)])
+    value = F.col("value").cast("string")
+    return (spark.read.schema("resume_token STRING, key BINARY, value BINARY").parquet(f"{job_dir}/topic")
+            .where(F.col("resume_token") > before)
+            .select("resume_token", F.get_json_object(value, "$.operation").alias("operation"),
+                    F.get_json_object(value, "$.document_key").alias("document_key")))
+
+
 def change_feed_connector(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Everything a stream of change records holds of the watched collection, kept as a table."""
     job_dir = new_run_dir(spark, "change_feed_connector")
