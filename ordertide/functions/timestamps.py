@@ -50,6 +50,11 @@ def plain_datetime_text(ts: Column) -> Column:
         fraction == 0, whole).otherwise(F.concat(whole, F.lit("."), F.date_format(wall, "SSSSSS")))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant."""
+    return F.to_date(_utc_wall_clock(ts))
+
+
 def utc_month(ts: Column) -> Column:
     """The first moment of an instant's UTC month."""
     wall = _utc_wall_clock(ts)

@@ -302,28 +302,34 @@ def new_warehouse(spark: SparkSession, root: str, prefix: str = "etl_warehouse")
     return Warehouse(spark, root, database=f"{prefix}_{digest}")
 
 
+def staged_names(files: DataFrame) -> DataFrame:
+    """Where each file (``file_path``) is staged: under its name, or its whole path if files of several folders share the name."""
+    named = files.select("file_path", file_name(F.col("file_path")).alias("name"))
+    shared = named.groupBy("name").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    path = F.regexp_replace("file_path", "^/", "")
+    return named.join(shared, "name").select("file_path", F.concat(F.lit("orders/"), F.when(F.col("shared"), path).otherwise(F.col("name"))).alias("staged_name"))
+
+
 def stage_pending(landed: DataFrame, ledger: DataFrame, staging_root: str) -> DataFrame:
     """Copy each pending file's rows to the staging root under the ``orders/`` prefix.
 
-    Rows go to ``orders/file_name=<name>/source=<digest of the path>/`` with the 13 fact
-    columns, so files of one name in different folders stay apart; a retry overwrites
-    the same file's folder.  The staged rows are counted back, and only files whose
-    copy holds all their rows are reported as staged (ready to load).
+    Rows go to ``orders/staged_name=<name>/source=<digest of the path>/`` with the 13 fact
+    columns, so no copy replaces that of another file; a retry overwrites the same file's
+    folder.  The staged rows are counted back, and only files whose copy holds all their
+    rows are reported as staged (ready to load).
     """
-    pending = landed.join(_ledger_paths(ledger), "file_path", "left_anti").where(
-        F.col("file_path").endswith(".parquet"))
+    files = pending_files(landed, ledger)
+    names = staged_names(files).checkpoint(eager=True)
     target = f"{staging_root.rstrip('/')}/orders"
     source = F.sha2("file_path", 256).alias("source")
-    (pending.select(*FACT_COLUMNS, file_name(F.col("file_path")).alias("file_name"), source)
+    (landed.join(names, "file_path").select(*FACT_COLUMNS, F.substring("staged_name", len("orders/") + 1, 2**31 - 1).alias("staged_name"), source)
      .hint("rebalance", "source")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name", "source").parquet(target))
-    source_counts = pending.groupBy("file_path").agg(F.count(F.lit(1)).alias("source_rows"))
-    staged_counts = (landed.sparkSession.read.schema(f"{FACT_DDL}, file_name STRING, source STRING").parquet(target)
-                     .groupBy("source").agg(F.count(F.lit(1)).alias("rows")))
-    return (source_counts.select("*", source).join(staged_counts, "source")
-            .where(F.col("rows") == F.col("source_rows"))
-            .select("file_path", F.concat(F.lit("orders/"), file_name(F.col("file_path"))).alias("staged_name"), "rows"))
+     .partitionBy("staged_name", "source").parquet(target))
+    staged_counts = (landed.sparkSession.read.schema(f"{FACT_DDL}, staged_name STRING, source STRING").parquet(target)
+                     .groupBy("source").agg(F.count(F.lit(1)).alias("copied")))
+    return (files.join(names, "file_path").withColumn("source", source).join(staged_counts, "source")
+            .where(F.col("copied") == F.col("rows")).select("file_path", "staged_name", "rows"))
 
 
 def load_latency(landed: DataFrame, ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.timestamps import utc_month
-from ordertide.operators import compaction, facts, warehouse
+from ordertide.operators import activity, compaction, facts, warehouse
 from ordertide.operators.summary_upkeep import SummaryUpkeep
 from ordertide.schemas import SUMMARY_DDL
 from ordertide.session import new_run_dir
@@ -320,10 +320,15 @@ WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM
 WAREHOUSE_BACKFILL_SQL = PENDING_FILES_SQL
 
 STAGED_EXPORT_SQL = """
-SELECT file_path, 'orders/' || regexp_extract(file_path, '[^/]*$') AS staged_name, count(*) AS rows
-FROM order_lines
-WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM load_ledger)
-GROUP BY file_path
+WITH pending AS (
+  SELECT file_path, regexp_extract(file_path, '[^/]*$') AS name, count(*) AS rows
+  FROM order_lines
+  WHERE suffix(file_path, '.parquet') AND file_path NOT IN (SELECT file_path FROM load_ledger)
+  GROUP BY file_path
+)
+SELECT file_path, 'orders/' || CASE WHEN count(*) OVER (PARTITION BY name) > 1 THEN regexp_replace(file_path, '^/', '')
+                                    ELSE name END AS staged_name, rows
+FROM pending
 """
 
 
@@ -350,6 +355,13 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_latency(_landed(spark, data_dir), _ledger(spark, data_dir))
 
 
+def active_user_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users, orders and returning users of each month, from stored daily summaries."""
+    folder = f"{new_run_dir(spark, 'active_user_estimates')}/daily_activity"
+    activity.daily_activity(_fact(spark, data_dir)).write.parquet(folder)
+    return activity.monthly_activity(spark.read.parquet(folder))
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought in the same order, with their lift."""
     return facts.bought_together(_fact(spark, data_dir))

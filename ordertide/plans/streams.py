@@ -32,6 +32,13 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(spark, _message_stream(spark, data_dir))
 
 
+def stream_dedup_lines(spark: SparkSession, data_dir: str, remember_hours: float = 24) -> DataFrame:
+    """Landed lines of each order of the live topic, once although events are published again within a day."""
+    job = jobs.OrderLinesJob(new_run_dir(spark, "stream_dedup_lines"))
+    jobs.await_all([job.start_lines(_message_stream(spark, data_dir), None, remember_hours)])
+    return job.lines(spark)
+
+
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order-lines stream, then start it again on the same checkpoint.
 

@@ -25,6 +25,7 @@ from ordertide.schemas import FACT_DDL
 from ordertide.sources import filesystem
 from ordertide.sources.topic import DEFAULT_TOPIC, as_messages, kafka_sink_options
 from ordertide.streaming.folded_log import FoldedLog
+from ordertide.streaming.recent_values import without_recent_copies
 
 DEFAULT_LINES_TRIGGER = "10 seconds"
 DEFAULT_LOAD_TRIGGER = "30 seconds"
@@ -149,7 +150,16 @@ class OrderLinesJob:
             filesystem.move(spark, part, f"{self.lines_dir}/part-{batch_id:012d}-{part.rsplit('/', 1)[-1]}")
         filesystem.write_marker(spark, done, staging)
 
-    def start_lines(self, messages: DataFrame, interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
+    def start_lines(self, messages: DataFrame, interval: str | None = DEFAULT_LINES_TRIGGER,
+                    remember_hours: float | None = None) -> StreamingQuery:
+        """Land the stream's fact rows; with ``remember_hours``, orders published again within that time only once.
+
+        Only inserts pass through the state that remembers them.
+        """
+        if remember_hours is not None:
+            use_rocksdb_state(messages.sparkSession)
+            inserts = events.decode_events(messages).where(F.col("is_event") & (F.col("event.operation") == "insert"))
+            messages = without_recent_copies(inserts, remember_hours)
         writer = (events.fact_lines(messages).writeStream.foreachBatch(self._write_batch)
                   .option("checkpointLocation", f"{self.checkpoints}/lines"))
         return _trigger(writer, interval).start()

@@ -70,10 +70,10 @@ def test_another_catalog_on_the_same_files_sees_earlier_loads(spark, work_dir):
 
 def test_staging_keeps_files_of_one_name_apart(spark, work_dir):
     ledger = spark.createDataFrame([], "file_path string")
-    landed = _landed(spark, "x/a.parquet", "y/a.parquet")
+    landed = _landed(spark, "/x/a.parquet", "/y/a.parquet", "/y/b.parquet")
     staged = warehouse.stage_pending(landed, ledger, f"{work_dir}/one").collect()
     assert sorted((r["file_path"], r["staged_name"], r["rows"]) for r in staged) == [
-        ("x/a.parquet", "orders/a.parquet", 2), ("y/a.parquet", "orders/a.parquet", 2)]
+        ("/x/a.parquet", "orders/x/a.parquet", 2), ("/y/a.parquet", "orders/y/a.parquet", 2), ("/y/b.parquet", "orders/b.parquet", 2)]
     assert warehouse.stage_pending(landed, landed, f"{work_dir}/two").count() == 0
 
 
