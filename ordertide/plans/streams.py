@@ -39,6 +39,16 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str, remember_hours: float
     return job.lines(spark)
 
 
+def stuck_orders(spark: SparkSession, data_dir: str, days: float = 3) -> DataFrame:
+    """Orders that stayed in one status for more than three days, one alert per stay.
+
+    What is on the topic is read in one batch, so no event comes late.
+    """
+    job_dir = new_run_dir(spark, "stuck_orders")
+    jobs.await_all([jobs.start_stuck_orders(_message_stream(spark, data_dir), job_dir, days, late="0 seconds", interval=None)])
+    return spark.read.parquet(f"{job_dir}/alerts")
+
+
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order-lines stream, then start it again on the same checkpoint.
 

@@ -24,6 +24,7 @@ from ordertide.operators.warehouse import Warehouse
 from ordertide.schemas import FACT_DDL
 from ordertide.sources import filesystem
 from ordertide.sources.topic import DEFAULT_TOPIC, as_messages, kafka_sink_options
+from ordertide.streaming import stuck_orders
 from ordertide.streaming.folded_log import FoldedLog
 from ordertide.streaming.recent_values import without_recent_copies
 
@@ -283,6 +284,15 @@ def net_spend_view(spark: SparkSession, job_dir: str) -> DataFrame:
     return facts.user_summary(rows).drop("computed_at")
 
 
+def start_stuck_orders(messages: DataFrame, job_dir: str, days: float = 3, late: str = "1 day",
+                       interval: str | None = DEFAULT_LINES_TRIGGER) -> StreamingQuery:
+    """Append an alert to ``job_dir/alerts`` for each order that stays in one status for more than ``days``."""
+    use_rocksdb_state(messages.sparkSession)
+    alerts = stuck_orders.stuck_orders(stuck_orders.status_events(messages), days, late)
+    writer = alerts.writeStream.format("parquet").option("checkpointLocation", f"{job_dir}/_checkpoints/stuck_orders")
+    return _trigger(writer, interval).start(f"{job_dir}/alerts")
+
+
 # -- continuous warehouse load ------------------------------------------------------------
 
 def start_monitor_load(landed: DataFrame, warehouse: Warehouse, job_dir: str,
