@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.timestamps import utc_month
-from ordertide.operators import activity, compaction, facts, warehouse
+from ordertide.operators import activity, clustering, compaction, facts, warehouse
 from ordertide.operators.summary_upkeep import SummaryUpkeep
 from ordertide.schemas import SUMMARY_DDL
 from ordertide.session import new_run_dir
@@ -355,6 +355,20 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_latency(_landed(spark, data_dir), _ledger(spark, data_dir))
 
 
+def order_lookup(spark: SparkSession, data_dir: str, order_ids: tuple = (1000007, 1000011, 1000023)) -> DataFrame:
+    """All lines of some orders by their numbers, from a fact table stored for such lookups."""
+    folder = f"{new_run_dir(spark, 'order_lookup')}/orders_fact"
+    clustering.write_clustered(_fact(spark, data_dir), folder)
+    return clustering.order_lines_of(spark, folder, list(order_ids))
+
+
+ORDER_LOOKUP_SQL = """
+SELECT mongodb_id, order_id, user_id, amount, status, product_id, product_name, quantity, price, line_total,
+       created_at, updated_at, processed_at
+FROM order_lines WHERE order_id IN (1000007, 1000011, 1000023)
+"""
+
+
 def active_user_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, orders and returning users of each month, from stored daily summaries."""
     folder = f"{new_run_dir(spark, 'active_user_estimates')}/daily_activity"
