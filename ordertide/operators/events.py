@@ -30,7 +30,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
     Adds ``event`` (the typed envelope) and ``is_event``: true when the value is
     valid UTF-8 text of one JSON object and nothing else.  Null, empty, truncated,
-    plain-text and non-object values give ``is_event`` false.  The parse sits inside a generator so
+    plain-text and non-object values give ``is_event`` false, and so does an object that
+    repeats a key, since readers differ on which value counts.  The parse sits inside a generator so
     that filters on its fields cannot be pushed below it and repeat the parse.
     """
     decoded = messages.select("*", F.explode(F.array(parse_event(_value_text()))).alias("event"))

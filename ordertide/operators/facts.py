@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import money_text
-from ordertide.functions.timestamps import run_time
+from ordertide.functions.timestamps import run_time, utc_day, utc_month
 from ordertide.operators.ranking import with_position
 from ordertide.schemas import FACT_COLUMNS
 
@@ -206,3 +206,21 @@ def lines_once(landed: DataFrame) -> DataFrame:
             .groupBy(*FACT_COLUMNS).agg(F.max("copies").alias("copies"))
             .select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
             .select(*FACT_COLUMNS))
+
+
+def user_cohorts(fact: DataFrame) -> DataFrame:
+    """Per starting month of users and later month: users with orders, their share of the cohort, orders and spend.
+
+    Rows are combined per user, month and document before they meet the users' first
+    months, so a heavy user is spread over many tasks.
+    """
+    rows = fact.where("user_id IS NOT NULL AND created_at IS NOT NULL").withColumn("month", utc_month(F.col("created_at")))
+    first = rows.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("everyone"))
+    cohort, month = utc_day(F.col("cohort_month")), utc_day(F.col("month"))
+    return (rows.groupBy("user_id", "month", "mongodb_id").agg(F.sum("line_total").alias("spend"))
+            .join(first, "user_id").groupBy("cohort_month", "month")
+            .agg(F.countDistinct("user_id").alias("users"), F.countDistinct("mongodb_id").alias("orders"), F.sum("spend").alias("spend"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", (12 * (F.year(month) - F.year(cohort)) + F.month(month) - F.month(cohort)).alias("months_later"),
+                    "users", (F.col("users") / F.col("everyone")).alias("retention"), "orders", "spend"))

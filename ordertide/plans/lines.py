@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.timestamps import utc_month
-from ordertide.operators import activity, clustering, compaction, facts, warehouse
+from ordertide.operators import activity, clustering, compaction, external, facts, warehouse
 from ordertide.operators.summary_upkeep import SummaryUpkeep
 from ordertide.schemas import SUMMARY_DDL
 from ordertide.session import new_run_dir
@@ -369,6 +369,37 @@ FROM order_lines WHERE order_id IN (1000007, 1000011, 1000023)
 """
 
 
+def warehouse_connector(spark: SparkSession, data_dir: str, target_format: str = "parquet", options: dict[str, str] | None = None,
+                        fact_table: str = "orders_fact", summary_table: str = "orders_summary") -> DataFrame:
+    """Load the pending files into an external warehouse; returns its fact rows.
+
+    Without ``options`` for a connector, a new folder of files takes its place.
+    """
+    ledger = _warehouse(spark, data_dir, "warehouse_connector")
+    target = external.ExternalTarget(spark, target_format, options or {"path": f"{ledger.root}/external"})
+    wh = external.ExternalWarehouse(target, ledger, fact_table, summary_table)
+    wh.load(_landed(spark, data_dir))
+    return wh.fact()
+
+
+def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each starting month who order again in later months, and what they spend."""
+    return facts.user_cohorts(_fact(spark, data_dir))
+
+
+USER_COHORTS_SQL = """
+WITH rows AS (
+  SELECT *, date_trunc('month', created_at AT TIME ZONE 'UTC') AS month,
+         date_trunc('month', min(created_at) OVER (PARTITION BY user_id) AT TIME ZONE 'UTC') AS cohort
+  FROM order_lines WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+), sizes AS (SELECT cohort, count(DISTINCT user_id) AS everyone FROM rows GROUP BY cohort)
+SELECT cohort AT TIME ZONE 'UTC' AS cohort_month, CAST(datediff('month', cohort, month) AS INTEGER) AS months_later,
+       count(DISTINCT user_id) AS users, count(DISTINCT user_id) / any_value(everyone) AS retention,
+       count(DISTINCT mongodb_id) AS orders, sum(line_total) AS spend
+FROM rows JOIN sizes USING (cohort) GROUP BY cohort, month
+"""
+
+
 def active_user_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, orders and returning users of each month, from stored daily summaries."""
     folder = f"{new_run_dir(spark, 'active_user_estimates')}/daily_activity"

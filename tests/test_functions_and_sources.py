@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import money_text
 from ordertide.functions.timestamps import parse_utc_timestamp, plain_datetime_text
-from ordertide.operators import ingest
+from ordertide.operators import events, ingest
 from ordertide.operators.capture import document_key_text
 from ordertide.operators.warehouse import new_warehouse, pending_files
 from ordertide.schemas import FACT_COLUMNS
@@ -139,3 +139,11 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, work_dir, capsys):
                                                                         "order_lines").count()
     with pytest.raises(Exception):
         main(["run", "fact_row_count", "--data", f"{data_root}/sf0.01", "--out", out])
+
+
+def test_an_event_that_repeats_a_key_is_malformed(spark):
+    values = ['{"operation": "insert", "operation": "delete"}', '{"operation": "insert"}']
+    messages = spark.createDataFrame([(bytearray(v.encode()), 0, i, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)],
+                                     "value binary, partition int, offset long, timestamp timestamp")
+    assert [r["offset"] for r in events.malformed_events(messages).collect()] == [0]
+    assert [r["offset"] for r in events.decoded_view(messages).collect()] == [1]

@@ -42,6 +42,9 @@ CASES = [
     (topic.order_lines_quarantine_report, topic.QUARANTINE_REPORT_SQL, ["cdc_messages"]),
     (lines.bought_together, lines.BOUGHT_TOGETHER_SQL, ["order_lines"]),
     (lines.warehouse_rebuild, lines.WAREHOUSE_REBUILD_SQL, ["order_lines"]),
+    (lines.order_lookup, lines.ORDER_LOOKUP_SQL, ["order_lines"]),
+    (lines.warehouse_connector, lines.WAREHOUSE_LOAD_SQL, ["order_lines", "load_ledger"]),
+    (lines.user_cohorts, lines.USER_COHORTS_SQL, ["order_lines"]),
     (logs.log_triage, log_ops.LOG_TRIAGE_SQL, ["service_logs"]),
     (logs.log_report, log_ops.LOG_REPORT_SQL, ["service_logs"]),
     (logs.service_rule_match, log_ops.SERVICE_RULE_MATCH_SQL, ["service_logs"]),
