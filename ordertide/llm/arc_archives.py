@@ -114,7 +114,7 @@ def convert(archives: DataFrame, folder: str, order: str | None = None) -> None:
     full, and the others are revisits that refer to it.  Null files are left out; empty
     ones have no records.
     """
-    pattern = re.compile(rb"(?mi)^" + re.escape((order or "").encode()) + rb":\s*(\d+)") if order else None
+    pattern = re.compile(rb"(?mi)^" + re.escape((order or "").encode()) + rb":\s*(-?\d+)") if order else None
 
     def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +124,7 @@ def convert(archives: DataFrame, folder: str, order: str | None = None) -> None:
                     if not fields["url"].startswith("filedesc:"):
                         head, payload = split_http(body)
                         found = pattern.search(head) if pattern else None
-                        rows.append((record_id(path.as_py(), at), int(found[1]) if found else -1, digest(payload)))
+                        rows.append((record_id(path.as_py(), at), int(found[1]) if found else -2**63, digest(payload)))
                 yield pa.RecordBatch.from_pylist([dict(zip(("id", "place", "digest"), x)) for x in rows], pa.schema(
                     [("id", pa.string()), ("place", pa.int64()), ("digest", pa.string())]))
 

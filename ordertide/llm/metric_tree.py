@@ -21,7 +21,10 @@ from ordertide.llm.frames import stored
 
 # Vectors in a tree and in a page, and queries searched for at a time.
 TREE_ROWS, PAGE_ROWS, BLOCK_QUERIES = 8192, 128, 16384
-_SLACK = 0.01  # scores are integers; this covers rounding in distances
+
+def _slack(longest: float) -> float:
+    """What rounding in the distances of vectors of this squared length can take from a score."""
+    return 0.01 + 1e-14 * longest
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -30,7 +33,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def quantized(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
     """floor(scale * x) of every vector whose components are all finite numbers."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.where(F.col(vector).isNotNull() & (F.size(vector) > 0)).where(good)
             .select(F.col(key).cast("long").alias("id"), whole.alias("vector")))
@@ -86,7 +89,7 @@ def _search(tree: dict[str, np.ndarray], query: np.ndarray, longest: float, k: i
     lifted = np.append(query, 0.0)
 
     def best(distance: np.ndarray) -> np.ndarray:
-        return (size + longest - np.maximum(distance, 0) ** 2) / 2 + _SLACK
+        return (size + longest - np.maximum(distance, 0) ** 2) / 2 + _slack(longest)
 
     starts = tree["starts"]
     to_top = np.sqrt(((lifted - tree["top"]) ** 2).sum())
@@ -112,7 +115,7 @@ def nearest(vectors: DataFrame, queries, key: str = "vec_id", vector: str = "emb
     """The ``k`` rows with the largest inner product for each row that ``queries`` (a condition) selects.
 
     Components count as floor(``scale`` * x).  A row is no answer to itself; ties go to the
-    smaller key.  Returns ``query_id``, ``rank`` from 1, the key and ``score``.  Vectors that
+    smaller key.  Scores are exact up to 2**53.  Returns ``query_id``, ``rank`` from 1, the key and ``score``.  Vectors that
     are null or hold a null or a number that isn't finite take no part; an empty
     table gives no rows.  Keys should be unique; all vectors have one length.
     Queries are taken in blocks, each against every tree.
@@ -141,7 +144,7 @@ def nearest(vectors: DataFrame, queries, key: str = "vec_id", vector: str = "emb
             near = np.argmax(own @ centre.value.T, 1) if len(own) else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near)], [*batch.schema.names, "pivot"])
 
-    assigned = stored(classes.mapInArrow(assign, "vector array<int>, ids array<long>, least long, pivot long"), "metric_shares")
+    assigned = stored(classes.mapInArrow(assign, "vector array<long>, ids array<long>, least long, pivot long"), "metric_shares")
     # A pivot with many vectors has several trees.
     parts = assigned.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / (2 * TREE_ROWS)).alias("parts"))
     trees = stored(assigned.join(F.broadcast(parts), "pivot")
@@ -180,7 +183,7 @@ def nearest(vectors: DataFrame, queries, key: str = "vec_id", vector: str = "emb
                             [own.take(pa.array(np.concatenate(asked))), ids.take(pa.array(np.concatenate(found))),
                              pa.array(np.rint(np.concatenate(scores)).astype(np.int64))], ["vector", "ids", "score"])
 
-        return trees.mapInArrow(find, "vector array<int>, ids array<long>, score long")
+        return trees.mapInArrow(find, "vector array<long>, ids array<long>, score long")
 
     found = searcher(0)
     for block in range(1, blocks):
