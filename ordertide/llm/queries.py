@@ -62,7 +62,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of each document under a model of the documents labelled as good."""
     labels = read_table(spark, data_dir, "labels")
     trusted = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
-    return language_model.judge_quality(read_table(spark, data_dir, "documents"), trusted)
+    return language_model.judge_quality(read_table(spark, data_dir, "documents"), trusted, byte_tokenizer())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
