@@ -2,10 +2,12 @@
 
 Only what follows a document's last insert, replace or delete can matter, and a
 change to a path is superseded by any later change to that path or to one of its
-ancestors.  The latest change of each path comes from one aggregation, so a document
-with a very long history is spread over many tasks and the fold that finally applies
-the surviving changes to the document sees at most one change per path.  That fold is a small Arrow-batched Python helper, because
-setting a dotted path inside a schemaless JSON document has no built-in
+ancestors.  Array elements are an exception: setting one may lengthen the array, which
+removing it later doesn't undo, so both their latest setting and their latest removal
+count.  These come from one aggregation, so a document with a very long history is
+spread over many tasks and the fold that finally applies the surviving changes to the
+document sees at most two changes per path.  That fold is a small Arrow-batched Python
+helper, because setting a dotted path inside a schemaless JSON document has no built-in
 expression.
 """
 
@@ -30,6 +32,10 @@ _STATE_OPERATIONS = ("insert", "replace", "update", "delete")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _is_index(segment: str) -> bool:
+    return segment.isascii() and segment.isdigit()
+
+
 def set_path(doc, segments: list[str], value) -> None:
     parent = _parent(doc, segments)
     if parent is None:
@@ -37,7 +43,7 @@ def set_path(doc, segments: list[str], value) -> None:
     last = segments[-1]
     if isinstance(parent, dict):
         parent[last] = value
-    elif isinstance(parent, list) and last.isdigit():
+    elif isinstance(parent, list) and _is_index(last):
         index = int(last)
         if index < len(parent):
             parent[index] = value
@@ -51,7 +57,7 @@ def remove_path(doc, segments: list[str]) -> None:
     last = segments[-1]
     if isinstance(parent, dict):
         parent.pop(last, None)
-    elif isinstance(parent, list) and last.isdigit() and int(last) < len(parent):
+    elif isinstance(parent, list) and _is_index(last) and int(last) < len(parent):
         parent[int(last)] = None
 
 
@@ -61,7 +67,7 @@ def _parent(doc, segments: list[str]):
     for seg in segments[:-1]:
         if isinstance(node, dict) and seg in node:
             node = node[seg]
-        elif isinstance(node, list) and seg.isdigit() and int(seg) < len(node):
+        elif isinstance(node, list) and _is_index(seg) and int(seg) < len(node):
             node = node[int(seg)]
         else:
             return None
@@ -129,12 +135,14 @@ def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
     remove_paths = F.transform(F.col("updateDescription.removedFields"), lambda k, i: F.struct(
         F.lit(1).alias("kind"), i.alias("pos"), k.alias("path"), F.lit(None).cast("string").alias("value")))
     sequence = F.struct("cluster_time", "resume_token", "c.kind", "c.pos")
-    # The latest change of each path, combined before the shuffle; only then is it held
-    # against the document's last reset, so no history is joined.
+    # The latest change of each path (of array elements, the latest of each kind), combined
+    # before the shuffle; only then is it held against the document's last reset, so no
+    # history is joined.
+    element_kind = F.when(F.col("c.path").rlike(r"\.[0-9]+$"), F.col("c.kind"))
     changes = (updates.select("document_key", "cluster_time", "resume_token",
                               F.explode(F.concat(F.coalesce(set_paths, F.array()), F.coalesce(remove_paths, F.array()))).alias("c"))
                .where(F.col("c.path").isNotNull())
-               .groupBy("document_key", F.col("c.path").alias("path"))
+               .groupBy("document_key", F.col("c.path").alias("path"), element_kind.alias("element_kind"))
                .agg(F.max(sequence).alias("seq"), F.max_by("c.value", sequence).alias("value"))
                .join(live.select("document_key", "reset_at"), "document_key")
                .where(F.struct("seq.cluster_time", "seq.resume_token") > F.col("reset_at"))
@@ -147,8 +155,8 @@ def order_current_state(records: DataFrame, database: str = DEFAULT_DATABASE,
     later = changes.select("document_key", F.col("path").alias("ancestor"), F.col("seq").alias("later_seq"))
     dead = (changes.where(F.size(parts) > 1).select("document_key", "path", "seq", F.explode(ancestors).alias("ancestor"))
             .join(later, ["document_key", "ancestor"]).where(F.col("later_seq") > F.col("seq"))
-            .select("document_key", "path").distinct())
-    per_doc = (changes.join(dead, ["document_key", "path"], "left_anti").groupBy("document_key")
+            .select("document_key", "path", "seq").distinct())
+    per_doc = (changes.join(dead, ["document_key", "path", "seq"], "left_anti").groupBy("document_key")
                .agg(F.collect_list(F.struct("seq.*", "path", "value")).alias("changes")))
 
     state = live.join(per_doc, "document_key", "left").join(last_update, "document_key", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import logs
+from ordertide.operators import incidents, logs
 from ordertide.session import new_run_dir
 from ordertide.sources.tables import read_table
 
@@ -25,6 +25,11 @@ def service_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.service_rule_match(_logs(spark, data_dir))
 
 
+def log_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each service was failing, for how long, and which others failed around the same time."""
+    return incidents.log_incidents(_logs(spark, data_dir))
+
+
 def collect_logs(service_logs: DataFrame, out_dir: str,
                  rules: tuple[logs.TriageRule, ...] = logs.DEFAULT_RULES) -> DataFrame:
     """Triage every service's lines, write the kept lines per service and the report.

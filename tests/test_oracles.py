@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordertide.operators import incidents
 from ordertide.operators import logs as log_ops
 from ordertide.plans import capture, lines, logs, streams, topic
 from tests.compare import assert_same, duckdb_rows
@@ -47,6 +48,7 @@ CASES = [
     (lines.user_cohorts, lines.USER_COHORTS_SQL, ["order_lines"]),
     (logs.log_triage, log_ops.LOG_TRIAGE_SQL, ["service_logs"]),
     (logs.log_report, log_ops.LOG_REPORT_SQL, ["service_logs"]),
+    (logs.log_incidents, incidents.LOG_INCIDENTS_SQL, ["service_logs"]),
     (logs.service_rule_match, log_ops.SERVICE_RULE_MATCH_SQL, ["service_logs"]),
 ]
 
