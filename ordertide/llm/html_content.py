@@ -3,8 +3,8 @@
 The standard library's parser streams a page's tags and text.  They form lines, one for
 each block element, with a ratio of text to tags; ratios are smoothed with a Gaussian
 and split into two clusters.  The dense cluster shows which element holds the article;
-all of that element's lines are the result, short ones too.  Elements named like
-boilerplate are left out, unless the article is in them.
+all of that element's lines are the result, short ones too.  Forms and elements named
+like boilerplate are left out, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ CONTAINER = frozenset("article body div main section td".split())
 ARTICLE = ("article", "main")
 # Elements that never hold main text, and names (a class, id or role) of elements that seldom do.
 OTHER = frozenset(
-    "aside button datalist dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button datalist dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
 OTHER_NAMES = re.compile(
-    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|dialog|disqus|"
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|(?:[\w-]*[-_])?comments?(?:[-_][\w-]*)?|complementary|contentinfo|cookies?|consent|dialog|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?!\S)", re.I)
 # A start tag ends an open element of these kinds, as browsers do.
@@ -39,7 +39,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 class _Lines(HTMLParser):
     """Lines of a page: pieces of text, number of tags, and the element that holds each.
 
-    Containers and elements named like boilerplate are numbered; ``parent`` has the one around each.
+    Containers, forms and elements named like boilerplate are numbered; ``parent`` has the one around each.
     """
 
     def __init__(self) -> None:
@@ -47,7 +47,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # name, numbered element, whether it never holds main text
         self.parent = [0]
         self.articles: set[int] = set()
-        self.suspects: set[int] = set()  # named like boilerplate
+        self.suspects: set[int] = set()  # forms, and elements named like boilerplate
         self.lines: list[tuple[list[tuple[str, int]], int, int]] = []
         self.words: list[tuple[str, int]] = []
         self.tags = 0
@@ -71,9 +71,9 @@ class _Lines(HTMLParser):
             return
         _, inside, other = self.open[-1] if self.open else ("", 0, False)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        article = any(x[0] in ARTICLE for x in self.open)
-        other = other or tag in OTHER or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
-        suspect = tag not in ("html", "body", *ARTICLE) and bool(OTHER_NAMES.search(names))
+        other = (other or tag in OTHER or any(k == "hidden" for k, _ in attrs)
+                 or (tag == "header" and not any(x[0] in ARTICLE for x in self.open)))
+        suspect = tag == "form" or (tag not in ("html", "body", *ARTICLE) and bool(OTHER_NAMES.search(names)))
         if tag in CONTAINER or suspect:
             self.parent.append(inside)
             inside = len(self.parent) - 1
