@@ -11,14 +11,18 @@ from ordertide.session import new_run_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
     Steps that read it more than once don't compute it again, and a lost executor
-    costs only its own part.
+    costs only its own part.  Writing and reading hold up to ``rows_at_once`` rows of a
+    task in memory, by default thousands: name a small number for rows of several megabytes.
     """
     path = f"{new_run_dir(df.sparkSession, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

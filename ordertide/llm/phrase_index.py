@@ -187,7 +187,7 @@ def contamination(documents: DataFrame, passages: DataFrame, key: str = "doc_id"
     word in ``share`` is hit.  A null or empty text has no words and is clean.
     Repeated rows are judged each for itself; other columns are not read.
     """
-    index = stored(build_index(documents, key, text), "phrase_index")
+    index = stored(build_index(documents, key, text), "phrase_index", rows_at_once=1)
     hits = (search(index, passages, passage_key, passage_text, window).groupBy("segment", "text_no")
             .agg(F.flatten(F.collect_list("spans")).alias("spans"),
                  F.array_sort(F.transform(F.collect_set("passage"), lambda x: x.cast("string"))).alias("items")))
