@@ -29,6 +29,8 @@ ARC_FIELDS = {
 _NUMBER = re.compile(rb"\d+")
 # What ends a WARC record.  Spark's text writer puts it behind every row.
 WARC_END = "\r\n\r\n"
+# A file is read as a whole, so files stay small.
+FILE_RECORDS = 10_000
 
 
 def read_archives(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -107,7 +109,7 @@ def _warc(path: str, offset: int, fields: dict[str, str], body: bytes, original:
 
 
 def convert(archives: DataFrame, folder: str, order: str | None = None) -> None:
-    """Write the records of ARC files to gzipped WARC files in the new ``folder``, one for each task.
+    """Write the records of ARC files to gzipped WARC files in the new ``folder``, ``FILE_RECORDS`` in a file at most.
 
     Of records with equal payloads the one with the largest ``order`` (a numeric header
     of the HTTP response; without one, or in a tie, the largest identifier) is kept in
@@ -147,7 +149,8 @@ def convert(archives: DataFrame, folder: str, order: str | None = None) -> None:
                .join(small_side(revisits, revisits.count()), "id", "left")
                .select(F.when(F.col("original").isNull(), F.col("full").cast("string"))
                        .otherwise(F.replace(F.col("short").cast("string"), F.lit("{original}"), F.col("original"))).alias("value")))
-    written.write.option("lineSep", WARC_END).option("compression", "gzip").text(folder)
+    (written.write.option("lineSep", WARC_END).option("compression", "gzip")
+     .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
