@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordertide.functions.timestamps import parse_utc_timestamp
 from ordertide.operators.events import decoded_view
+from ordertide.streaming.buckets import state_bucket
 
 DONE = ("DELIVERED", "CANCELLED")
 _EVENT = ["micros", "partition", "offset", "operation", "status", "digest", "read_micros"]
@@ -59,28 +60,36 @@ def stuck_orders(events: DataFrame, days: float = 3, late: str = "1 day") -> Dat
 
     ``events`` is a stream of :func:`status_events`.  An alert is raised once, when the capture times
     read so far, less ``late``, have passed ``alert_at``.  Events may come in any order within ``late``;
-    later ones are left out.  The state holds an order's events; a timer wakes it for the next alert.
+    later ones are left out.  The state holds the events of each order, many orders in one entry; a timer
+    wakes an entry for its next alert.
     """
     limit = int(days * 86_400_000_000)
 
     def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, raised = json.loads(state.get[0]) if state.exists else ([], [])
+        orders = json.loads(state.get[0]) if state.exists else {}  # events and starts of the stays reported, by order
         if not state.hasTimedOut:
             for batch in batches:
-                known += json.loads(batch[_EVENT].to_json(orient="values"))
+                for order, *event in json.loads(batch[["mongodb_id", *_EVENT]].to_json(orient="values")):
+                    orders.setdefault(order, ([], []))[0].append(event)
         now = state.getCurrentWatermarkMs() * 1000
-        slow = [x for x in stays(known) if x[0] not in DONE and x[1] not in raised and (x[2] is None or x[2] - x[1] > limit)]
-        due = [x for x in slow if x[1] + limit < now]
-        state.update((json.dumps([known, raised + [x[1] for x in due]]),))
-        if waiting := [x[1] + limit for x in slow if x not in due]:
+        due, waiting = [], []
+        for order, (known, raised) in orders.items():
+            slow = [x for x in stays(known) if x[0] not in DONE and x[1] not in raised and (x[2] is None or x[2] - x[1] > limit)]
+            own = [(order, status, since) for status, since, _ in slow if since + limit < now]
+            raised += [x[2] for x in own]
+            due += own
+            waiting += [x[1] + limit for x in slow if x[1] + limit >= now]
+        state.update((json.dumps(orders),))
+        if waiting:
             state.setTimeoutTimestamp(max(min(waiting) // 1000, now // 1000 + 1))
         if due:
-            yield pd.DataFrame({"mongodb_id": key[0], "status": [x[0] for x in due], "since": [x[1] for x in due]})
+            yield pd.DataFrame(due, columns=["mongodb_id", "status", "since"])
 
     since = F.timestamp_micros("since")
     # The generator keeps the filter behind the watermark, which all events move on.
     return (events.withWatermark("captured_at", late).select("captured_at", F.explode(F.array(F.struct("mongodb_id", *_EVENT))).alias("e"))
             .select("captured_at", "e.*").where("operation IS NOT NULL")
-            .groupBy("mongodb_id").applyInPandasWithState(watch, "mongodb_id STRING, status STRING, since LONG", "events STRING", "append",
-                                                          GroupStateTimeout.EventTimeTimeout)
+            .withColumn("bucket", state_bucket("mongodb_id")).groupBy("bucket")
+            .applyInPandasWithState(watch, "mongodb_id STRING, status STRING, since LONG", "orders STRING", "append",
+                                    GroupStateTimeout.EventTimeTimeout)
             .select("mongodb_id", "status", since.alias("since"), F.timestamp_micros(F.col("since") + limit).alias("alert_at")))

@@ -10,7 +10,7 @@ from ordertide.operators import events
 from ordertide.plans import streams
 from ordertide.sources.tables import read_table
 from ordertide.sources.topic import read_topic
-from ordertide.streaming import jobs
+from ordertide.streaming import buckets, jobs
 from ordertide.streaming.stuck_orders import DONE, stays, status_events
 
 
@@ -98,6 +98,22 @@ def test_alerts_are_raised_once_over_stops_and_restarts(spark, data_root, work_d
     assert len(alerts) == len(expected) and {tuple(r) for r in alerts} == expected
 
 
+def _entries(query):
+    """The largest number of state entries of a stream that has ended."""
+    return max(x["stateOperators"][0]["numRowsTotal"] for x in query.recentProgress if x["stateOperators"])
+
+
+def test_alerts_keep_many_orders_in_one_state_entry(spark, data_root, work_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKETS", 5)
+    messages = read_table(spark, f"{data_root}/sf0.001", "cdc_messages")
+    messages.write.parquet(f"{work_dir}/topic")
+    query = jobs.start_stuck_orders(read_topic(spark, folder=f"{work_dir}/topic", streaming=True), work_dir, late="0 seconds", interval=None)
+    query.awaitTermination()
+    assert 0 < _entries(query) <= 5
+    alerts = spark.read.parquet(f"{work_dir}/alerts").select("mongodb_id", "status", F.unix_micros("since")).collect()
+    assert sorted(map(tuple, alerts)) == sorted(_stuck(messages))
+
+
 def test_a_status_may_come_after_the_insert_and_end_with_a_delete():
     def event(at, operation, status=None):
         return [at, 0, at, operation, status, at, at]
