@@ -114,6 +114,17 @@ def test_alerts_keep_many_orders_in_one_state_entry(spark, data_root, work_dir,
     assert sorted(map(tuple, alerts)) == sorted(_stuck(messages))
 
 
+def test_recent_values_share_state_entries(spark, data_root, work_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKETS", 5)
+    messages = read_table(spark, f"{data_root}/sf0.001", "cdc_messages")
+    messages.write.parquet(f"{work_dir}/topic")
+    job = jobs.OrderLinesJob(f"{work_dir}/job")
+    query = job.start_lines(read_topic(spark, folder=f"{work_dir}/topic", streaming=True), None, remember_hours=24)
+    query.awaitTermination()
+    assert 0 < _entries(query) <= 5
+    assert _rows(job.lines(spark)) == _rows(events.fact_lines(_kept(messages, 24)))
+
+
 def test_a_status_may_come_after_the_insert_and_end_with_a_delete():
     def event(at, operation, status=None):
         return [at, 0, at, operation, status, at, at]
