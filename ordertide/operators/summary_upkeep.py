@@ -1,8 +1,8 @@
 """Keeping orders_summary up to date load by load, without reading the whole fact table again.
 
 Each load leaves one partial result per user and order: spend, items and latest order time.
-Distinct orders can't be added up across loads, but these can be merged: a user's summary is
-computed anew from their partial results, and only for users with rows in the load.
+A load's sums are added to the summary rows of its users, and those orders are counted that no
+earlier partial result of the user names.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ class SummaryUpkeep:
     def update(self, now: Column | None = None) -> DataFrame:
         """Bring the summary up to date with all loads; returns the new rows of the users that they touch.
 
-        Work follows the new loads' rows and the partial results of their users, however
-        large the fact table is.  Without new loads nothing changes and no row is returned.
+        Work follows the new loads' rows, and the users and orders of earlier partial results,
+        which are compared with the new ones.  Without new loads nothing changes and no row is returned.
         """
         self._forget_folded()
         covered = self.spark.table(self.loads)
@@ -71,15 +71,34 @@ class SummaryUpkeep:
         name = f"{last + 1:012d}"
         rows = self.warehouse.fact(new.select(F.col("loaded").alias("load_batch")))
         self.warehouse.write_batch(partial_results(rows), self.partials, name)
-        partials = self.spark.table(self.partials).where(F.col("load_batch") <= name)
-        users = partials.where(F.col("load_batch") == name).select(F.col("user_id").alias("touched")).distinct()
-        own = partials.join(users, F.col("user_id").eqNullSafe(F.col("touched")), "left_semi")
-        self.warehouse.write_batch(summary_of(own, now), self.rows, name)
+        self.warehouse.write_batch(self._followed(name, now).checkpoint(eager=True), self.rows, name)
         self.warehouse.write_batch(new.select("loaded"), self.loads, name)
         if covered.select("load_batch").distinct().count() >= self.fold_every:
+            partials = self.spark.table(self.partials).where(F.col("load_batch") <= name)
             self._cover_all(last + 2, partial_results(partials), loads, now)
         return self.warehouse.read_batch(self.rows, name)
 
+    def _followed(self, name: str, now: Column | None) -> DataFrame:
+        """The new summary rows of the users in update ``name``: their rows so far and what its partial results add.
+
+        Of earlier partial results only the users and orders are read, to count each order once.
+        """
+        own = self.warehouse.read_batch(self.partials, name)
+        stored = self.spark.table(self.partials).where(F.col("load_batch") < name).select(
+            F.col("user_id").alias("user"), F.col("order_id").alias("order"))
+        first_seen = own.select("user_id", "order_id").where("order_id IS NOT NULL").join(
+            stored, F.col("user_id").eqNullSafe(F.col("user")) & (F.col("order_id") == F.col("order")), "left_anti")
+        added = summary_of(own, now).withColumn("total_orders", F.lit(0).cast("long"))
+        so_far = (self.spark.table(self.rows).where(F.col("load_batch") < name).groupBy("user_id")
+                  .agg(F.max_by(F.struct(*_SUMMARY), "load_batch").alias("newest")).select("user_id", "newest.*")
+                  .join(added.select(F.col("user_id").alias("user")), F.col("user_id").eqNullSafe(F.col("user")), "left_semi"))
+        parts = added.unionByName(so_far).unionByName(
+            first_seen.groupBy("user_id").agg(F.count("order_id").alias("total_orders")), allowMissingColumns=True)
+        return (parts.groupBy("user_id")
+                .agg(F.sum("total_orders").alias("total_orders"), F.sum("total_amount").alias("total_amount"),
+                     F.sum("total_items").alias("total_items"), F.max("last_order_date").alias("last_order_date"))
+                .withColumn("computed_at", run_time(now)))
+
     def _cover_all(self, number: int, partials: DataFrame, loads: DataFrame, now: Column | None) -> DataFrame:
         """One update that takes the place of all before it; a null load marks it."""
         name = f"{number:012d}"

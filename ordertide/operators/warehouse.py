@@ -22,6 +22,8 @@ from ordertide.schemas import FACT_COLUMNS, FACT_DDL, LEDGER_DDL
 from ordertide.sources import filesystem
 
 log = logging.getLogger(__name__)
+# Up to this many names are sent to every task (a few tens of megabytes).
+MOST_NAMES = 200_000
 
 
 def file_name(path: Column) -> Column:
@@ -36,8 +38,17 @@ def landed_files(landed: DataFrame) -> DataFrame:
             .select("file_path", file_name(F.col("file_path")).alias("file_name"), "rows"))
 
 
+def short_list(names: DataFrame) -> DataFrame:
+    """Different names of files or loads, sent to all tasks that join them unless there are very many.
+
+    Spark guesses their size from the table that they were taken from, and would shuffle every row of the other side.
+    """
+    names = names.distinct()
+    return F.broadcast(names) if names.limit(MOST_NAMES + 1).count() <= MOST_NAMES else names
+
+
 def _ledger_paths(ledger: DataFrame) -> DataFrame:
-    return ledger.select("file_path").distinct()
+    return short_list(ledger.select("file_path"))
 
 
 def pending_files(landed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -150,7 +161,7 @@ class Warehouse:
         """
         if load_batches is None:
             return self._loaded()
-        return self.spark.table(self.fact_table).join(load_batches, "load_batch", "left_semi").select(*FACT_COLUMNS)
+        return self.spark.table(self.fact_table).join(short_list(load_batches), "load_batch", "left_semi").select(*FACT_COLUMNS)
 
     def load_batches(self) -> DataFrame:
         """Names (``load_batch``) of the committed loads that hold fact rows."""
@@ -198,7 +209,7 @@ class Warehouse:
         if not self.spark.table(self.ledger_table).where(F.col("load_batch") == load_batch).isEmpty():
             return self._loaded(load_batch)
         if staged is not None:
-            landed = landed.join(staged.select("file_path").distinct(), "file_path", "left_semi")
+            landed = landed.join(short_list(staged.select("file_path")), "file_path", "left_semi")
         pending_rows = (landed.where(F.col("file_path").endswith(".parquet"))
                         .join(_ledger_paths(self.ledger()), "file_path", "left_anti"))
         # The per-file counts are small (one row per file); checkpointing them cuts the
@@ -207,7 +218,7 @@ class Warehouse:
                  .checkpoint(eager=True))
         if files.isEmpty():
             return self.fact().limit(0)
-        self.write_batch(pending_rows.join(files.select("file_path"), "file_path", "left_semi")
+        self.write_batch(pending_rows.join(short_list(files.select("file_path")), "file_path", "left_semi")
                               .select(*FACT_COLUMNS), self.fact_table, load_batch)
         self.record_files(files, load_batch)
         return self._loaded(load_batch)

@@ -164,7 +164,7 @@ def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, ledger = _landed(spark, data_dir), _ledger(spark, data_dir)
     wh = warehouse.new_warehouse(spark, new_run_dir(spark, "incremental_summary"))
     upkeep = SummaryUpkeep(wh)
-    wh.load(landed.join(ledger.select("file_path").distinct(), "file_path", "left_semi"))
+    wh.load(landed, staged=ledger)
     upkeep.update()
     return load_by_month(wh, upkeep, landed)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import facts
 from ordertide.operators.summary_upkeep import SummaryUpkeep
-from ordertide.operators.warehouse import new_warehouse
+from ordertide.operators.warehouse import new_warehouse, pending_files
 from ordertide.plans import lines
 from ordertide.schemas import LANDED_DDL
 from ordertide.sources.tables import read_table
@@ -67,6 +67,35 @@ def test_summary_equals_a_full_rebuild_after_every_load(spark, work_dir, monkeyp
     assert _rounded(wh.summary()) == _rounded(facts.user_summary(wh.fact()))
 
 
+def test_an_update_reads_only_users_and_orders_of_earlier_loads(spark, work_dir):
+    pick = random.Random(3)
+    wh = new_warehouse(spark, work_dir)
+    upkeep = SummaryUpkeep(wh)
+    wh.load(_landed(spark, pick, range(4)))
+    upkeep.update()
+    first = spark.table(upkeep.partials).drop("load_batch")
+    bare = first.select("user_id", "order_id", *[F.lit(None).cast(first.schema[x].dataType).alias(x) for x in first.columns[2:]])
+    wh.write_batch(bare.checkpoint(eager=True), upkeep.partials, f"{1:012d}")
+    wh.load(_landed(spark, pick, range(4, 8)))
+    upkeep.update()
+    assert _rounded(wh.summary()) == _rounded(facts.user_summary(wh.fact()))
+
+
+def test_file_and_load_names_are_sent_to_the_rows(spark, work_dir, capsys):
+    wh = new_warehouse(spark, work_dir)
+    landed = _landed(spark, random.Random(4), range(3))
+    wh.load(landed, staged=landed.select("file_path"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the names were taken from a large table
+    try:
+        wh.fact(wh.load_batches()).explain()
+        pending_files(landed, wh.ledger()).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(plans) == 2 and all("BroadcastHashJoin" in x for x in plans)
+
+
 def test_monthly_loads_end_in_the_summary_of_everything(spark, data_dir):
     changes = lines.incremental_summary(spark, data_dir).persist()
     landed, ledger = read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "load_ledger")
