@@ -27,8 +27,8 @@ from ordertide.llm.words import ragged
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NONE = np.int64(2**40)
-# Texts are encoded in groups of about this many characters, and this many words are remembered.
-_GROUP_CHARS, _KNOWN_WORDS = 2_000_000, 1_000_000
+# Characters of the texts encoded at once, of the new words looked up at once, and of the words remembered.
+_GROUP_CHARS, _LOOKUP_CHARS, _KNOWN_CHARS = 500_000, 300_000, 5_000_000
 
 
 def merge(text: str, scores: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
@@ -212,6 +212,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.known_chars = 0
         self.ids, self.starts, self.counts = (np.empty(0, x) for x in (np.int32, np.int64, np.int64))
 
     def _learn(self, words: list[str]) -> None:
@@ -223,6 +224,7 @@ class Encoder:
             for x in spaced]
         counts = np.append(np.diff(starts), [len(x) for x in lists]).astype(np.int64)
         self.known.update(zip(plain + spaced, range(len(self.known), len(self.known) + len(words))))
+        self.known_chars += sum(map(len, words))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
         self.ids = np.concatenate([self.ids, ids, *[np.array(x, np.int32) for x in lists]])
         self.counts = np.append(self.counts, counts)
@@ -230,10 +232,15 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text's ids start."""
         words = [_CHUNK.findall(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
-        if len(self.known) > _KNOWN_WORDS:
+        if self.known_chars > _KNOWN_CHARS:
             self.forget()
-        if new := list({x: 0 for own in words for x in own if x not in self.known}):
-            self._learn(new)
+        new = list({x: 0 for own in words for x in own if x not in self.known})
+        ends = np.cumsum([len(x) for x in new])
+        low = 0
+        while low < len(new):
+            high = max(int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _LOOKUP_CHARS, "right")), low + 1)
+            self._learn(new[low:high])
+            low = high
         at = np.array(list(map(self.known.__getitem__, chain.from_iterable(words))), np.int64)
         counts = self.counts[at]
         ends = np.append(0, np.cumsum(counts))
