@@ -21,7 +21,9 @@ def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFra
     path = f"{new_run_dir(df.sparkSession, name)}/table"
     writer = df.write.option("compression", "zstd")
     if rows_at_once:
-        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+        # The writer would keep each row group's least and greatest values, whole rows here, until the file ends.
+        writer = (writer.option("parquet.block.row.count.limit", rows_at_once)
+                  .option("parquet.column.statistics.enabled", "false"))
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -21,14 +21,16 @@ from ordertide.llm.words import ALPHANUMERIC, hash_words, pieces_of
 
 # A segment ends after the text that fills it; passages are searched in blocks of this many characters.
 SEGMENT_WORDS, BLOCK_CHARS = 1_000_000, 8_000_000
-_SEGMENT = "segment string, ids array<long>, firsts array<long>, terms array<long>, starts array<int>, positions array<int>"
+_SEGMENT = "segment string, ids array<long>, firsts array<long>, terms binary, starts binary, positions binary"
 
 
 def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per segment: the texts' keys and first words, the terms (as hashes) and their positions.
 
     ``positions`` counts the words of the segment; those of term i lie between
-    ``starts[i]`` and ``starts[i + 1]``.  Texts that are null or empty have no words.
+    ``starts[i]`` and ``starts[i + 1]``.  These three are numpy arrays (uint64, int32,
+    int32) as bytes, which Spark passes on whole and not number by number.  Texts that
+    are null or empty have no words.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, 1):
@@ -40,11 +42,11 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                 order = np.argsort(own, kind="stable")
                 own = own[order]
                 starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
-                row = [batch.column(0)[low:high].cast(pa.int64()), firsts[low:high + 1] - firsts[low],
-                       own[starts].view(np.int64), np.append(starts, len(own)).astype(np.int32), order.astype(np.int32)]
+                lists = [batch.column(0)[low:high].cast(pa.int64()), firsts[low:high + 1] - firsts[low]]
+                numbers = [own[starts], np.append(starts, len(own)).astype(np.int32), order.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([uuid.uuid4().hex]),
-                     *[pa.array([x], pa.list_(kind)) for x, kind in zip(row, [pa.int64()] * 3 + [pa.int32()] * 2)]],
+                    [pa.array([uuid.uuid4().hex]), *[pa.array([x], pa.list_(pa.int64())) for x in lists],
+                     *[pa.array([x.tobytes()], pa.binary()) for x in numbers]],
                     ["segment", "ids", "firsts", "terms", "starts", "positions"])
                 low = high
 
@@ -55,7 +57,7 @@ class _Segment:
     """Search in one segment; ``near`` words may stand between a phrase's terms, in any order."""
 
     def __init__(self, firsts: np.ndarray, terms: np.ndarray, starts: np.ndarray, positions: np.ndarray):
-        self.firsts, self.terms, self.starts, self.positions = firsts, terms.view(np.uint64), starts, positions
+        self.firsts, self.terms, self.starts, self.positions = firsts, terms, starts, positions
 
     def ranges(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the positions of each term start, and how many there are."""
@@ -125,8 +127,9 @@ def search(index: DataFrame, passages: DataFrame, key: str = "item_id", text: st
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, terms, at, owner, first, size = shared.value
             for batch in batches:
-                for segment, *lists in zip(*batch.columns):
-                    part = _Segment(*(x.values.to_numpy() for x in lists))
+                for segment, firsts, *numbers in zip(*batch.columns):
+                    part = _Segment(firsts.values.to_numpy(), *(
+                        np.frombuffer(x.as_py(), kind) for x, kind in zip(numbers, (np.uint64, np.int32, np.int32))))
                     low, count = part.ranges(terms)
                     # A window can only be here if all its terms are.
                     missing = np.append(0, np.cumsum(count[at] == 0))
