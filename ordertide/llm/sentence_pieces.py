@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ from pyspark.sql import types as T
 from ordertide.llm.words import ragged
 
 SPACE = "▁"
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_WORD = re.compile(" *[^ ]+| +")
 _NONE = np.int64(2**40)
 # Characters of the texts encoded at once, of the new words looked up at once, and of the words remembered.
-_GROUP_CHARS, _LOOKUP_CHARS, _KNOWN_CHARS = 500_000, 300_000, 5_000_000
+_GROUP_CHARS, _LOOKUP_CHARS, _KNOWN_CHARS = 500_000, 150_000, 2_000_000
 
 
 def merge(text: str, scores: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
@@ -204,22 +204,35 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts, remembering the words it has met."""
+    """Encodes texts, remembering the words it has met.
+
+    Most words of a text are common ones, and most different words are rare.  When too
+    many are remembered, those that no later text had are forgotten.  Words are kept
+    with plain spaces: with the space mark, every character would take two bytes.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.known_chars = 0
         self.ids, self.starts, self.counts = (np.empty(0, x) for x in (np.int32, np.int64, np.int64))
+        self.met_again = np.empty(0, bool)
+
+    def _forget(self) -> None:
+        """Keep the words met again since the last time."""
+        kept = list(compress(self.known, self.met_again.tolist()))
+        self.known = dict(zip(kept, range(len(kept))))
+        self.known_chars = sum(map(len, kept))
+        counts = self.counts[self.met_again]
+        self.ids = self.ids[ragged(self.starts[self.met_again], counts)]
+        self.starts, self.counts = np.cumsum(counts) - counts, counts
+        self.met_again = np.zeros(len(kept), bool)
 
     def _learn(self, words: list[str]) -> None:
-        spaced = [x for x in words if x.startswith(SPACE * 2)]
-        plain = [x for x in words if not x.startswith(SPACE * 2)]
-        ids, starts = self.vocabulary.encode_words(plain) if plain else (self.ids[:0], np.zeros(1, np.int64))
-        lists = [[i for part in merge(x, self.vocabulary.scores)[0] for i in (
+        spaced = [x for x in words if x.startswith("  ")]
+        plain = [x for x in words if not x.startswith("  ")]
+        ids, starts = self.vocabulary.encode_words([x.replace(" ", SPACE) for x in plain]) if plain else (self.ids[:0], np.zeros(1, np.int64))
+        lists = [[i for part in merge(x.replace(" ", SPACE), self.vocabulary.scores)[0] for i in (
             [self.vocabulary.id_of[part]] if part in self.vocabulary.id_of else self.vocabulary.byte_ids[list(part.encode())])]
             for x in spaced]
         counts = np.append(np.diff(starts), [len(x) for x in lists]).astype(np.int64)
@@ -228,12 +241,14 @@ class Encoder:
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
         self.ids = np.concatenate([self.ids, ids, *[np.array(x, np.int32) for x in lists]])
         self.counts = np.append(self.counts, counts)
+        self.met_again = np.append(self.met_again, np.zeros(len(words), bool))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text's ids start."""
-        words = [_CHUNK.findall(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
+        words = [_WORD.findall(" " + x.replace(SPACE, " ")) if x else [] for x in texts]
         if self.known_chars > _KNOWN_CHARS:
-            self.forget()
+            self._forget()
+        before = len(self.known)
         new = list({x: 0 for own in words for x in own if x not in self.known})
         ends = np.cumsum([len(x) for x in new])
         low = 0
@@ -242,6 +257,7 @@ class Encoder:
             self._learn(new[low:high])
             low = high
         at = np.array(list(map(self.known.__getitem__, chain.from_iterable(words))), np.int64)
+        self.met_again[at[at < before]] = True
         counts = self.counts[at]
         ends = np.append(0, np.cumsum(counts))
         return self.ids[ragged(self.starts[at], counts)], ends[np.cumsum([0, *map(len, words)])]
