@@ -33,6 +33,8 @@ UNKNOWN = "und"
 # Texts per language that a model learns from, at most: those with the least hashes of their keys.
 SAMPLE = 1000
 _SIZE = 1 << 12
+# Bytes of the texts judged at once; it takes about 50 times as much memory.
+_TEXT_BYTES = 500_000
 _SCALE = 30.0
 
 _LOWER = np.full(256, 0x20, np.uint32)
@@ -67,7 +69,8 @@ def train_svm(rows: np.ndarray, sides: np.ndarray, strength: float = 1e-4, steps
     """
     rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     share = np.where(sides > 0, 0.5 / max((sides > 0).sum(), 1), 0.5 / max((sides < 0).sum(), 1)).astype(rows.dtype)
-    rate = 1 / (2 * (share * (rows ** 2).sum(1)).sum() + strength)
+    squares = np.array([(row ** 2).sum() for row in rows])  # row by row: no second copy of the table
+    rate = 1 / (2 * (share * squares).sum() + strength)
     weights = ahead = np.zeros(rows.shape[1], rows.dtype)
     for step in range(steps):
         gap = np.maximum(0, 1 - sides * (rows @ ahead))
@@ -88,7 +91,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample).select(key).distinct())
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces_of(batches, 0):
+        for batch in pieces_of(batches, 0, _TEXT_BYTES):
             found, offsets = sequences(batch.column(0))
             for row in range(batch.num_rows):
                 own = found[offsets[row]:offsets[row + 1]]
@@ -109,7 +112,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language
     sides = [(f"{a}\n{b}", x, side) for a, b, both in pairs for own, side in zip(both, (1, -1)) for x in own]
 
     def fit(table: pa.Table) -> pa.Table:
-        values = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32).reshape(-1, _SIZE)
+        values = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in table["row"]]).reshape(-1, _SIZE)
         weights = train_svm(values, table["side"].to_numpy().astype(np.float32))
         return pa.table({"pair": table["pair"][:1], "weights": pa.array([weights.astype(np.float32).tobytes()])})
 
@@ -130,6 +133,35 @@ def _decide(labels: list[str], models: dict, sums: dict, total: np.ndarray) -> t
     return best, least[best, np.arange(len(total))]
 
 
+def label_batches(batches: Iterator[pa.RecordBatch], at: int, models: dict[tuple[str, str], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The batches with the language and score of each text in column ``at``."""
+    languages = sorted(a for a, b in models if a == b)
+    families = sorted({family_of(x) for x in languages})
+    for batch in pieces_of(batches, at, _TEXT_BYTES):
+        found, offsets = sequences(batch.column(at))
+        total = np.maximum(np.diff(offsets), 1)
+        sums = {}
+        for pair, weights in ((p, w) for p, w in models.items() if len(w)):
+            running = np.append(0, np.cumsum(weights[found], dtype=np.float64))
+            sums[pair] = running[offsets[1:]] - running[offsets[:-1]]
+        label, score = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
+        if languages:
+            family, sure = _decide(families, models, sums, total)
+            for i, name in enumerate(families):
+                own = [x for x in languages if family_of(x) == name]
+                best, margin = _decide(own, models, sums, total)
+                here = family == i
+                label[here] = np.array(own, object)[best[here]]
+                score[here] = 1 / (1 + np.exp(-3 * np.minimum(sure, margin)[here]))
+        # Only these can lack letters: they have no ASCII letter.
+        ascii_letter = np.append(0, np.cumsum(_ascii_letters(batch.column(at))))
+        for row in np.flatnonzero(np.diff(ascii_letter[text_bytes(batch.column(at))[1]]) == 0).tolist():
+            if not any(map(str.isalpha, batch.column(at)[row].as_py() or "")):
+                label[row], score[row] = UNKNOWN, 0.0
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(label, pa.string()), pa.array(score)],
+                                         [*batch.schema.names, "lang_pred", "score"])
+
+
 def identify(documents: DataFrame, models: dict[tuple[str, str], np.ndarray], text: str = "text") -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1), read from whole texts; all columns stay.
 
@@ -141,36 +173,8 @@ def identify(documents: DataFrame, models: dict[tuple[str, str], np.ndarray], te
     rest = documents.drop("lang_pred", "score")
     at = rest.columns.index(text)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        languages = sorted(a for a, b in models if a == b)
-        families = sorted({family_of(x) for x in languages})
-        for batch in pieces_of(batches, at):
-            found, offsets = sequences(batch.column(at))
-            total = np.maximum(np.diff(offsets), 1)
-            sums = {}
-            for pair, weights in ((p, w) for p, w in models.items() if len(w)):
-                running = np.append(0, np.cumsum(weights[found], dtype=np.float64))
-                sums[pair] = running[offsets[1:]] - running[offsets[:-1]]
-            label, score = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
-            if languages:
-                family, sure = _decide(families, models, sums, total)
-                for i, name in enumerate(families):
-                    own = [x for x in languages if family_of(x) == name]
-                    best, margin = _decide(own, models, sums, total)
-                    here = family == i
-                    label[here] = np.array(own, object)[best[here]]
-                    score[here] = 1 / (1 + np.exp(-3 * np.minimum(sure, margin)[here]))
-            # Only these can lack letters: they have no ASCII letter.
-            ascii_letter = np.append(0, np.cumsum(_ascii_letters(batch.column(at))))
-            for row in np.flatnonzero(np.diff(ascii_letter[text_bytes(batch.column(at))[1]]) == 0).tolist():
-                if not any(map(str.isalpha, batch.column(at)[row].as_py() or "")):
-                    label[row], score[row] = UNKNOWN, 0.0
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(label, pa.string()), pa.array(score)],
-                                             [*batch.schema.names, "lang_pred", "score"])
-
     schema = T.StructType([*rest.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rest.mapInArrow(predict, schema)
+    return rest.mapInArrow(lambda batches: label_batches(batches, at, shared.value), schema)
 
 
 def _ascii_letters(column: pa.Array) -> np.ndarray:
